@@ -47,6 +47,7 @@ class FieldResult:
     text: Column
     value: Column
     error: Column
+    number: Column | None = None
 
 
 def _as_column(c: Column | str) -> Column:
@@ -105,16 +106,13 @@ def numeric_field(data: Column | str, begin, end, name) -> FieldResult:
 def date_value(text: Column) -> Column:
     """A trimmed ``y-M-d`` text rewritten as ``dd/MM/yyyy``, or null.
 
-    The parts are validated against the proleptic Gregorian calendar and the
-    result is assembled from the parsed date's year, month and day, so no time
-    zone is involved and years below 1000 are zero-padded (``0975``).
+    ``DATE`` bounds the digit counts before Spark's lenient ``y-M-d`` parser
+    sees the text (so ``1975-001-1`` and six-digit years never reach it), and
+    the parser rejects days the proleptic Gregorian calendar does not have.
+    The result is assembled from the parsed date's year, month and day, so
+    no time zone is involved and years below 1000 are zero-padded (``0975``).
     """
-    shape = text.rlike(DATE)
-    year = F.regexp_extract(text, DATE, 1)
-    month = F.regexp_extract(text, DATE, 2)
-    day = F.regexp_extract(text, DATE, 3)
-    iso = F.concat_ws("-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    parsed = F.when(shape, F.try_to_date(iso, "yyyy-MM-dd"))
+    parsed = F.when(text.rlike(DATE), F.try_to_date(text, "y-M-d"))
     return F.when(
         parsed.isNotNull(),
         F.concat_ws("/", F.lpad(F.dayofmonth(parsed).cast("string"), 2, "0"),
@@ -145,24 +143,17 @@ def field_rule(type_name: str):
         raise ValueError(f"{type_name} not supported") from None
 
 
-def typed_field(data: Column | str, begin, end, name, type_column: Column) -> FieldResult:
-    """A field whose type comes from a column, for layouts held as data.
-
-    Used where lines and their layouts' fields are joined rather than compiled
-    into per-layout expressions: all three rules are evaluated and the type
-    column picks one.
-    """
-    text = trim_text(slice_field(data, begin, end))
+def typed_value(text: Column, name, type_column: Column) -> FieldResult:
+    """Value and error of an already trimmed text, the rule picked by a type
+    column; for layouts held as data rather than compiled per field."""
     num_ok = text.rlike(NUMBER)
-    num_value = F.when(num_ok, text.try_cast("double"))
     dt_value = date_value(text)
     is_num = type_column == F.lit("numeric")
     is_date = type_column == F.lit("date")
-    value_text = (
-        F.when(is_num, num_value.cast("string")).when(is_date, dt_value).otherwise(text)
-    )
+    number = F.when(is_num & num_ok, text.try_cast("double"))
+    value_text = F.when(is_num, number.cast("string")).when(is_date, dt_value).otherwise(text)
     error = (
         F.when(is_num & text.isNotNull() & ~num_ok, _message(name, text, NUMBER_MESSAGE, "  "))
         .when(is_date & text.isNotNull() & dt_value.isNull(), _message(name, text, DATE_MESSAGE, " "))
     )
-    return FieldResult(text=text, value=value_text, error=error)
+    return FieldResult(text=text, value=value_text, error=error, number=number)

@@ -62,6 +62,8 @@ def apply_layout(
     _check_names(fields)
     if column not in df.columns:
         raise LayoutError(f"{column} cannot be found among {df.columns}")
+    if len(fields) > COMPILED_FIELDS_MAX:
+        return _apply_wide_layout(df, fields, column, keep, with_error_count)
     compiled = compile_fields(F.col(column), fields)
     errors = [r.error for _, r in compiled]
     cols = [F.col(k) for k in keep] + [record_errors(errors).alias("Error")]
@@ -74,6 +76,25 @@ def apply_layout(
     return typed.toDF(*names)
 
 
+def _apply_wide_layout(df, fields, column, keep, with_error_count) -> DataFrame:
+    """``apply_layout`` for very wide layouts: the fields are evaluated once
+    into an array from the layout as data, then picked out by position."""
+    layout = Layout(0, "wide", 1, tuple(fields))
+    results = evaluate_fields(F.col(column), fields_literal(layout))
+    staged = df.select(*[F.col(k) for k in keep], results.alias("_r"))
+    err, cnt = status_of(F.col("_r"))
+    cols = [F.col(k) for k in keep] + [err.alias("Error")]
+    if with_error_count:
+        cols.append(cnt.alias("error_count"))
+    for i, f in enumerate(fields):
+        item = F.col("_r")[i]
+        value = item["number"] if f.type == "numeric" else item["value"]
+        cols.append(value.alias(f"_f{i}"))
+    names = list(keep) + ["Error"] + (["error_count"] if with_error_count else [])
+    names += [f.name for f in fields]
+    return staged.select(*cols).toDF(*names)
+
+
 def field_columns(df: DataFrame, layout: Layout | Sequence[Field]) -> list[str]:
     """The field names of ``layout`` as they stand in ``df``, in order."""
     fields = layout.fields if isinstance(layout, Layout) else tuple(layout)
@@ -116,12 +137,14 @@ def layout_status(
     err_case = None
     cnt_case = None
     for lid, layout in sorted(layouts.items()):
-        errors = [r.error for _, r in compile_fields(data, layout.fields)]
+        if is_wide(layout):
+            err, cnt = status_of(evaluate_fields(data, fields_literal(layout)))
+        else:
+            errors = [r.error for _, r in compile_fields(data, layout.fields)]
+            err, cnt = record_errors(errors), error_count(errors)
         cond = layout_id == F.lit(lid)
-        err_case = (F.when(cond, record_errors(errors)) if err_case is None
-                    else err_case.when(cond, record_errors(errors)))
-        cnt_case = (F.when(cond, error_count(errors)) if cnt_case is None
-                    else cnt_case.when(cond, error_count(errors)))
+        err_case = F.when(cond, err) if err_case is None else err_case.when(cond, err)
+        cnt_case = F.when(cond, cnt) if cnt_case is None else cnt_case.when(cond, cnt)
     if err_case is None:
         return F.lit(None).cast("string"), F.lit(None).cast("int")
     return err_case, cnt_case
@@ -140,6 +163,20 @@ def field_failures(
     """
     case = None
     for lid, layout in sorted(layouts.items()):
+        cond = layout_id == F.lit(lid)
+        if is_wide(layout):
+            failed = F.transform(
+                errors_of(evaluate_fields(data, fields_literal(layout))),
+                lambda r: F.struct(
+                    r["position"].alias("position"),
+                    r["name"].alias("name"),
+                    r["type"].alias("type"),
+                    r["text"].alias("text"),
+                    r["error"].alias("message"),
+                ),
+            )
+            case = F.when(cond, failed) if case is None else case.when(cond, failed)
+            continue
         items = []
         for f, r in compile_fields(data, layout.fields):
             if f.type == "string":
@@ -159,6 +196,125 @@ def field_failures(
         if not items:
             continue
         arr = F.filter(F.array(*items), lambda x: x.isNotNull())
-        cond = layout_id == F.lit(lid)
         case = F.when(cond, arr) if case is None else case.when(cond, arr)
     return case if case is not None else F.lit(None)
+
+
+def layout_field_values(
+    data: Column,
+    layout_id: Column,
+    layouts: Mapping[int, Layout],
+    names: Sequence[str],
+) -> dict[str, Column]:
+    """Converted values of the named fields for lines of several layouts.
+
+    For each name, one CASE over the layouts that have a field of that name;
+    lines of a layout without it get null. A failed field is null, as in
+    :func:`apply_layout`. Numeric fields are doubles, the others text.
+    """
+    out: dict[str, Column] = {}
+    for name in names:
+        case = None
+        kinds = set()
+        for lid, layout in sorted(layouts.items()):
+            match = [f for f in layout.fields if f.name == name]
+            if not match:
+                continue
+            f = match[0]
+            kinds.add("double" if f.type == "numeric" else "string")
+            value = field_rule(f.type)(data, f.begin, f.end, f.name).value
+            cond = layout_id == F.lit(lid)
+            case = F.when(cond, value) if case is None else case.when(cond, value)
+        if len(kinds) > 1:
+            raise LayoutError(f"field {name!r} has different types across layouts")
+        kind = kinds.pop() if kinds else "string"
+        out[name] = (case if case is not None else F.lit(None)).cast(kind)
+    return out
+
+
+# Schema of a layout's fields when layouts are held as data.
+FIELDS_TYPE = "array<struct<position:int,name:string,type:string,begin:int,end:int>>"
+
+
+def layout_field_table(spark, layouts: Mapping[int, Layout]) -> DataFrame:
+    """One row per layout: layout_id and its fields as an array of structs.
+
+    Built from already collected layouts, so its size is known and bounded;
+    it is small enough to broadcast to every task.
+    """
+    rows = [
+        (lid, [(f.position, f.name, f.type, f.begin, f.end) for f in layout.fields])
+        for lid, layout in sorted(layouts.items())
+    ]
+    return spark.createDataFrame(rows, f"layout_id bigint, fields {FIELDS_TYPE}")
+
+
+def evaluate_fields(data: Column, fields: Column) -> Column:
+    """Every field of a line's layout evaluated from the layout as data: an
+    array of structs (position, name, type, text, value, error), value as
+    text. The expression is the same whatever the number of fields, so plans
+    stay small for very wide layouts. Each field's text is cut and trimmed
+    once, then converted."""
+    from ..functions.fields import trim_text, slice_field, typed_value
+
+    texts = F.transform(
+        fields,
+        lambda f: F.struct(
+            f["position"].alias("position"),
+            f["name"].alias("name"),
+            f["type"].alias("type"),
+            trim_text(slice_field(data, f["begin"], f["end"])).alias("text"),
+        ),
+    )
+
+    def convert(x):
+        r = typed_value(x["text"], x["name"], x["type"])
+        return F.struct(
+            x["position"].alias("position"),
+            x["name"].alias("name"),
+            x["type"].alias("type"),
+            x["text"].alias("text"),
+            r.value.alias("value"),
+            r.number.alias("number"),
+            r.error.alias("error"),
+        )
+
+    return F.transform(texts, convert)
+
+
+def fields_literal(layout: Layout) -> Column:
+    """A layout's fields as a constant array of structs."""
+    def q(v: str) -> str:
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    items = ", ".join(
+        f"named_struct('position', {f.position}, 'name', {q(f.name)}, 'type', {q(f.type)}, "
+        f"'begin', {f.begin}, 'end', {f.end})"
+        for f in layout.fields
+    )
+    return F.expr(f"array({items})")
+
+
+# Layouts with more fields than this are evaluated from their fields as data
+# (see evaluate_fields) instead of one compiled expression per field: beyond
+# it the generated code outgrows what the JVM compiles, and building the
+# expressions costs more than the data-driven form loses.
+COMPILED_FIELDS_MAX = 64
+
+
+def is_wide(layout: Layout) -> bool:
+    return len(layout.fields) > COMPILED_FIELDS_MAX
+
+
+def errors_of(results: Column) -> Column:
+    """The failed fields of an :func:`evaluate_fields` array."""
+    return F.filter(results, lambda r: r["error"].isNotNull())
+
+
+def status_of(results: Column) -> tuple[Column, Column]:
+    """``Error`` text and failed-field count from evaluated fields."""
+    failed = errors_of(results)
+    return (
+        F.concat_ws(", ", F.lit(VALID), F.transform(failed, lambda r: r["error"])),
+        F.size(failed).cast("int"),
+    )
