@@ -106,13 +106,18 @@ def numeric_field(data: Column | str, begin, end, name) -> FieldResult:
 def date_value(text: Column) -> Column:
     """A trimmed ``y-M-d`` text rewritten as ``dd/MM/yyyy``, or null.
 
-    ``DATE`` bounds the digit counts before Spark's lenient ``y-M-d`` parser
-    sees the text (so ``1975-001-1`` and six-digit years never reach it), and
-    the parser rejects days the proleptic Gregorian calendar does not have.
-    The result is assembled from the parsed date's year, month and day, so
-    no time zone is involved and years below 1000 are zero-padded (``0975``).
+    ``DATE`` fixes the shape; the parts are zero-padded to ``yyyy-MM-dd`` and
+    cast to a date, which rejects days the proleptic Gregorian calendar does
+    not have. Casting text to a date involves no time zone (parsing with a
+    pattern would go through a timestamp in the session zone and move days
+    that zone skipped). The result is assembled from the date's year, month
+    and day, so years below 1000 are zero-padded (``0975``).
     """
-    parsed = F.when(text.rlike(DATE), F.try_to_date(text, "y-M-d"))
+    parts = F.split(text, "-")
+    iso = F.concat_ws(
+        "-", F.lpad(parts[0], 4, "0"), F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0")
+    )
+    parsed = F.when(text.rlike(DATE), iso.try_cast("date"))
     return F.when(
         parsed.isNotNull(),
         F.concat_ws("/", F.lpad(F.dayofmonth(parsed).cast("string"), 2, "0"),

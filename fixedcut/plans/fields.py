@@ -98,3 +98,8 @@ def dedupe_reingested_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_lines_into(spark, FeedTables(spark, tables_dir).lines, scratch_dir(spark, "deduped-lines"))
 
 
+
+
+# Plain SQL (DuckDB dialect) statements of the slicing reports, for tests.
+SLICE_FIELD_SQL = "SELECT file_id, line_no, substring(data, 17, 10) AS slice FROM feed_lines"
+DEDUPE_REINGESTED_LINES_SQL = "SELECT DISTINCT file_id, line_no, data FROM feed_lines"

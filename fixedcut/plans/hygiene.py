@@ -144,3 +144,64 @@ def latest_delivery_of(files: DataFrame) -> DataFrame:
 def latest_delivery_per_file_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each delivered file name, the delivery that stands."""
     return latest_delivery_of(FeedTables(spark, tables_dir).files)
+
+
+# The same reports in plain SQL (DuckDB dialect) over tables registered under
+# their names; the tests compare the Spark jobs with them.
+LINE_INVENTORY_SQL = r"""
+WITH per_line AS (
+  SELECT file_id, line_no, count(*) AS n_rows, any_value(data) AS data
+  FROM feed_lines GROUP BY file_id, line_no)
+SELECT file_id,
+       count(*) AS lines,
+       count(*) FILTER (WHERE regexp_full_match(data, '[\x00-\x20]*')) AS blank_lines,
+       CAST(max(length(data)) AS INTEGER) AS max_chars,
+       count(*) FILTER (WHERE starts_with(data, chr(65279))) AS bom_lines,
+       count(*) FILTER (WHERE ends_with(data, chr(13))) AS cr_lines,
+       CAST(sum(n_rows - 1) AS BIGINT) AS copies
+FROM per_line GROUP BY file_id
+"""
+
+MANIFEST_RECONCILIATION_SQL = """
+SELECT f.file_id, f.declared_lines, coalesce(a.n, 0) AS actual_lines,
+       CASE WHEN f.declared_lines IS NULL THEN 'missing_manifest'
+            WHEN coalesce(a.n, 0) = f.declared_lines THEN 'match'
+            WHEN coalesce(a.n, 0) < f.declared_lines THEN 'short'
+            ELSE 'excess' END AS status
+FROM feed_files f
+LEFT JOIN (SELECT file_id, count(DISTINCT line_no) AS n FROM feed_lines GROUP BY file_id) a
+  ON f.file_id = a.file_id
+"""
+
+TRAILER_COUNT_CHECK_SQL = """
+WITH d AS (SELECT DISTINCT file_id, line_no, data FROM feed_lines),
+f AS (SELECT file_id, max(line_no) AS last_no, count(*) AS n,
+             max(CASE WHEN line_no = 1 THEN data END) AS first_data,
+             arg_max(data, line_no) AS last_data
+      FROM d GROUP BY file_id),
+c AS (SELECT *, CASE WHEN regexp_full_match(substring(last_data, 4, 9), '[0-9]{9}')
+                     THEN CAST(substring(last_data, 4, 9) AS BIGINT) END AS trailer_count
+      FROM f)
+SELECT file_id, trailer_count, CAST(n - 2 AS BIGINT) AS actual_count,
+       coalesce(trailer_count = n - 2, false) AS ok
+FROM c
+WHERE starts_with(CASE WHEN starts_with(first_data, chr(65279)) THEN substring(first_data, 2)
+                       ELSE first_data END, 'HDR')
+  AND starts_with(last_data, 'TRL') AND last_no > 1
+"""
+
+DUPLICATE_LINE_REPORT_SQL = r"""
+SELECT file_id, data, count(DISTINCT line_no) AS occurrences,
+       min(line_no) AS first_line, max(line_no) AS last_line
+FROM feed_lines
+WHERE NOT regexp_full_match(data, '[\x00-\x20]*')
+GROUP BY file_id, data
+HAVING count(DISTINCT line_no) >= 2
+"""
+
+LATEST_DELIVERY_SQL = """
+SELECT file_name, file_id, superseded FROM (
+  SELECT file_name, file_id, count(*) OVER (PARTITION BY file_name) - 1 AS superseded,
+         row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, file_id DESC) AS rn
+  FROM feed_files) WHERE rn = 1
+"""
