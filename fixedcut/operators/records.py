@@ -78,21 +78,21 @@ def apply_layout(
 
 def _apply_wide_layout(df, fields, column, keep, with_error_count) -> DataFrame:
     """``apply_layout`` for very wide layouts: the fields are evaluated once
-    into an array from the layout as data, then picked out by position."""
+    into an array from the layout as data, then picked out by position with
+    one ``selectExpr`` (building hundreds of columns one call at a time costs
+    more than the query)."""
     layout = Layout(0, "wide", 1, tuple(fields))
     results = evaluate_fields(F.col(column), fields_literal(layout))
-    staged = df.select(*[F.col(k) for k in keep], results.alias("_r"))
-    err, cnt = status_of(F.col("_r"))
-    cols = [F.col(k) for k in keep] + [err.alias("Error")]
-    if with_error_count:
-        cols.append(cnt.alias("error_count"))
-    for i, f in enumerate(fields):
-        item = F.col("_r")[i]
-        value = item["number"] if f.type == "numeric" else item["value"]
-        cols.append(value.alias(f"_f{i}"))
+    err, cnt = status_of(results)
+    staged = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keep)], err.alias("_err"),
+                       cnt.alias("_cnt"), results.alias("_r"))
+    exprs = [f"_k{i}" for i in range(len(keep))] + ["_err"] + (["_cnt"] if with_error_count else [])
+    exprs += [
+        f"_r[{i}].{'number' if f.type == 'numeric' else 'value'} AS _f{i}" for i, f in enumerate(fields)
+    ]
     names = list(keep) + ["Error"] + (["error_count"] if with_error_count else [])
     names += [f.name for f in fields]
-    return staged.select(*cols).toDF(*names)
+    return staged.selectExpr(*exprs).toDF(*names)
 
 
 def field_columns(df: DataFrame, layout: Layout | Sequence[Field]) -> list[str]:

@@ -137,26 +137,47 @@ def validate_layouts(layout_files: DataFrame) -> DataFrame:
     )
 
 
-def layout_offsets(layout_files: DataFrame) -> DataFrame:
-    """Each field of each valid layout with its character range.
+def checked_rows(layout_files: DataFrame) -> DataFrame:
+    """Rows of read_layout with each row's problem, whether its whole layout
+    is usable, and for usable layouts the integer width and running begin.
 
-    Columns: layout_id, position, name, type, width, begin, end. ``begin`` is
-    the running sum of earlier widths of the same layout, so fields are
-    contiguous from character 0. Invalid layouts give no rows.
+    One plan serves validation, offsets and compilation, so a job learns all
+    it needs about a layout from a single pass over the layout table.
     """
-    valid = validate_layouts(layout_files).where("valid").select("layout_id")
-    rows = read_layout(layout_files).join(valid, "layout_id", "left_semi")
+    rows = read_layout(layout_files).withColumn(
+        "problem", row_problem(F.col("name"), F.col("width"), F.col("type"))
+    )
+    whole = Window.partitionBy("layout_id")
     earlier = (
         Window.partitionBy("layout_id")
         .orderBy("position")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    width = F.col("width").cast("int")
-    begin = F.coalesce(F.sum(width).over(earlier), F.lit(0)).cast("int")
+    ok = F.count_if(F.col("problem").isNotNull()).over(whole) == F.lit(0)
+    width = F.when(F.col("layout_ok"), F.col("width").try_cast("int"))
     return (
-        rows.select("layout_id", "position", "name", "type", width.alias("width"))
-        .withColumn("begin", begin)
-        .withColumn("end", (F.col("begin") + F.col("width")).cast("int"))
+        rows.withColumn("layout_ok", ok)
+        .withColumn("width_int", width)
+        .withColumn("begin", F.coalesce(F.sum("width_int").over(earlier), F.lit(0)).cast("int"))
+    )
+
+
+def layout_offsets(layout_files: DataFrame) -> DataFrame:
+    """Each field of each valid layout with its character range.
+
+    Columns: layout_id, position, name, type, width, begin, end. ``begin`` is
+    the running sum of earlier widths of the same layout, so fields are
+    contiguous from character 0. Invalid layouts give no rows.
+    """
+    rows = checked_rows(layout_files).where("layout_ok")
+    return rows.select(
+        "layout_id",
+        "position",
+        "name",
+        "type",
+        F.col("width_int").alias("width"),
+        "begin",
+        (F.col("begin") + F.col("width_int")).cast("int").alias("end"),
     )
 
 
@@ -220,19 +241,33 @@ def load_layout(layout_files: DataFrame, layout_id: int) -> Layout:
     """Validate one layout and return it; raise naming its problem otherwise.
 
     Runs before any output is touched, so an unusable layout never leaves a
-    partial result behind.
+    partial result behind. One small job reads the layout's rows, their
+    problems and offsets together.
     """
-    meta = layout_files.where(F.col("layout_id") == layout_id).select("layout", "version").collect()
-    if not meta:
+    one = layout_files.where(F.col("layout_id") == F.lit(layout_id))
+    rows = _bounded_collect(
+        one.select("layout_id", "layout", "version").join(checked_rows(one), "layout_id", "left"),
+        MAX_COLLECTED_FIELDS,
+        "layout fields",
+    )
+    if not rows:
         raise LayoutError(f"layout {layout_id} not found")
-    name = f"{meta[0]['layout']} version {meta[0]['version']} (layout_id {layout_id})"
-    problem = problem_of(layout_files, layout_id)
-    if problem is not None:
-        code, pos = problem
-        where = "" if pos is None else f" at row {pos}"
-        raise LayoutError(f"layout {name} cannot be used: {code}{where}")
-    layouts = collect_layouts(layout_files, [layout_id])
-    return layouts[layout_id]
+    name = f"{rows[0]['layout']} version {rows[0]['version']} (layout_id {layout_id})"
+    fields = sorted((r for r in rows if r["position"] is not None), key=lambda r: r["position"])
+    if not fields:
+        raise LayoutError(f"layout {name} cannot be used: empty")
+    bad = [r for r in fields if r["problem"] is not None]
+    if bad:
+        raise LayoutError(f"layout {name} cannot be used: {bad[0]['problem']} at row {bad[0]['position']}")
+    return Layout(
+        layout_id,
+        rows[0]["layout"],
+        rows[0]["version"],
+        tuple(
+            Field(r["position"], r["name"], r["type"], r["begin"], r["begin"] + r["width_int"])
+            for r in fields
+        ),
+    )
 
 
 def layout_from_rows(rows, layout_id: int = 0, layout: str = "layout", version: int = 1) -> Layout:
