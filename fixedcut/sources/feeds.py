@@ -47,13 +47,15 @@ class FeedTables:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); rows sharing both are exact copies.
+    """One row per (file_id, line_no); rows sharing both are exact copies,
+    so a distinct over the three columns keeps exactly one of them.
 
-    Hash-partitioned on both keys, so the lines of one very large file still
-    spread over every task; map-side partial aggregation drops most copies
-    before the shuffle.
+    Grouping only on keys keeps the hash-based aggregate (an aggregate over
+    the text would fall back to sorting), the shuffle is hashed on all three
+    columns so the lines of one very large file still spread over every task,
+    and map-side partial aggregation drops most copies before the shuffle.
     """
-    return lines.groupBy("file_id", "line_no").agg(F.any_value("data").alias("data"))
+    return lines.select("file_id", "line_no", "data").distinct()
 
 
 def files_declaring(files: DataFrame, layout_ids, extra=()) -> DataFrame:
