@@ -31,7 +31,7 @@ class FeedTables:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.table("feed_lines")
+        return spread(self.table("feed_lines"), ("file_id", "line_no"))
 
     @cached_property
     def files(self) -> DataFrame:
@@ -46,6 +46,22 @@ class FeedTables:
         return self.table("extract_files")
 
 
+def spread(df: DataFrame, keys) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` when its scan gives fewer
+    partitions than the cluster can run at once, else unchanged.
+
+    Conversion is CPU work on a path with no shuffle, so its parallelism is
+    the scan's. A large table already splits into many more partitions than
+    there are cores and is left alone; a small one (a single row group reads
+    as a single task) is spread so every core converts. Hashing on the line
+    keys is deterministic on retry and splits even one very large file.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_id, line_no); rows sharing both are exact copies,
     so a distinct over the three columns keeps exactly one of them.
@@ -76,6 +92,14 @@ def lines_declaring(
     ``layout_id`` and any ``extra`` feed_files columns.
 
     With ``distinct`` each (file_id, line_no) appears once.
+
+    The returned ``data`` is tied to the joined ``layout_id`` (it is the same
+    text, since the join is inner). Without that tie the optimizer would push
+    any filter on converted fields, such as ``Error = 'Error'``, below the
+    join, and every line of every file would be converted by this layout
+    before the join threw most of them away.
     """
     src = distinct_lines(lines) if distinct else lines.select("file_id", "line_no", "data")
-    return src.join(files_declaring(files, layout_ids, extra), "file_id")
+    joined = src.join(files_declaring(files, layout_ids, extra), "file_id")
+    tied = F.when(F.col("layout_id").isNotNull(), F.col("data")).alias("data")
+    return joined.select("file_id", "line_no", tied, "layout_id", *extra)
