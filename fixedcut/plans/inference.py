@@ -75,7 +75,7 @@ def train_layout_model(labelled: DataFrame) -> PipelineModel:
     from profile vectors to them."""
     indexer = StringIndexer(inputCol="layout_key", outputCol="label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", family="multinomial", maxIter=200, regParam=0.001
+        featuresCol="features", labelCol="label", family="multinomial", maxIter=60, regParam=0.001
     )
     return Pipeline(stages=[indexer, lr]).fit(labelled)
 
