@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators.records import VALID, apply_layout, layout_field_values, layout_status, valid_records
 from ..operators.tables import read_current, write_snapshot
 from ..sources.feeds import FeedTables, lines_declaring
-from ..sources.io import scratch_dir
+from ..sources.io import is_complete, move_new_files, scratch_dir
 from .convert import write_conversion
 from .hygiene import latest_delivery_of
 from .layout import find_layout_id, load_layout
@@ -87,25 +87,35 @@ def convert_new_files(
     received_before=None,
 ) -> int:
     """Convert the files declaring ``layout_id`` not yet recorded in the
-    state table (optionally only those received before a UTC instant),
-    append their records to both folders, then record the files.
-
-    The state table is written after both appends, so a run that dies earlier
-    is simply repeated; each file is converted once. Returns the run number.
+    state table (optionally only those received before a UTC instant, given
+    as text with its offset), add their records to both folders, then record
+    the files. Returns the run number.
+
+    A run is safe to repeat after a stop at any point: it first writes its
+    list of files and both outputs to a staging folder of its own, then moves
+    the staged part files into the output folders (skipping any already
+    moved), and records the files last. Earlier runs' files are never
+    rewritten, and each file is converted once.
     """
     layout = load_layout(tables.layout_files, layout_id)
     done = read_current(spark, state_path, CONVERTED_FILES_SCHEMA)
-    files = tables.files.where(F.col("layout_id") == F.lit(layout_id))
-    if received_before is not None:
-        files = files.where(F.col("received_at") < F.lit(received_before).cast("timestamp"))
-    new_files = files.select("file_id", "layout_id").join(done.select("file_id"), "file_id", "left_anti")
     runs = done.agg(F.max("run")).first()[0]
     run = (runs or 0) + 1
-    lines = lines_declaring(tables.lines, new_files, [layout_id])
-    typed = apply_layout(lines, layout)
-    write_conversion(typed, output_path, layout.folder, mode="append")
-    record = done.unionByName(new_files.withColumn("run", F.lit(run).cast("bigint")))
-    write_snapshot(record, state_path)
+    stage = f"{state_path.rstrip('/')}/_runs/run={run:06d}"
+    listed, name = f"{stage}/files", layout.folder
+    if not is_complete(spark, listed):
+        files = tables.files.where(F.col("layout_id") == F.lit(layout_id))
+        if received_before is not None:
+            files = files.where(F.col("received_at") < F.lit(received_before).cast("timestamp"))
+        new_files = files.select("file_id", "layout_id").join(done.select("file_id"), "file_id", "left_anti")
+        new_files.withColumn("run", F.lit(run).cast("bigint")).write.mode("overwrite").parquet(listed)
+    this_run = spark.read.schema(CONVERTED_FILES_SCHEMA).parquet(listed)
+    if not (is_complete(spark, f"{stage}/{name}") and is_complete(spark, f"{stage}/{name}_err")):
+        lines = lines_declaring(tables.lines, this_run.select("file_id", "layout_id"), [layout_id])
+        write_conversion(apply_layout(lines, layout), stage, name)
+    move_new_files(spark, f"{stage}/{name}", f"{output_path.rstrip('/')}/{name}")
+    move_new_files(spark, f"{stage}/{name}_err", f"{output_path.rstrip('/')}/{name}_err")
+    write_snapshot(done.unionByName(this_run), state_path)
     return run
 
 

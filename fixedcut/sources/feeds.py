@@ -57,7 +57,7 @@ def spread(df: DataFrame, keys) -> DataFrame:
     keys is deterministic on retry and splits even one very large file.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys)
 

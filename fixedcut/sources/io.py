@@ -163,3 +163,28 @@ def list_part_files(spark: SparkSession, path: str) -> list[str]:
         return []
     names = [st.getPath().getName() for st in fs.listStatus(hpath)]
     return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a written folder finished (Spark leaves ``_SUCCESS`` last)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def move_new_files(spark: SparkSession, source: str, target: str) -> int:
+    """Move the data files of ``source`` into ``target`` (created if needed),
+    skipping names ``target`` already holds; returns how many moved.
+
+    Part-file names are unique, so a move that stopped half way is finished
+    by running it again, without moving any file twice.
+    """
+    fs, src = _hadoop_path(spark, source)
+    _, dst = _hadoop_path(spark, target)
+    if not fs.exists(dst):
+        fs.mkdirs(dst)
+    moved = 0
+    for name in list_part_files(spark, source):
+        to = dst.suffix("/" + name)
+        if not fs.exists(to):
+            fs.rename(src.suffix("/" + name), to)
+            moved += 1
+    return moved

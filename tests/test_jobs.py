@@ -155,3 +155,34 @@ def test_command_line_runs_the_job(spark, workdir):
     assert _csv_lines(os.path.join(out, "p")) == VALID_CSV
     assert cli.main(["--metadata", layout, "--rawdata", os.path.join(workdir, "missing"),
                      "--outputPath", out, "--outputName", "q"], spark=spark) == 2
+
+
+def test_incremental_runs_survive_a_stop(spark, sf01, workdir, monkeypatch):
+    from fixedcut.plans import cards
+    from fixedcut.plans.layout import find_layout_id
+    from fixedcut.sources.feeds import FeedTables
+
+    tables = FeedTables(spark, sf01)
+    lid = find_layout_id(tables.layout_files, "card_txn", 1)
+    out, state = os.path.join(workdir, "out"), os.path.join(workdir, "state")
+    cards.convert_new_files(spark, tables, lid, out, state, received_before="2026-02-01T00:00:00Z")
+    # The second run stops after moving its valid files, before the rejects.
+    real_move = cards.move_new_files
+    calls = []
+
+    def stop_on_second(spark_, src, dst):
+        calls.append(src)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return real_move(spark_, src, dst)
+
+    monkeypatch.setattr(cards, "move_new_files", stop_on_second)
+    with pytest.raises(RuntimeError):
+        cards.convert_new_files(spark, tables, lid, out, state)
+    monkeypatch.setattr(cards, "move_new_files", real_move)
+    cards.convert_new_files(spark, tables, lid, out, state)
+    cards.convert_new_files(spark, tables, lid, out, state)
+    valid = convert.read_back_count(spark, os.path.join(out, "card_txn_v1"))
+    rejected = convert.read_back_count(spark, os.path.join(out, "card_txn_v1_err"))
+    assert valid == convert.convert_card_txn_v1(spark, sf01).count()
+    assert rejected == convert.card_txn_v1_reject_log(spark, sf01).count()
