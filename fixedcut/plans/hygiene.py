@@ -205,3 +205,61 @@ SELECT file_name, file_id, superseded FROM (
          row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, file_id DESC) AS rn
   FROM feed_files) WHERE rn = 1
 """
+
+
+def resend_line_diff_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per resend, how its lines differ from the delivery it replaces.
+
+    Lines of both deliveries are matched by line number (copies count once):
+    unchanged and changed lines exist in both, added lines only in the
+    resend, removed lines only in the replaced delivery. Only the lines of
+    files taking part in a resend are read into the join, and the join is
+    keyed on (file, line number), so no single file's lines meet in one task.
+    """
+    pairs = files.where(F.col("resend_of").isNotNull()).select(
+        F.col("file_id").alias("resend_id"), F.col("resend_of").alias("original_id")
+    )
+    once = distinct_lines(lines)
+    new = once.join(pairs, once["file_id"] == pairs["resend_id"]).select(
+        "resend_id", "original_id", "line_no", F.col("data").alias("new_data")
+    )
+    old = once.join(pairs, once["file_id"] == pairs["original_id"]).select(
+        "resend_id", "original_id", "line_no", F.col("data").alias("old_data")
+    )
+    both = new.join(old, ["resend_id", "original_id", "line_no"], "full_outer")
+    per_pair = both.groupBy("resend_id", "original_id").agg(
+        F.count_if(F.col("new_data") == F.col("old_data")).alias("unchanged_lines"),
+        F.count_if(F.col("new_data") != F.col("old_data")).alias("changed_lines"),
+        F.count_if(F.col("old_data").isNull()).alias("added_lines"),
+        F.count_if(F.col("new_data").isNull()).alias("removed_lines"),
+    )
+    return pairs.join(per_pair, ["resend_id", "original_id"], "left").select(
+        F.col("resend_id").alias("file_id"),
+        F.col("original_id").alias("resend_of"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("unchanged_lines", "changed_lines", "added_lines", "removed_lines")],
+    )
+
+
+def resend_line_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines unchanged, changed, added and removed by each resend."""
+    t = FeedTables(spark, tables_dir)
+    return resend_line_diff_of(t.files, t.lines)
+
+
+RESEND_LINE_DIFF_SQL = """
+WITH once AS (SELECT DISTINCT file_id, line_no, data FROM feed_lines),
+pairs AS (SELECT file_id AS resend_id, resend_of AS original_id FROM feed_files WHERE resend_of IS NOT NULL),
+n AS (SELECT p.resend_id, p.original_id, o.line_no, o.data FROM pairs p JOIN once o ON o.file_id = p.resend_id),
+d AS (SELECT p.resend_id, p.original_id, o.line_no, o.data FROM pairs p JOIN once o ON o.file_id = p.original_id),
+b AS (SELECT coalesce(n.resend_id, d.resend_id) AS resend_id, coalesce(n.original_id, d.original_id) AS original_id,
+             n.data AS new_data, d.data AS old_data
+      FROM n FULL OUTER JOIN d ON n.resend_id = d.resend_id AND n.original_id = d.original_id AND n.line_no = d.line_no)
+SELECT p.resend_id AS file_id, p.original_id AS resend_of,
+       CAST(count(*) FILTER (WHERE new_data = old_data) AS BIGINT) AS unchanged_lines,
+       CAST(count(*) FILTER (WHERE new_data <> old_data) AS BIGINT) AS changed_lines,
+       CAST(count(*) FILTER (WHERE b.resend_id IS NOT NULL AND old_data IS NULL) AS BIGINT) AS added_lines,
+       CAST(count(*) FILTER (WHERE b.resend_id IS NOT NULL AND new_data IS NULL) AS BIGINT) AS removed_lines
+FROM pairs p LEFT JOIN b ON p.resend_id = b.resend_id AND p.original_id = b.original_id
+GROUP BY p.resend_id, p.original_id
+"""

@@ -312,3 +312,21 @@ def convert_every_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert every received file by its declared layout in one run."""
     tables = FeedTables(spark, tables_dir)
     return convert_every_feed_to(spark, tables, scratch_dir(spark, "every-feed"))
+
+
+def reject_trend_by_layout_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly line and reject counts per layout version (weeks start on
+    Monday, by the file's business date), to follow a feed's quality over
+    time. Copies of a line count, as in the conversion outputs."""
+    tables = FeedTables(spark, tables_dir)
+    layouts = valid_layouts(tables)
+    status = line_status(tables, layouts, extra=("business_date",))
+    weekly = status.groupBy("layout_id", F.date_trunc("week", "business_date").cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("Error") != F.lit(VALID)).alias("rejected"),
+    )
+    named = tables.layout_files.select("layout_id", "layout", "version")
+    return weekly.join(named, "layout_id").select(
+        "layout_id", "layout", "version", "week", "lines", "rejected",
+        (F.col("rejected") / F.col("lines")).alias("reject_rate"),
+    )

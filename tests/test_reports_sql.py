@@ -15,6 +15,7 @@ CASES = [
     ("duplicate_line_report", hygiene.duplicate_line_report, hygiene.DUPLICATE_LINE_REPORT_SQL),
     ("latest_delivery_per_file_name", hygiene.latest_delivery_per_file_name, hygiene.LATEST_DELIVERY_SQL),
     ("slice_field", fields.slice_field, fields.SLICE_FIELD_SQL),
+    ("resend_line_diff", hygiene.resend_line_diff, hygiene.RESEND_LINE_DIFF_SQL),
     ("dedupe_reingested_lines", fields.dedupe_reingested_lines, fields.DEDUPE_REINGESTED_LINES_SQL),
 ]
 
