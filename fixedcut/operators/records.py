@@ -95,11 +95,6 @@ def _apply_wide_layout(df, fields, column, keep, with_error_count) -> DataFrame:
     return staged.selectExpr(*exprs).toDF(*names)
 
 
-def field_columns(df: DataFrame, layout: Layout | Sequence[Field]) -> list[str]:
-    """The field names of ``layout`` as they stand in ``df``, in order."""
-    fields = layout.fields if isinstance(layout, Layout) else tuple(layout)
-    return [f.name for f in fields]
-
 
 def valid_records(df: DataFrame) -> DataFrame:
     """Records with no failed field, without ``Error`` (or ``error_count``).
@@ -232,22 +227,6 @@ def layout_field_values(
     return out
 
 
-# Schema of a layout's fields when layouts are held as data.
-FIELDS_TYPE = "array<struct<position:int,name:string,type:string,begin:int,end:int>>"
-
-
-def layout_field_table(spark, layouts: Mapping[int, Layout]) -> DataFrame:
-    """One row per layout: layout_id and its fields as an array of structs.
-
-    Built from already collected layouts, so its size is known and bounded;
-    it is small enough to broadcast to every task.
-    """
-    rows = [
-        (lid, [(f.position, f.name, f.type, f.begin, f.end) for f in layout.fields])
-        for lid, layout in sorted(layouts.items())
-    ]
-    return spark.createDataFrame(rows, f"layout_id bigint, fields {FIELDS_TYPE}")
-
 
 def evaluate_fields(data: Column, fields: Column) -> Column:
     """Every field of a line's layout evaluated from the layout as data: an

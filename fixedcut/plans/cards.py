@@ -14,9 +14,6 @@ from .convert import write_conversion
 from .hygiene import latest_delivery_of
 from .layout import find_layout_id, load_layout
 
-CARD_FIELDS = ("card_ref", "txn_date", "merchant", "mcc", "amount", "currency", "auth_code")
-
-
 def card_layouts(tables: FeedTables, versions=(1, 2)) -> dict:
     ids = [find_layout_id(tables.layout_files, "card_txn", v) for v in versions]
     return {lid: load_layout(tables.layout_files, lid) for lid in ids}

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ..functions.fields import FIELD_TYPES, PAD
 
-# Problem codes of an unusable layout, in the order each row is tested.
-PROBLEMS = ("empty", "short_row", "bad_width", "negative_width", "unsupported_type", "error_name")
+# Problem codes of an unusable layout: ``empty`` for a body without rows,
+# then, testing each row in order, short_row, bad_width, negative_width,
+# unsupported_type and error_name.
 
 # Most fields a job will collect to the driver to compile into expressions.
 MAX_COLLECTED_FIELDS = 200_000
@@ -215,14 +216,6 @@ def collect_layouts(layout_files: DataFrame, layout_ids=None) -> dict[int, Layou
     }
 
 
-def problem_of(layout_files: DataFrame, layout_id: int) -> tuple[str, int | None] | None:
-    """The problem code and position of one layout, or None when valid."""
-    rows = validate_layouts(layout_files.where(F.col("layout_id") == layout_id)).collect()
-    if not rows:
-        raise LayoutError(f"layout {layout_id} not found")
-    r = rows[0]
-    return None if r["valid"] else (r["problem"], r["position"])
-
 
 def find_layout_id(layout_files: DataFrame, layout: str, version: int) -> int:
     """The layout_id of a named layout version."""

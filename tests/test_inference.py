@@ -3,8 +3,6 @@ the declared layouts of files whose layout is known."""
 
 import os
 
-from pyspark.sql import functions as F
-
 from fixedcut.plans import inference
 from fixedcut.plans.layout import layout_offsets
 from fixedcut.sources.feeds import FeedTables
@@ -38,4 +36,3 @@ def test_boundaries_find_declared_field_starts(spark, sf01):
     starts = {r.begin for r in layout_offsets(tables.layout_files).where("layout_id = 101").collect()}
     found = [len(starts & {r.begin for r in fs}) / len(starts) for fs in by_file.values()]
     assert sum(found) / len(found) >= 0.5
-    assert F is not None

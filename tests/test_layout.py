@@ -1,6 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
-
 from fixedcut.plans import layout as L
 
 # Layout bodies made up for the test, dirty on purpose.
@@ -76,4 +74,3 @@ def test_layout_from_rows_checks():
         L.layout_from_rows([("A", "1", "integer")])
     lay = L.layout_from_rows([("A", "2", "string"), ("B", "0", "date")])
     assert [(f.begin, f.end) for f in lay.fields] == [(0, 2), (2, 2)]
-    assert F is not None
