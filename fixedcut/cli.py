@@ -53,7 +53,7 @@ def parse_args(argv: list[str], cwd: str | None = None) -> dict[str, str]:
 def run(spark, argv: list[str], cwd: str | None = None):
     """Parse ``argv`` and run the conversion on ``spark``; returns the
     conversion result. Raises on any failure."""
-    from .plans.convert import convert_to_csv
+    from fixedcut.plans.convert import convert_to_csv
 
     opts = parse_args(argv, cwd)
     return convert_to_csv(spark, opts["metadata"], opts["rawdata"], opts["outputPath"], opts["outputName"])
