@@ -220,8 +220,8 @@ def sender_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = FeedTables(spark, tables_dir)
     layouts = valid_layouts(tables)
     counts = per_file_counts(line_status(tables, layouts))
-    verdict = validate_layouts(tables.layout_files).select("layout_id", "valid")
-    files = tables.files.join(verdict, "layout_id", "left").join(counts, "file_id", "left")
+    checked = validate_layouts(tables.layout_files).select("layout_id", "valid")
+    files = tables.files.join(checked, "layout_id", "left").join(counts, "file_id", "left")
     late = F.unix_seconds(F.col("received_at")) >= F.unix_date(F.date_add("business_date", 3)).cast("bigint") * 86400
     agg = files.groupBy("sender").agg(
         F.count(F.lit(1)).alias("files"),

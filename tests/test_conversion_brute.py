@@ -177,3 +177,19 @@ def test_upsert_and_history(spark, feed):
             periods.append((acct, day, nxt, nxt is None, *vals))
     got_hist = sorted(tuple(_norm(v) for v in r) for r in accounts.account_master_history(spark, feed["folder"]).collect())
     assert got_hist == sorted(periods)
+
+
+def test_convert_every_feed_writes_one_folder_pair_per_valid_layout(spark, feed, tmp_path):
+    out = str(tmp_path / "every")
+    report = multi.convert_every_feed_to(spark, feed["tables"], out).collect()
+    valid_by_layout = Counter()
+    for r in report:
+        if r.converted:
+            valid_by_layout[r.layout_id] += r.valid_lines
+    for lid in feed["layouts"]:
+        layout, version = feed["meta"][lid]
+        folder = os.path.join(out, f"{layout}_v{version}")
+        assert os.path.isdir(folder) and os.path.isdir(folder + "_err")
+        assert convert.read_back_count(spark, folder) == valid_by_layout[lid]
+    invalid = {f"{feed['meta'][k][0]}_v{feed['meta'][k][1]}" for k in feed["problems"] if k not in feed["layouts"]}
+    assert not any(os.path.exists(os.path.join(out, name)) for name in invalid)

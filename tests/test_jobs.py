@@ -186,3 +186,23 @@ def test_incremental_runs_survive_a_stop(spark, sf01, workdir, monkeypatch):
     rejected = convert.read_back_count(spark, os.path.join(out, "card_txn_v1_err"))
     assert valid == convert.convert_card_txn_v1(spark, sf01).count()
     assert rejected == convert.card_txn_v1_reject_log(spark, sf01).count()
+
+
+def test_missing_record_column_fails_when_building(spark):
+    from fixedcut.operators.records import apply_layout
+    from fixedcut.plans.layout import layout_from_rows
+
+    df = spark.createDataFrame([("x",)], "A string")
+    with pytest.raises(LayoutError, match="B cannot be found"):
+        apply_layout(df, layout_from_rows([("f", "3", "string")]), column="B")
+
+
+def test_layout_split_over_two_files_is_refused(spark, workdir):
+    folder = os.path.join(workdir, "layouts")
+    os.makedirs(folder)
+    _write(os.path.join(folder, "a.csv"), "A,3,string\n")
+    _write(os.path.join(folder, "b.csv"), "B,2,numeric\n")
+    records = _write(os.path.join(workdir, "r.txt"), "abc12")
+    with pytest.raises(LayoutError, match="exactly one layout file"):
+        convert.convert_to_csv(spark, folder, records, os.path.join(workdir, "out"), "t")
+    assert not os.path.exists(os.path.join(workdir, "out"))
