@@ -1,10 +1,13 @@
 """The conversion job: fixed-width lines to a valid CSV folder and a reject folder.
 
 The layout is validated and compiled before anything is written. The typed
-records are computed once and persisted, because the valid and the reject
-outputs both need every field evaluated; without the cache each write would
-scan and convert the whole input again. Pass ``persist=False`` for inputs too
-large to cache; the job then converts twice but stays correct.
+records are computed once and written to a staging folder under the shared
+checkpoint folder, partitioned by whether the record is valid; the valid CSV
+then reads only the valid partition and the reject CSV only the ``Error``
+column of the other. Each record is thus converted once, the validity filter
+is a partition filter rather than a second evaluation of every field rule,
+and the staged rows survive the loss of any executor. The staging folder is
+removed when both outputs are written.
 
 The two writes are not atomic: a stop between them leaves new valid output
 beside old rejects. Both folders are replaced on every run, so rerunning the
@@ -15,12 +18,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators.records import apply_layout, rejected_records, valid_records
+from ..operators.records import VALID, apply_layout, rejected_records, valid_records
 from ..sources.feeds import FeedTables, lines_declaring
-from ..sources.io import read_records, scratch_dir, write_csv
+from ..sources.io import read_records, remove_own_folder, scratch_dir, write_csv
 from .layout import Layout, LayoutError, find_layout_id, layout_from_rows, load_layout, read_layout_file
 
 
@@ -62,7 +65,6 @@ def write_conversion(
     output_path: str,
     output_name: str,
     keep: tuple[str, ...] = (),
-    persist: bool = True,
     mode: str = "overwrite",
 ) -> ConversionResult:
     """Write valid records to ``<output_path>/<output_name>`` and the Error
@@ -74,17 +76,27 @@ def write_conversion(
     """
     if not output_name or not output_name.strip():
         raise ValueError("a blank output name would overwrite the whole output folder")
+    spark = typed.sparkSession
     base = output_path.rstrip("/")
     valid_path = f"{base}/{output_name}"
     rejected_path = f"{base}/{output_name}_err"
-    cached = typed.persist(StorageLevel.MEMORY_AND_DISK) if persist else typed
+    names = typed.columns
+    err = names.index("Error")
+    fields = [i for i in range(len(keep), len(names)) if i != err and not (i == err + 1 and names[i] == "error_count")]
+    positional = typed.toDF(*[f"_c{i}" for i in range(len(names))])
+    staged_schema = positional.schema.add("is_valid", "boolean")
+    stage = scratch_dir(spark, "conversion-stage")
     try:
-        fields_only = drop_leading(valid_records(cached), len(keep))
-        write_csv(fields_only.toDF(*unique_header(fields_only.columns)), valid_path, mode)
-        write_csv(rejected_records(cached), rejected_path, mode)
+        positional.withColumn("is_valid", F.col(f"_c{err}") == F.lit(VALID)).write.partitionBy(
+            "is_valid"
+        ).parquet(stage)
+        staged = spark.read.schema(staged_schema).parquet(stage)
+        valid_rows = staged.where(F.col("is_valid")).select(*[f"_c{i}" for i in fields])
+        write_csv(valid_rows.toDF(*unique_header([names[i] for i in fields])), valid_path, mode)
+        rejected_rows = staged.where(~F.col("is_valid")).select(F.col(f"_c{err}").alias("Error"))
+        write_csv(rejected_rows, rejected_path, mode)
     finally:
-        if persist:
-            cached.unpersist()
+        remove_own_folder(spark, stage)
     valid_out = drop_leading(valid_records(typed), len(keep))
     return ConversionResult(typed, valid_out, rejected_records(typed), valid_path, rejected_path)
 
@@ -105,13 +117,12 @@ def convert_records(
     output_name: str,
     column: str = "data",
     keep: tuple[str, ...] = (),
-    persist: bool = True,
     mode: str = "overwrite",
 ) -> ConversionResult:
     """Convert a DataFrame of fixed-width lines with a compiled layout and
     write both outputs."""
     typed = apply_layout(records, layout, column=column, keep=keep)
-    return write_conversion(typed, output_path, output_name, keep=keep, persist=persist, mode=mode)
+    return write_conversion(typed, output_path, output_name, keep=keep, mode=mode)
 
 
 def convert_to_csv(
@@ -120,7 +131,6 @@ def convert_to_csv(
     records_path: str,
     output_path: str,
     output_name: str,
-    persist: bool = True,
 ) -> ConversionResult:
     """The file-to-file job: a layout file and fixed-width text files in, two
     CSV folders out. Layout and input are checked before anything is written.
@@ -141,7 +151,7 @@ def convert_to_csv(
         raise LayoutError(f"MetaData is Empty from input path {layout_path}")
     layout = layout_from_rows(rows)
     records = read_records(spark, records_path)
-    return convert_records(records, layout, output_path, output_name, persist=persist)
+    return convert_records(records, layout, output_path, output_name)
 
 
 def convert_feed_layout(
@@ -152,7 +162,6 @@ def convert_feed_layout(
     files: DataFrame | None = None,
     keep: tuple[str, ...] = (),
     distinct: bool = False,
-    persist: bool = True,
     mode: str = "overwrite",
 ) -> tuple[Layout, ConversionResult]:
     """Convert the lines of every file declaring ``layout_id`` and write both
@@ -165,7 +174,7 @@ def convert_feed_layout(
     src_files = tables.files if files is None else files
     lines = lines_declaring(tables.lines, src_files, [layout_id], distinct=distinct)
     result = convert_records(
-        lines, layout, output_path, output_name or layout.folder, keep=keep, persist=persist, mode=mode
+        lines, layout, output_path, output_name or layout.folder, keep=keep, mode=mode
     )
     return layout, result
 
