@@ -66,13 +66,17 @@ def write_conversion(
     output_name: str,
     keep: tuple[str, ...] = (),
     mode: str = "overwrite",
+    counts_path: str | None = None,
 ) -> ConversionResult:
     """Write valid records to ``<output_path>/<output_name>`` and the Error
     texts of rejected ones to ``<output_path>/<output_name>_err``.
 
     ``typed`` is the output of ``apply_layout``; ``keep`` names its leading
     columns that are not written. The error folder is written even when there
-    are no rejects.
+    are no rejects. With ``counts_path``, valid and rejected rows per value of
+    the first ``keep`` column are appended there as Parquet (``key``,
+    ``valid_lines``, ``rejected_lines``), taken from the staged records so
+    reports need no second conversion.
     """
     if not output_name or not output_name.strip():
         raise ValueError("a blank output name would overwrite the whole output folder")
@@ -95,6 +99,11 @@ def write_conversion(
         write_csv(valid_rows.toDF(*unique_header([names[i] for i in fields])), valid_path, mode)
         rejected_rows = staged.where(~F.col("is_valid")).select(F.col(f"_c{err}").alias("Error"))
         write_csv(rejected_rows, rejected_path, mode)
+        if counts_path is not None:
+            staged.groupBy(F.col("_c0").alias("key")).agg(
+                F.count_if(F.col("is_valid")).alias("valid_lines"),
+                F.count_if(~F.col("is_valid")).alias("rejected_lines"),
+            ).write.mode("append").parquet(counts_path)
     finally:
         remove_own_folder(spark, stage)
     valid_out = drop_leading(valid_records(typed), len(keep))

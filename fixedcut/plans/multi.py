@@ -23,7 +23,7 @@ from ..operators.records import (
 )
 from ..operators.tables import read_current, replace_keys, write_snapshot
 from ..sources.feeds import FeedTables, lines_declaring
-from ..sources.io import remove_own_folder, scratch_dir
+from ..sources.io import path_exists, remove_own_folder, scratch_dir
 from .convert import write_conversion
 from .layout import Layout, collect_layouts, validate_layouts
 
@@ -281,30 +281,36 @@ def convert_every_feed_to(spark: SparkSession, tables: FeedTables, output_path:
     Every layout is validated before anything is written. The lines of
     convertible files are staged once, partitioned by layout_id, so each
     layout's conversion reads only its own partition instead of rescanning
-    all lines.
+    all lines; the per-file counts come from the same conversion.
     """
     layouts = valid_layouts(tables)
     staging = scratch_dir(spark, "every-feed-staging")
+    counts_path = f"{output_path.rstrip('/')}/_counts"
     lines = lines_declaring(tables.lines, tables.files, layouts.keys())
     lines.write.mode("overwrite").partitionBy("layout_id").parquet(staging)
     try:
         staged = spark.read.parquet(staging)
         for lid, layout in sorted(layouts.items()):
             part = staged.where(F.col("layout_id") == F.lit(lid))
-            typed = apply_layout(part, layout)
-            write_conversion(typed, output_path, layout.folder)
+            typed = apply_layout(part, layout, keep=("file_id",))
+            write_conversion(typed, output_path, layout.folder, keep=("file_id",), counts_path=counts_path)
     finally:
         remove_own_folder(spark, staging)
-    counts = per_file_counts(line_status(tables, layouts))
+    counts_schema = "key bigint, valid_lines bigint, rejected_lines bigint"
+    counts = (
+        spark.read.schema(counts_schema).parquet(counts_path)
+        if path_exists(spark, counts_path)
+        else spark.createDataFrame([], counts_schema)
+    )
     converted = F.col("layout_id").isin(list(layouts)) if layouts else F.lit(False)
     files = tables.files.select("file_id", "layout_id").withColumn("converted", F.coalesce(converted, F.lit(False)))
-    out = files.join(counts, "file_id", "left")
+    out = files.join(counts, files["file_id"] == counts["key"], "left")
     return out.select(
         "file_id",
         "layout_id",
         "converted",
-        F.when(F.col("converted"), F.coalesce(F.col("lines") - F.col("rejected"), F.lit(0))).cast("bigint").alias("valid_lines"),
-        F.when(F.col("converted"), F.coalesce(F.col("rejected"), F.lit(0))).cast("bigint").alias("rejected_lines"),
+        F.when(F.col("converted"), F.coalesce(F.col("valid_lines"), F.lit(0))).cast("bigint").alias("valid_lines"),
+        F.when(F.col("converted"), F.coalesce(F.col("rejected_lines"), F.lit(0))).cast("bigint").alias("rejected_lines"),
     )
 
 
