@@ -8,6 +8,8 @@ aggregate per file or per field with partial aggregation first.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -274,6 +276,10 @@ def misaligned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("file_id", "layout_id", "record_width", "lines", "short_lines", "long_lines", "dropped_text_lines")
 
 
+# Layout conversions of one every-feed run that may run at the same time.
+CONCURRENT_LAYOUTS = 4
+
+
 def convert_every_feed_to(spark: SparkSession, tables: FeedTables, output_path: str) -> DataFrame:
     """Convert every file by its declared layout, one folder pair per valid
     layout version, and report per file whether and how it converted.
@@ -290,13 +296,23 @@ def convert_every_feed_to(spark: SparkSession, tables: FeedTables, output_path:
     lines.write.mode("overwrite").partitionBy("layout_id").parquet(staging)
     try:
         staged = spark.read.parquet(staging)
-        for lid, layout in sorted(layouts.items()):
+
+        def convert_one(item):
+            lid, layout = item
             part = staged.where(F.col("layout_id") == F.lit(lid))
             typed = apply_layout(part, layout, keep=("file_id",))
-            write_conversion(typed, output_path, layout.folder, keep=("file_id",), counts_path=counts_path)
+            write_conversion(
+                typed, output_path, layout.folder, keep=("file_id",),
+                counts_path=f"{counts_path}/layout_id={lid}",
+            )
+
+        # Layouts are independent jobs; running a few at once keeps the
+        # cluster busy while small layouts finish.
+        with ThreadPoolExecutor(max_workers=CONCURRENT_LAYOUTS) as pool:
+            list(pool.map(convert_one, sorted(layouts.items())))
     finally:
         remove_own_folder(spark, staging)
-    counts_schema = "key bigint, valid_lines bigint, rejected_lines bigint"
+    counts_schema = "key bigint, valid_lines bigint, rejected_lines bigint, layout_id bigint"
     counts = (
         spark.read.schema(counts_schema).parquet(counts_path)
         if path_exists(spark, counts_path)
@@ -304,7 +320,7 @@ def convert_every_feed_to(spark: SparkSession, tables: FeedTables, output_path:
     )
     converted = F.col("layout_id").isin(list(layouts)) if layouts else F.lit(False)
     files = tables.files.select("file_id", "layout_id").withColumn("converted", F.coalesce(converted, F.lit(False)))
-    out = files.join(counts, files["file_id"] == counts["key"], "left")
+    out = files.join(counts.drop("layout_id"), files["file_id"] == counts["key"], "left")
     return out.select(
         "file_id",
         "layout_id",
