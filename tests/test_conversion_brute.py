@@ -193,3 +193,120 @@ def test_convert_every_feed_writes_one_folder_pair_per_valid_layout(spark, feed,
         assert convert.read_back_count(spark, folder) == valid_by_layout[lid]
     invalid = {f"{feed['meta'][k][0]}_v{feed['meta'][k][1]}" for k in feed["problems"] if k not in feed["layouts"]}
     assert not any(os.path.exists(os.path.join(out, name)) for name in invalid)
+
+
+def _layout_id(feed, name, version):
+    return next(k for k, v in feed["meta"].items() if v == (name, version))
+
+
+def _valid_records(feed, ids, distinct=False):
+    """(file_id, line_no, layout_id, {field: value}) of valid lines."""
+    seen = set()
+    for fid, no, data in feed["lines"]:
+        lid = feed["files"][fid].layout_id
+        if lid not in ids:
+            continue
+        if distinct:
+            if (fid, no) in seen:
+                continue
+            seen.add((fid, no))
+        fields = feed["layouts"][lid]
+        err, _, vals = brute.convert_line(data, fields)
+        if err == "Error":
+            yield fid, no, lid, dict(zip([f[0] for f in fields], vals))
+
+
+def test_card_txn_daily_totals_and_quantiles(spark, feed):
+    from fixedcut.plans import cards
+
+    ids = {_layout_id(feed, "card_txn", 1), _layout_id(feed, "card_txn", 2)}
+    groups = defaultdict(list)
+    by_currency = defaultdict(list)
+    for _, _, _, rec in _valid_records(feed, ids, distinct=True):
+        a = rec["amount"]
+        if a is None or math.isnan(a) or math.isinf(a):
+            continue
+        groups[(rec["txn_date"], rec["currency"])].append(a)
+        by_currency[rec["currency"]].append(a)
+    got = {(r.txn_date, r.currency): r for r in cards.card_txn_daily_totals(spark, feed["folder"]).collect()}
+    assert set(got) == set(groups)
+    for k, amounts in groups.items():
+        r = got[k]
+        assert r.txns == len(amounts) and r.max_amount == max(amounts)
+        assert r.total_amount == pytest.approx(sum(amounts), rel=1e-9, abs=1e-6)
+    quant = {r.currency: r for r in cards.approx_amount_quantiles(spark, feed["folder"]).collect()}
+    assert set(quant) == set(by_currency)
+    for cur, amounts in by_currency.items():
+        amounts.sort()
+        n = len(amounts)
+        r = quant[cur]
+        assert r.txns == n
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(amounts) if x == v]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= max(0.01 * n, 1)
+
+
+def test_convert_all_versions_acct_master(spark, feed):
+    ids = {_layout_id(feed, "acct_master", 1), _layout_id(feed, "acct_master", 2)}
+    names = ["acct_no", "open_date", "holder_name", "branch", "balance", "status", "close_date", "risk_band", "credit_limit"]
+    exp = Counter(
+        (feed["meta"][lid][1], fid, no, *(_norm(rec.get(n)) for n in names))
+        for fid, no, lid, rec in _valid_records(feed, ids)
+    )
+    got = Counter(tuple(_norm(v) for v in r) for r in accounts.convert_all_versions_acct_master(spark, feed["folder"]).collect())
+    assert got == exp
+
+
+def test_misaligned_lines(spark, feed):
+    exp = {}
+    seen = set()
+    pad = brute.PAD
+    for fid, no, data in feed["lines"]:
+        lid = feed["files"][fid].layout_id
+        if lid not in feed["layouts"] or (fid, no) in seen:
+            continue
+        seen.add((fid, no))
+        w = max((f[3] for f in feed["layouts"][lid]), default=0)
+        row = exp.setdefault(fid, [lid, w, 0, 0, 0, 0])
+        row[2] += 1
+        row[3] += len(data) < w
+        row[4] += len(data) > w
+        row[5] += data[w:].strip(pad) != ""
+    got = {r.file_id: list(r)[1:] for r in multi.misaligned_lines(spark, feed["folder"]).collect()}
+    assert got == exp
+
+
+def test_sender_reports(spark, feed):
+    from datetime import datetime, timedelta, timezone
+
+    status = _expected_status(feed)
+    per_file = defaultdict(lambda: [0, 0])
+    for (fid, _, _, err, _), n in status.items():
+        per_file[fid][0] += n
+        per_file[fid][1] += n * (err != "Error")
+    day = defaultdict(lambda: [0, 0, 0])
+    sender = defaultdict(lambda: [0] * 7)
+    for fid, f in feed["files"].items():
+        ok = f.layout_id in feed["layouts"]
+        if ok:
+            d = day[(f.sender, f.business_date)]
+            d[0] += 1
+            d[1] += per_file[fid][0]
+            d[2] += per_file[fid][1]
+        s = sender[f.sender]
+        s[0] += 1
+        due = datetime.combine(f.business_date + timedelta(days=3), datetime.min.time(), tzinfo=timezone.utc)
+        received = f.received_at if f.received_at.tzinfo else f.received_at.replace(tzinfo=timezone.utc)
+        s[1] += received >= due
+        s[2] += f.resend_of is not None
+        s[3] += f.layout_id is None
+        s[4] += f.layout_id is not None and f.layout_id in feed["problems"] and feed["problems"][f.layout_id][0] is not None
+        if ok:
+            s[5] += per_file[fid][0]
+            s[6] += per_file[fid][1]
+    got_day = {(r.sender, r.business_date): (r.files, r.lines, r.rejected) for r in multi.reject_rate_by_sender_day(spark, feed["folder"]).collect()}
+    assert got_day == {k: tuple(v) for k, v in day.items()}
+    got_sender = {r.sender: (r.files, r.late_files, r.resends, r.no_layout, r.invalid_layout, r.lines, r.rejected)
+                  for r in multi.sender_quality_scorecard(spark, feed["folder"]).collect()}
+    assert got_sender == {k: tuple(v) for k, v in sender.items()}
