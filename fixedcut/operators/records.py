@@ -131,8 +131,9 @@ def layout_status(
     """
     err_case = None
     cnt_case = None
+    as_data = data_driven_ids(layouts)
     for lid, layout in sorted(layouts.items()):
-        if is_wide(layout):
+        if lid in as_data:
             err, cnt = status_of(evaluate_fields(data, fields_literal(layout)))
         else:
             errors = [r.error for _, r in compile_fields(data, layout.fields)]
@@ -157,9 +158,10 @@ def field_failures(
     the same pass as the scan.
     """
     case = None
+    as_data = data_driven_ids(layouts)
     for lid, layout in sorted(layouts.items()):
         cond = layout_id == F.lit(lid)
-        if is_wide(layout):
+        if lid in as_data:
             failed = F.transform(
                 errors_of(evaluate_fields(data, fields_literal(layout))),
                 lambda r: F.struct(
@@ -281,10 +283,28 @@ def fields_literal(layout: Layout) -> Column:
 COMPILED_FIELDS_MAX = 64
 
 
+# Most fields compiled into one multi-layout expression; beyond it the
+# remaining layouts are evaluated from their fields as data, so a landing
+# area with very many layouts still gives a plan of bounded size.
+COMPILED_TOTAL_MAX = 1500
+
+
 def is_wide(layout: Layout) -> bool:
     return len(layout.fields) > COMPILED_FIELDS_MAX
 
 
+def data_driven_ids(layouts: Mapping[int, Layout]) -> set[int]:
+    """Layouts of a multi-layout plan to evaluate from their fields as data:
+    the wide ones, and any beyond the compiled-field budget."""
+    out, budget = set(), COMPILED_TOTAL_MAX
+    for lid, layout in sorted(layouts.items()):
+        if is_wide(layout) or len(layout.fields) > budget:
+            out.add(lid)
+        else:
+            budget -= len(layout.fields)
+    return out
+
+
 def errors_of(results: Column) -> Column:
     """The failed fields of an :func:`evaluate_fields` array."""
     return F.filter(results, lambda r: r["error"].isNotNull())

@@ -20,7 +20,7 @@ from ..operators.records import (
     evaluate_fields,
     field_failures,
     fields_literal,
-    is_wide,
+    data_driven_ids,
     layout_status,
 )
 from ..operators.tables import read_current, replace_keys, write_snapshot
@@ -91,9 +91,10 @@ def field_observations(tables: FeedTables, layouts: dict[int, Layout] | None = N
     lines = lines_declaring(tables.lines, tables.files, layouts.keys(), distinct=True)
     data = F.col("data")
     case = None
+    as_data = data_driven_ids(layouts)
     for lid, layout in sorted(layouts.items()):
         cond = F.col("layout_id") == F.lit(lid)
-        if is_wide(layout):
+        if lid in as_data:
             arr = F.transform(
                 evaluate_fields(data, fields_literal(layout)),
                 lambda r: F.struct(

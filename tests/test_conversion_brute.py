@@ -310,3 +310,12 @@ def test_sender_reports(spark, feed):
     got_sender = {r.sender: (r.files, r.late_files, r.resends, r.no_layout, r.invalid_layout, r.lines, r.rejected)
                   for r in multi.sender_quality_scorecard(spark, feed["folder"]).collect()}
     assert got_sender == {k: tuple(v) for k, v in sender.items()}
+
+
+def test_data_driven_path_gives_the_same_results(spark, feed, monkeypatch):
+    from fixedcut.operators import records
+
+    monkeypatch.setattr(records, "COMPILED_TOTAL_MAX", 0)
+    test_line_status_all_layouts(spark, feed)
+    test_field_error_details(spark, feed)
+    test_field_quality_profile(spark, feed)
