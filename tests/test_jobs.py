@@ -72,6 +72,8 @@ def test_file_to_file_job(spark, workdir):
 
 
 def test_bom_crlf_and_bad_bytes_keep_alignment(spark, workdir):
+    # Made-up records, corrupted on purpose: a byte-order mark, CRLF line
+    # ends and a stray Latin-1 byte that is not valid UTF-8.
     path = os.path.join(workdir, "raw.txt")
     with open(path, "wb") as fh:
         fh.write("﻿1975-01-31ab          cd          1.5\r\n".encode())
