@@ -14,11 +14,39 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.fields import FieldResult, field_rule
+from ..functions.fields import FieldResult, field_rule, slice_field, trim_text, typed_value
 from ..plans.layout import Field, Layout, LayoutError
 
 VALID = "Error"
 
+# Layouts with more fields than this are evaluated from their fields as data
+# (see evaluate_fields) instead of one compiled expression per field: beyond
+# it the generated code outgrows what the JVM compiles, and building the
+# expressions costs more than the data-driven form loses.
+COMPILED_FIELDS_MAX = 64
+
+
+# Most fields compiled into one multi-layout expression; beyond it the
+# remaining layouts are evaluated from their fields as data, so a landing
+# area with very many layouts still gives a plan of bounded size.
+COMPILED_TOTAL_MAX = 1500
+
+
+def is_wide(layout: Layout) -> bool:
+    return len(layout.fields) > COMPILED_FIELDS_MAX
+
+
+def data_driven_ids(layouts: Mapping[int, Layout]) -> set[int]:
+    """Layouts of a multi-layout plan to evaluate from their fields as data:
+    the wide ones, and any beyond the compiled-field budget."""
+    out, budget = set(), COMPILED_TOTAL_MAX
+    for lid, layout in sorted(layouts.items()):
+        if is_wide(layout) or len(layout.fields) > budget:
+            out.add(lid)
+        else:
+            budget -= len(layout.fields)
+    return out
+
 
 def compile_fields(data: Column | str, fields: Sequence[Field]) -> list[tuple[Field, FieldResult]]:
     """The column rules of each field of a layout, in field order."""
@@ -95,7 +123,6 @@ def _apply_wide_layout(df, fields, column, keep, with_error_count) -> DataFrame:
     return staged.selectExpr(*exprs).toDF(*names)
 
 
-
 def valid_records(df: DataFrame) -> DataFrame:
     """Records with no failed field, without ``Error`` (or ``error_count``).
 
@@ -229,15 +256,12 @@ def layout_field_values(
     return out
 
 
-
 def evaluate_fields(data: Column, fields: Column) -> Column:
     """Every field of a line's layout evaluated from the layout as data: an
     array of structs (position, name, type, text, value, error), value as
     text. The expression is the same whatever the number of fields, so plans
     stay small for very wide layouts. Each field's text is cut and trimmed
     once, then converted."""
-    from ..functions.fields import trim_text, slice_field, typed_value
-
     texts = F.transform(
         fields,
         lambda f: F.struct(
@@ -276,35 +300,6 @@ def fields_literal(layout: Layout) -> Column:
     return F.expr(f"array({items})")
 
 
-# Layouts with more fields than this are evaluated from their fields as data
-# (see evaluate_fields) instead of one compiled expression per field: beyond
-# it the generated code outgrows what the JVM compiles, and building the
-# expressions costs more than the data-driven form loses.
-COMPILED_FIELDS_MAX = 64
-
-
-# Most fields compiled into one multi-layout expression; beyond it the
-# remaining layouts are evaluated from their fields as data, so a landing
-# area with very many layouts still gives a plan of bounded size.
-COMPILED_TOTAL_MAX = 1500
-
-
-def is_wide(layout: Layout) -> bool:
-    return len(layout.fields) > COMPILED_FIELDS_MAX
-
-
-def data_driven_ids(layouts: Mapping[int, Layout]) -> set[int]:
-    """Layouts of a multi-layout plan to evaluate from their fields as data:
-    the wide ones, and any beyond the compiled-field budget."""
-    out, budget = set(), COMPILED_TOTAL_MAX
-    for lid, layout in sorted(layouts.items()):
-        if is_wide(layout) or len(layout.fields) > budget:
-            out.add(lid)
-        else:
-            budget -= len(layout.fields)
-    return out
-
-
 def errors_of(results: Column) -> Column:
     """The failed fields of an :func:`evaluate_fields` array."""
     return F.filter(results, lambda r: r["error"].isNotNull())
