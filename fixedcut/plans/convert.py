@@ -24,7 +24,17 @@ from pyspark.sql import functions as F
 from ..operators.records import VALID, apply_layout, rejected_records, valid_records
 from ..sources.feeds import FeedTables, lines_declaring
 from ..sources.io import read_records, remove_own_folder, scratch_dir, write_csv
-from .layout import Layout, LayoutError, find_layout_id, layout_from_rows, load_layout, read_layout_file
+from .layout import (
+    MAX_COLLECTED_FIELDS,
+    Layout,
+    LayoutError,
+    bounded_collect,
+    find_layout_id,
+    layout_from_rows,
+    load_layout,
+    read_layout,
+    read_layout_file,
+)
 
 
 @dataclass
@@ -150,12 +160,8 @@ def convert_to_csv(
     bodies = layout_df.select("body").limit(2).collect()
     if len(bodies) != 1:
         raise LayoutError(f"expected exactly one layout file at {layout_path}, found {len(bodies)}")
-    from .layout import read_layout
-
-    rows = [
-        (r["name"], r["width"], r["type"])
-        for r in read_layout(layout_df).orderBy("position").collect()
-    ]
+    collected = bounded_collect(read_layout(layout_df), MAX_COLLECTED_FIELDS, "layout rows")
+    rows = [(r["name"], r["width"], r["type"]) for r in sorted(collected, key=lambda r: r["position"])]
     if not rows:
         raise LayoutError(f"MetaData is Empty from input path {layout_path}")
     layout = layout_from_rows(rows)

@@ -92,16 +92,22 @@ def score_files(model: PipelineModel, files: DataFrame) -> DataFrame:
     )
 
 
-def layout_predictions(tables: FeedTables) -> tuple[DataFrame, DataFrame]:
+def layout_predictions(tables: FeedTables, hold_out: bool = False) -> tuple[DataFrame, DataFrame]:
     """Predictions for undeclared files, and for the held-out fifth of the
     labelled files (with their declared layout_id, to measure accuracy).
-    Only the text of each file's lines is used, never its name or sender."""
+
+    With ``hold_out`` the model is trained without that fifth, so the second
+    frame measures accuracy on files it never saw; otherwise it learns from
+    every labelled file. Only the text of each file's lines is used, never
+    its name or sender.
+    """
     vectors = profile_vectors(tables.lines)
     data = vectors.join(tables.files.select("file_id", "layout_id"), "file_id")
     labelled = data.where(F.col("layout_id").isNotNull()).withColumn(
         "layout_key", F.col("layout_id").cast("string")
     )
-    model = train_layout_model(labelled.where(~held_out(F.col("file_id"))))
+    training = labelled.where(~held_out(F.col("file_id"))) if hold_out else labelled
+    model = train_layout_model(training)
     unknown = score_files(model, data.where(F.col("layout_id").isNull())).select(
         "file_id", "predicted_layout_id", F.col("confidence").cast("double")
     )
@@ -112,7 +118,8 @@ def layout_predictions(tables: FeedTables) -> tuple[DataFrame, DataFrame]:
 
 
 def identify_file_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted layout and confidence for every file that declares none."""
+    """Predicted layout and confidence for every file that declares none,
+    from a model trained on every file whose layout is declared."""
     unknown, _ = layout_predictions(FeedTables(spark, tables_dir))
     return unknown
 

@@ -182,7 +182,8 @@ def layout_offsets(layout_files: DataFrame) -> DataFrame:
     )
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
+def bounded_collect(df: DataFrame, limit: int, what: str) -> list:
+    """Rows of a metadata frame on the driver, refusing more than ``limit``."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise LayoutError(f"more than {limit} {what}; layouts this large are not supported")
@@ -202,7 +203,7 @@ def collect_layouts(layout_files: DataFrame, layout_ids=None) -> dict[int, Layou
     offsets = layout_offsets(files).join(
         files.select("layout_id", "layout", "version"), "layout_id"
     )
-    rows = _bounded_collect(offsets, MAX_COLLECTED_FIELDS, "layout fields")
+    rows = bounded_collect(offsets, MAX_COLLECTED_FIELDS, "layout fields")
     grouped: dict[int, list] = {}
     meta: dict[int, tuple] = {}
     for r in rows:
@@ -238,7 +239,7 @@ def load_layout(layout_files: DataFrame, layout_id: int) -> Layout:
     problems and offsets together.
     """
     one = layout_files.where(F.col("layout_id") == F.lit(layout_id))
-    rows = _bounded_collect(
+    rows = bounded_collect(
         one.select("layout_id", "layout", "version").join(checked_rows(one), "layout_id", "left"),
         MAX_COLLECTED_FIELDS,
         "layout fields",

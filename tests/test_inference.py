@@ -10,7 +10,7 @@ from fixedcut.sources.feeds import FeedTables
 
 def test_identify_file_layout_held_out_accuracy(spark, data_root):
     tables = FeedTables(spark, os.path.join(data_root, "sf0.1"))
-    unknown, check = inference.layout_predictions(tables)
+    unknown, check = inference.layout_predictions(tables, hold_out=True)
     rows = check.collect()
     hits = sum(r.layout_id == r.predicted_layout_id for r in rows)
     assert len(rows) >= 20 and hits / len(rows) >= 0.9
