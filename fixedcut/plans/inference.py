@@ -102,7 +102,10 @@ def layout_predictions(tables: FeedTables, hold_out: bool = False) -> tuple[Data
     its name or sender.
     """
     vectors = profile_vectors(tables.lines)
-    data = vectors.join(tables.files.select("file_id", "layout_id"), "file_id")
+    # One row per file: written once to the checkpoint folder so that the
+    # label indexing, every training pass and the scoring read these
+    # vectors instead of exploding every line again.
+    data = vectors.join(tables.files.select("file_id", "layout_id"), "file_id").checkpoint(eager=True)
     labelled = data.where(F.col("layout_id").isNotNull()).withColumn(
         "layout_key", F.col("layout_id").cast("string")
     )
