@@ -48,3 +48,17 @@ def documents_delimited_roundtrip(spark: SparkSession, tables_dir: str) -> DataF
     """Documents written as pipe-delimited text and read back intact."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
     return pipe_roundtrip(docs, scratch_dir(spark, "documents-pipe") + "/documents")
+
+
+# What each round trip returns, in plain SQL (DuckDB dialect) over the source
+# tables registered under their names; the tests compare the jobs with them.
+CSV_ROUNDTRIP_ORDERS_SQL = """
+SELECT o_orderkey, o_custkey, nullif(trim(o_orderstatus), '') AS o_orderstatus, o_totalprice, o_orderdate,
+       nullif(trim(o_orderpriority), '') AS o_orderpriority
+FROM orders
+"""
+
+DOCUMENTS_DELIMITED_ROUNDTRIP_SQL = """
+SELECT doc_id, nullif(text, '') AS text, nullif(lang, '') AS lang, nullif(source, '') AS source, n_chars
+FROM documents
+"""

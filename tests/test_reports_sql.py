@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from fixedcut.plans import fields, hygiene
+from fixedcut.plans import fields, hygiene, roundtrip
 
 CASES = [
     ("line_inventory", hygiene.line_inventory, hygiene.LINE_INVENTORY_SQL),
@@ -17,6 +17,9 @@ CASES = [
     ("slice_field", fields.slice_field, fields.SLICE_FIELD_SQL),
     ("resend_line_diff", hygiene.resend_line_diff, hygiene.RESEND_LINE_DIFF_SQL),
     ("dedupe_reingested_lines", fields.dedupe_reingested_lines, fields.DEDUPE_REINGESTED_LINES_SQL),
+    ("csv_roundtrip_orders", roundtrip.csv_roundtrip_orders, roundtrip.CSV_ROUNDTRIP_ORDERS_SQL),
+    ("documents_delimited_roundtrip", roundtrip.documents_delimited_roundtrip,
+     roundtrip.DOCUMENTS_DELIMITED_ROUNDTRIP_SQL),
 ]
 
 
@@ -28,14 +31,17 @@ def _norm(v):
 
 def _duck(folder, sql):
     con = duckdb.connect()
-    for name in ("feed_lines", "feed_files", "layout_files", "extract_files"):
+    for name in ("feed_lines", "feed_files", "layout_files", "extract_files", "orders", "documents"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
-    return sorted(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
+    res = con.execute(sql)
+    return [c[0] for c in res.description], sorted(tuple(_norm(v) for v in r) for r in res.fetchall())
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, data_root, folder_name, name, job, sql):
     folder = os.path.join(data_root, folder_name)
-    got = sorted(tuple(_norm(v) for v in r) for r in job(spark, folder).collect())
-    assert got == _duck(folder, sql)
+    df = job(spark, folder)
+    cols, want = _duck(folder, sql)
+    assert df.columns == cols
+    assert sorted(tuple(_norm(v) for v in r) for r in df.collect()) == want
