@@ -103,3 +103,13 @@ def dedupe_reingested_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Plain SQL (DuckDB dialect) statements of the slicing reports, for tests.
 SLICE_FIELD_SQL = "SELECT file_id, line_no, substring(data, 17, 10) AS slice FROM feed_lines"
 DEDUPE_REINGESTED_LINES_SQL = "SELECT DISTINCT file_id, line_no, data FROM feed_lines"
+STRING_FIELD_SQL = r"""
+SELECT file_id, line_no,
+       nullif(regexp_replace(substring(data, 27, 24), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS value
+FROM feed_lines
+"""
+DOCUMENT_PREFIX_SLICE_SQL = r"""
+SELECT doc_id,
+       nullif(regexp_replace(substring(text, 1, 40), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS prefix
+FROM documents
+"""

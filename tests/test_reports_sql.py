@@ -17,6 +17,8 @@ CASES = [
     ("slice_field", fields.slice_field, fields.SLICE_FIELD_SQL),
     ("resend_line_diff", hygiene.resend_line_diff, hygiene.RESEND_LINE_DIFF_SQL),
     ("dedupe_reingested_lines", fields.dedupe_reingested_lines, fields.DEDUPE_REINGESTED_LINES_SQL),
+    ("string_field", fields.string_field_report, fields.STRING_FIELD_SQL),
+    ("document_prefix_slice", fields.document_prefix_slice, fields.DOCUMENT_PREFIX_SLICE_SQL),
     ("csv_roundtrip_orders", roundtrip.csv_roundtrip_orders, roundtrip.CSV_ROUNDTRIP_ORDERS_SQL),
     ("documents_delimited_roundtrip", roundtrip.documents_delimited_roundtrip,
      roundtrip.DOCUMENTS_DELIMITED_ROUNDTRIP_SQL),
@@ -34,7 +36,7 @@ def _duck(folder, sql):
     for name in ("feed_lines", "feed_files", "layout_files", "extract_files", "orders", "documents"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
     res = con.execute(sql)
-    return [c[0] for c in res.description], sorted(tuple(_norm(v) for v in r) for r in res.fetchall())
+    return [c[0] for c in res.description], sorted((tuple(_norm(v) for v in r) for r in res.fetchall()), key=repr)
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
@@ -44,4 +46,4 @@ def test_report_matches_sql(spark, data_root, folder_name, name, job, sql):
     df = job(spark, folder)
     cols, want = _duck(folder, sql)
     assert df.columns == cols
-    assert sorted(tuple(_norm(v) for v in r) for r in df.collect()) == want
+    assert sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr) == want
