@@ -108,6 +108,29 @@ SELECT file_id, line_no,
        nullif(regexp_replace(substring(data, 27, 24), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS value
 FROM feed_lines
 """
+DATE_FIELD_SQL = r"""
+WITH sliced AS (
+  SELECT file_id, line_no,
+         nullif(regexp_replace(substring(data, 17, 10), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS text
+  FROM feed_lines),
+parts AS (
+  SELECT *, regexp_full_match(coalesce(text, ''), '[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2}') AS shaped,
+         try_cast(split_part(text, '-', 1) AS INTEGER) AS y,
+         try_cast(split_part(text, '-', 2) AS INTEGER) AS m,
+         try_cast(split_part(text, '-', 3) AS INTEGER) AS d
+  FROM sliced),
+checked AS (
+  SELECT *, shaped AND m BETWEEN 1 AND 12 AND d BETWEEN 1 AND
+         CASE WHEN m = 2 THEN CASE WHEN (y % 4 = 0 AND y % 100 <> 0) OR y % 400 = 0 THEN 29 ELSE 28 END
+              WHEN m IN (4, 6, 9, 11) THEN 30 ELSE 31 END AS real_day
+  FROM parts)
+SELECT file_id, line_no, text,
+       CASE WHEN real_day THEN lpad(CAST(d AS VARCHAR), 2, '0') || '/' || lpad(CAST(m AS VARCHAR), 2, '0') || '/'
+                               || lpad(CAST(y AS VARCHAR), 4, '0') END AS value,
+       CASE WHEN text IS NOT NULL AND NOT real_day
+            THEN 'txn_date ' || text || ' not an String Date with pattern: yyyy-MM-dd' END AS error
+FROM checked
+"""
 DOCUMENT_PREFIX_SLICE_SQL = r"""
 SELECT doc_id,
        nullif(regexp_replace(substring(text, 1, 40), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS prefix

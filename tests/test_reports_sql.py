@@ -18,6 +18,7 @@ CASES = [
     ("resend_line_diff", hygiene.resend_line_diff, hygiene.RESEND_LINE_DIFF_SQL),
     ("dedupe_reingested_lines", fields.dedupe_reingested_lines, fields.DEDUPE_REINGESTED_LINES_SQL),
     ("string_field", fields.string_field_report, fields.STRING_FIELD_SQL),
+    ("date_field", fields.date_field_report, fields.DATE_FIELD_SQL),
     ("document_prefix_slice", fields.document_prefix_slice, fields.DOCUMENT_PREFIX_SLICE_SQL),
     ("csv_roundtrip_orders", roundtrip.csv_roundtrip_orders, roundtrip.CSV_ROUNDTRIP_ORDERS_SQL),
     ("documents_delimited_roundtrip", roundtrip.documents_delimited_roundtrip,
