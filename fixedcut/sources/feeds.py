@@ -81,6 +81,22 @@ def files_declaring(files: DataFrame, layout_ids, extra=()) -> DataFrame:
     return files.where(F.col("layout_id").isin(ids)).select("file_id", "layout_id", *extra)
 
 
+def within_file_range(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``lines`` limited to the ``file_id`` range of ``files``.
+
+    A superset filter for a join with ``files``: the two bounds come from
+    one small aggregate over the files table and reach the Parquet scan of
+    the lines as pushed filters, so row groups whose file_id statistics fall
+    outside the range are not read. Landing tables are appended in arrival
+    order, so the lines of one layout's files (a version, a period) sit in
+    few row groups. The join still decides which lines belong.
+    """
+    lo, hi = files.agg(F.min("file_id"), F.max("file_id")).first()
+    if lo is None:
+        return lines.where(F.lit(False))
+    return lines.where(F.col("file_id").between(F.lit(lo), F.lit(hi)))
+
+
 def lines_declaring(
     lines: DataFrame,
     files: DataFrame,
@@ -99,7 +115,8 @@ def lines_declaring(
     join, and every line of every file would be converted by this layout
     before the join threw most of them away.
     """
+    declaring = files_declaring(files, layout_ids, extra)
     src = distinct_lines(lines) if distinct else lines.select("file_id", "line_no", "data")
-    joined = src.join(files_declaring(files, layout_ids, extra), "file_id")
+    joined = within_file_range(src, declaring).join(declaring, "file_id")
     tied = F.when(F.col("layout_id").isNotNull(), F.col("data")).alias("data")
     return joined.select("file_id", "line_no", tied, "layout_id", *extra)

@@ -55,3 +55,11 @@ def test_filters_on_converted_fields_stay_above_the_join(spark, sf01):
     assert joins
     below = [n for j in joins for n in _nodes(j) if n.nodeName() == "Filter"]
     assert not any("concat_ws" in f.condition().toString() for f in below)
+
+
+def test_line_scan_is_bounded_by_the_declaring_files(spark, sf01):
+    # The file_id range of the layout's files reaches the Parquet scan of
+    # the lines, where row-group statistics can skip other files' lines.
+    plan = _plan(convert.typed_card_txn_records(spark, sf01))
+    line_scan = next(l for l in plan.splitlines() if "FileScan" in l and "feed_lines" in l)
+    assert "GreaterThanOrEqual(file_id," in line_scan and "LessThanOrEqual(file_id," in line_scan
