@@ -107,7 +107,10 @@ def lines_declaring(
     """Lines of files declaring one of ``layout_ids``, with the file's
     ``layout_id`` and any ``extra`` feed_files columns.
 
-    With ``distinct`` each (file_id, line_no) appears once.
+    With ``distinct`` each (file_id, line_no) appears once. Copies are
+    dropped after the join: a file_id meets at most one files row, so copies
+    stay exact copies, and the de-duplication shuffles only the lines of the
+    chosen files rather than those of every file.
 
     The returned ``data`` is tied to the joined ``layout_id`` (it is the same
     text, since the join is inner). Without that tie the optimizer would push
@@ -116,7 +119,9 @@ def lines_declaring(
     before the join threw most of them away.
     """
     declaring = files_declaring(files, layout_ids, extra)
-    src = distinct_lines(lines) if distinct else lines.select("file_id", "line_no", "data")
-    joined = within_file_range(src, declaring).join(declaring, "file_id")
+    src = within_file_range(lines.select("file_id", "line_no", "data"), declaring)
+    joined = src.join(declaring, "file_id").select("file_id", "line_no", "data", "layout_id", *extra)
+    if distinct:
+        joined = joined.distinct()
     tied = F.when(F.col("layout_id").isNotNull(), F.col("data")).alias("data")
     return joined.select("file_id", "line_no", tied, "layout_id", *extra)
