@@ -1,0 +1,157 @@
+"""Text of web pages, laid out as a browser would show it.
+
+A page becomes a tree, with the tags that authors may leave out supplied, and
+the tree becomes text: hidden parts vanish, blocks stand on lines of their
+own, list items get marks, and table cells line up in columns.
+"""
+
+from __future__ import annotations
+
+import re
+from html import unescape
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+HIDDEN = frozenset("area base datalist head iframe link meta noembed noframes noscript object param script style svg template title".split())
+RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
+PARAGRAPHS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split())
+BLOCKS = PARAGRAPHS | frozenset(
+    "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header html legend li main menu nav option section summary tbody tfoot thead tr".split()
+)
+#: A start tag ends these open elements, unless one of the second set is nearer.
+IMPLIED_END = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "option": ({"option"}, {"select"}),
+    "tr": ({"tr", "td", "th", "caption"}, {"table"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+} | {x: ({"tr", "td", "th", "tbody", "thead", "tfoot", "caption"}, {"table"}) for x in ("tbody", "thead", "tfoot")}
+#: An end tag does not reach beyond these.
+SCOPE = frozenset({"table", "td", "th", "caption"})
+
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+(?:>|\Z)""", re.S)
+UNSEEN = re.compile(r"""(?i)(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(["'])[^"']*?(?:display\s*:\s*none|visibility\s*:\s*hidden)|type\s*=\s*["']?hidden""")
+SPAN = re.compile(r"""(?i)colspan\s*=\s*["']?(\d{1,3})""")
+#: Signs within rendered text: line break, block edge, blank line, kept space.
+BREAK, EDGE, GAP, KEEP = "\x1c", "\x1d", "\x1e", "\x1f"
+CONTROL = str.maketrans("", "", BREAK + EDGE + GAP + KEEP)
+EDGES = re.compile(f"[ \t\n\f\r]*([{BREAK}{EDGE}{GAP}])[ \t\n\f\r{BREAK}{EDGE}{GAP}]*")
+#: Columns are padded up to this width; longer cells run over.
+WIDEST = 60
+
+
+def parse(html: str) -> list[tuple[str, str, int, list]]:
+    """Nodes (tag, attributes, parent, children) in order of appearance.
+    Children are texts or numbers of nodes; node 0 is the page."""
+    nodes: list = [("", "", -1, [])]
+    path, at = [0], 0
+
+    def close(ends: set | frozenset, stops: set | frozenset) -> None:
+        for depth in range(len(path) - 1, 0, -1):
+            tag = nodes[path[depth]][0]
+            if tag in stops:
+                return
+            if tag in ends:
+                del path[depth:]
+                if len(ends) == 1:
+                    return
+
+    while found := TAG.search(html, at):
+        if found.start() > at:
+            nodes[path[-1]][3].append(html[at : found.start()])
+        at = found.end()
+        if not (tag := (found[2] or "").lower()):
+            continue
+        if found[1]:
+            if any(nodes[i][0] == tag for i in path[-256:]):
+                close({tag}, frozenset() if tag in SCOPE else SCOPE)
+            continue
+        if tag in IMPLIED_END:
+            close(*IMPLIED_END[tag])
+        elif tag in BLOCKS and nodes[path[-1]][0] == "p":
+            path.pop()
+        nodes[path[-1]][3].append(len(nodes))
+        nodes.append((tag, found[3], path[-1], []))
+        if tag in RAW:
+            end = re.compile(f"</{re.escape(tag)}[^>]*>|\\Z", re.I).search(html, at)
+            nodes[-1][3].append(html[at : end.start()])
+            at = end.end()
+        elif tag not in VOID:
+            path.append(len(nodes) - 1)
+    if at < len(html):
+        nodes[path[-1]][3].append(html[at:])
+    return nodes
+
+
+def _lines(text: str) -> list[str]:
+    """Rendered text as lines, runs of white space as one space."""
+    text = EDGES.sub(lambda m: "\n\n" if GAP in m[0] else "\n" * max(1, m[0].count(BREAK)), re.sub("[ \t\n\f\r]+", " ", text)).strip(" \n")
+    return [line.strip(" ") for line in text.split("\n")]
+
+
+def _table(rows: list[list[str]]) -> str:
+    widths = [min(WIDEST, max(len(r[i]) for r in rows if i < len(r))) for i in range(max(map(len, rows)))]
+    lines = ("  ".join(cell.ljust(widths[i]) for i, cell in enumerate(row)).rstrip() for row in rows)
+    return BREAK.join(line.replace(" ", KEEP) for line in lines)
+
+
+def render(html: str | None) -> str:
+    """All visible text of a page; empty for null."""
+    nodes = parse((html or "").translate(CONTROL))
+    shown: list = [""] * len(nodes)
+    cells: dict[int, list] = {}
+    for i in range(len(nodes) - 1, -1, -1):  # children come before parents
+        tag, attributes, parent, children = nodes[i]
+        if tag in HIDDEN or attributes and UNSEEN.search(attributes):
+            cells.pop(i, None)
+            continue
+        if tag == "br":
+            shown[i] = BREAK
+            continue
+        parts, number = [], 0
+        for x in children:
+            if isinstance(x, int):
+                text = shown[x]
+                if nodes[x][0] == "li" and text:
+                    number += 1
+                    mark = f"{number}. " if tag == "ol" else "- "
+                    text = EDGE + (mark + text).replace(BREAK, BREAK + KEEP * len(mark)) + EDGE
+                parts.append(text)
+            else:
+                text = unescape(x).translate(CONTROL) if "&" in x else x
+                parts.append(text.replace(" ", KEEP).replace("\n", BREAK) if tag in ("pre", "textarea", "xmp") else text)
+        text = "".join(parts)
+        if tag in ("td", "th"):
+            span = SPAN.search(attributes)
+            cells.setdefault(parent, []).append([" ".join(filter(None, _lines(text))).replace(KEEP, " "), *[""] * (int(span[1]) - 1 if span else 0)])
+        elif tag in ("tr", "tbody", "thead", "tfoot") and i in cells:
+            own = cells.pop(i)
+            cells.setdefault(parent, []).extend([[c for cell in reversed(own) for c in cell]] if tag == "tr" else own)
+        elif tag == "li":
+            text = BREAK.join(line.replace(" ", KEEP) for line in _lines(text) if line)
+        elif i in cells:
+            text += GAP + _table(cells.pop(i)[::-1])
+        edge = GAP if tag in PARAGRAPHS else EDGE if tag in BLOCKS and tag != "li" else ""
+        shown[i] = "" if tag in ("td", "th") else f"{edge}{text}{edge}"
+    return "\n".join(_lines(shown[0])).replace(KEEP, " ").strip("\n")
+
+
+def visible_text(html: Column) -> Column:
+    """``render`` as a column expression."""
+
+    @F.pandas_udf("string")
+    def apply(pages: pd.Series) -> pd.Series:
+        return pages.map(render)
+
+    return apply(html)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """page_id, url and visible text of every page. Repeated rows stay."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    return pages.select("page_id", "url", visible_text(F.col("html")).alias("text"))

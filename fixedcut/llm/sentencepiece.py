@@ -1,0 +1,207 @@
+"""Token ids from SentencePiece models, and text back from ids.
+
+A text is a lattice of vocabulary pieces. A Viterbi pass keeps, for every
+position, the one piece that a byte-pair encoding of the text so far can end
+with: the piece must follow the one before it in a way that merging both again
+gives the same two. Only positions within the longest piece can still be
+continued, and ids are committed as soon as the paths back from all of these
+run through one boundary.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SPACE = "▁"
+CACHED = 200_000
+
+
+class Codec:
+    """Encoder and decoder for a byte-pair SentencePiece model with byte
+    fallback. ``model`` holds the bytes of the model file."""
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        source = SentencePieceProcessor(model_proto=model)
+        ids = range(source.get_piece_size())
+        special = {i for i in ids if source.is_control(i) or source.is_unknown(i) or source.is_unused(i)}
+        self.bytes = {int(source.id_to_piece(i)[1:-1], 16): i for i in ids if source.is_byte(i)}
+        if len(self.bytes) < 256:
+            raise ValueError("the model has no byte pieces, so it cannot give every text back")
+        self.pieces = {source.id_to_piece(i): i for i in ids if i not in special and not source.is_byte(i)}
+        self.rank = {p: -source.get_score(i) for p, i in self.pieces.items()}
+        self.text = {i: p.replace(SPACE, " ").encode() for p, i in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.longest = max(map(len, self.pieces))
+        #: Every beginning of a piece, and whether it is a piece itself.
+        self.begun = {p[:n]: p[:n] in self.pieces for p in self.pieces for n in range(1, len(p) + 1)}
+        joined = [p for p in self.pieces if re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p, re.S)]
+        #: Cuts where no piece reaches across, so that parts can be remembered.
+        self.parts = re.compile(".+" if joined else f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+", re.S)
+        self.pairs: dict[tuple[str, str], bool] = {}
+        self.lasts: dict[str, str] = {"": ""}
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def _merged(self, text: str) -> list[str]:
+        """``text`` after merging its best-ranked neighbours until none is left."""
+        parts = list(text)
+        while len(parts) > 1:
+            best, at = min((self.rank.get(a + b, float("inf")), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if best == float("inf"):
+                break
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def _fits(self, before: str, piece: str) -> bool:
+        key = (before, piece)
+        if (fits := self.pairs.get(key)) is None:
+            if len(self.pairs) >= 5 * CACHED:
+                self.pairs.clear()
+            fits = self.pairs[key] = self._merged(before + piece) == [x for x in key if x]
+        return fits
+
+    def segment(self, text: str) -> list[str]:
+        """Pieces of ``text`` in order. Positions reached so far are kept in a
+        window, from which settled pieces leave as the paths back converge."""
+        ends, settled, done = {0: ""}, 0, []
+        begun, pairs, size, patience = self.begun, self.pairs, len(text), 8 * self.longest
+        for start in range(size):
+            if (before := ends.get(start)) is None:
+                continue
+            for end in range(start + 1, size + 1):
+                piece = text[start:end]
+                whole = begun.get(piece)
+                if whole is None and end > start + 1:
+                    break
+                if whole is not False and end not in ends:
+                    fits = pairs.get((before, piece))
+                    if self._fits(before, piece) if fits is None else fits:
+                        ends[end] = piece
+                if whole is None:
+                    break
+            if len(ends) > patience:
+                paths = [self._boundaries(ends, p, settled) for p in ends if p > start]
+                settled, cut = max(set(paths[0]).intersection(*paths[1:])), settled
+                done += self._between(ends, cut, settled)
+                ends = {p: x for p, x in ends.items() if p >= settled}
+        return done + self._between(ends, settled, size)
+
+    @staticmethod
+    def _boundaries(ends: dict[int, str], at: int, back_to: int) -> list[int]:
+        path = [at]
+        while at > back_to:
+            at -= len(ends[at])
+            path.append(at)
+        return path
+
+    def _between(self, ends: dict[int, str], first: int, last: int) -> list[str]:
+        return [ends[at] for at in reversed(self._boundaries(ends, last, first)[:-1])]
+
+    def _last(self, text: str) -> str:
+        """The piece that ``text`` ends with. Words share beginnings, so the
+        answers are remembered."""
+        if (last := self.lasts.get(text)) is None:
+            size = len(text)
+            for start in range(max(0, size - self.longest), size):
+                piece = text[start:]
+                if piece in self.pieces or start == size - 1:
+                    before = self._last(text[:start])
+                    fits = self.pairs.get((before, piece))
+                    if self._fits(before, piece) if fits is None else fits:
+                        last = piece
+                        break
+            if len(self.lasts) >= 2 * CACHED:
+                self.lasts = {"": ""}
+            self.lasts[text] = last
+        return last
+
+    def _part(self, text: str) -> tuple[int, ...]:
+        """Ids of a part of a text. A short part needs only the positions on
+        its own path back; a long one streams through the window."""
+        short = len(text) <= 4 * self.longest
+        if short:
+            pieces, at = [], text
+            while at:
+                pieces.append(self._last(at))
+                at = at[: -len(pieces[-1])]
+            pieces.reverse()
+        else:
+            pieces = self.segment(text)
+        ids: list[int] = []
+        for piece in pieces:
+            found = self.pieces.get(piece)
+            ids += [found] if found is not None else [self.bytes[b] for b in piece.encode()]
+        if short:
+            if len(self.known) >= CACHED:
+                self.known.clear()
+            self.known[text] = tuple(ids)
+        return tuple(ids)
+
+    def encode(self, text: str) -> array:
+        """Ids of ``text``. The sign that models write for a space is spelled
+        in bytes where the text itself holds it, so decoding gives it back."""
+        ids = array("i")
+        for i, run in enumerate(text.split(SPACE) if text else ()):
+            if i:
+                ids.extend(self.bytes[b] for b in SPACE.encode())
+            for part in self.parts.findall((SPACE if i == 0 else "") + run.replace(" ", SPACE)):
+                ids.extend(self.known.get(part) or self._part(part))
+        return ids
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of ``ids``; control ids have none."""
+        return b"".join([self.text.get(i, b"") for i in ids])[1:].decode("utf-8", "replace")
+
+
+def read_model(path: str | None = None) -> bytes:
+    """The bytes of a model file; by default the one in the folder that the
+    environment variable TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+@lru_cache(1)
+def codec_for(model: bytes) -> Codec:
+    """The codec of a model, kept by a worker process from task to task."""
+    return Codec(model)
+
+
+def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
+    """doc_id, ids (array of int), n_ids, and exact: whether decoding the ids
+    gives the text back.
+
+    A null text has null ids; an empty one has none. Repeated rows stay.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_for(model)
+        for batch in batches:
+            for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                ids, ends, exact = array("i"), [0], []
+                for text in rows.column(1).to_pylist():
+                    own = codec.encode(text or "")
+                    exact.append(None if text is None else codec.decode(own) == text)
+                    ids.extend(own)
+                    ends.append(None if text is None else len(ids))
+                starts = [ends[0]]
+                for e in ends[1:]:
+                    starts.append(starts[-1] if e is None else e)
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()), mask=pa.array([e is None for e in exact]))
+                yield pa.RecordBatch.from_arrays([rows.column(0), lists, pa.array(exact, pa.bool_())], ["doc_id", "ids", "exact"])
+
+    kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
+    encoded = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, exact boolean")
+    return encoded.select("doc_id", "ids", F.when(F.col("ids").isNotNull(), F.size("ids")).alias("n_ids"), "exact")
+
+
+def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The token ids of every document."""
+    return encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_model())
