@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fixedcut.llm.decontamination import drop_contaminated
 from fixedcut.llm.rows import staged
-from fixedcut.llm.secrets import redact
-from fixedcut.llm.sentencepiece import encode_documents, read_model
+from fixedcut.llm.credentials import redact
+from fixedcut.llm.pieces import encode_documents, read_model
 from fixedcut.llm.simhash import keep_one_per_group
 from fixedcut.llm.toxicity import toxicity_of
 

@@ -24,11 +24,13 @@ LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e",
 }
-#: Natural-log costs of a substituted letter, a dropped repeat and a dropped separator.
-SUBSTITUTED, REPEATED, SPACED = 1.0, 0.5, 0.7
+#: Natural-log costs of a sign read as a letter or as the end of a word, of a
+#: dropped repeat and of a dropped separator.
+SUBSTITUTED, ENDED, REPEATED, SPACED = 1.0, 5.0, 0.5, 0.7
 #: Character classes of the model: word boundary, a to z, any other letter.
 CLASSES = 28
-PREFIXES = (4, 5, 6)
+#: Lengths of word beginnings that count as features of longer words.
+PREFIXES = (3, 4, 5, 6, 7, 8)
 CACHED_WORDS = 300_000
 
 _CLASS = np.zeros(256, np.int32)
@@ -72,7 +74,7 @@ def restore(word: str, model: list) -> str:
     states = {(0, 0): (0.0, None)}
     for i, char in enumerate(word):
         letter = char.isalpha()
-        options = [(char, 0.0)] if letter else [(" ", 0.0)] + [(x, SUBSTITUTED) for x in LEET.get(char, "")]
+        options = [(char, 0.0)] if letter else [(" ", ENDED if char in LEET else 0.0)] + [(x, SUBSTITUTED) for x in LEET.get(char, "")]
         dropped = None
         if letter and (word[i - 2 : i] == char * 2 or word[i - 1 : i + 2] == char * 3 or word[i - 1 : i] == char and word[i - 3 : i] == char * 3):
             dropped = REPEATED
@@ -111,7 +113,7 @@ class Features(dict):
         words = _PLAIN.findall(bare)
         if words and (words[0] != bare or _TRIPLE.search(bare)):
             words += restore(bare, self.model).split()
-        found = {w for word in words for w in (word, *(f"{word[:n]}*" for n in PREFIXES if len(word) >= n))}
+        found = {w for word in words for w in (word, *(f"{word[:n]}*" for n in PREFIXES if len(word) > n))}
         found = frozenset(found if self.wanted is None else found & self.wanted)
         if len(self) >= CACHED_WORDS:
             self.clear()
@@ -125,6 +127,17 @@ class Features(dict):
         return frozenset().union(*{self[t] for t in tokens})
 
 
+def most_specific(telling: list) -> list:
+    """Features without word beginnings that a longer feature nearly equals:
+    one shown by nine tenths of the toxic documents that show the beginning."""
+    hits = {r.feature: r.hits for r in telling}
+    equalled = set()
+    for feature, n in hits.items():
+        stem = feature.removesuffix("*")
+        equalled |= {b for k in PREFIXES if k < len(stem) + (stem == feature) if (b := f"{stem[:k]}*") != feature and n >= 0.9 * hits.get(b, n + n)}
+    return [r for r in telling if r.feature not in equalled]
+
+
 def learn_lexicon(
     labelled: DataFrame, model: np.ndarray, min_share: float = 0.002, min_precision: float = 0.9
 ) -> tuple[dict[str, float], float]:
@@ -134,8 +147,9 @@ def learn_lexicon(
 
     ``labelled`` has columns text and toxic, and is a sample of bounded size.
     A feature must show in ``min_share`` of the toxic documents and in few
-    others. Features are taken by how many toxic documents they explain beyond
-    those taken before, so words that merely come along with them stay out.
+    others. One that shows in ten times that share counts by itself. Rarer ones
+    are taken by how many toxic documents they explain beyond those taken
+    before, so words that merely come along with telling ones stay out.
     """
 
     def shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +168,9 @@ def learn_lexicon(
         .agg(F.sum("toxic").alias("hits"), F.count("*").alias("docs"))
         .where((F.col("hits") >= least) & (F.col("hits") >= min_precision * F.col("docs")))
     )
-    precision = {r.feature: (r.hits + 0.5) / (r.docs + 1) for r in telling.collect()}
+    telling = most_specific(telling.collect())
+    precision = {r.feature: (r.hits + 0.5) / (r.docs + 1) for r in telling}
+    common = {r.feature for r in telling if r.hits >= max(10, 10 * least)}
 
     def told(texts: pd.Series) -> pd.Series:
         features = Features(model, precision)
@@ -164,7 +180,8 @@ def learn_lexicon(
     told_by = F.pandas_udf(told, "array<string>")
     for r in labelled.where("toxic = 1").select(told_by("text").alias("told")).collect():
         open_docs[frozenset(r.told)] += 1
-    lexicon: dict[str, float] = {}
+    lexicon = {f: precision[f] for f in common}
+    open_docs = Counter({fs: n for fs, n in open_docs.items() if not fs & common})
     while open_docs:
         gain = Counter()
         for features, n in open_docs.items():

@@ -10,7 +10,7 @@ from zlib import crc32
 import pytest
 from xxhash import xxh64_intdigest
 
-from fixedcut.llm import decontamination, perplexity, quality, secrets, sharding, simhash, toxicity
+from fixedcut.llm import credentials, decontamination, perplexity, quality, sharding, simhash, toxicity
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -80,7 +80,7 @@ def test_known_secrets(spark, folder, documents):
         found += [(m.start(), 2, "hex", m.end()) for m in re.finditer(r"[0-9a-f]+", text or "") if len(m[0]) >= 24]
         listed = ",".join(f"{k}:{a}:{b}" for a, _, k, b in sorted(found))
         wanted.append((doc_id, *(sum(f[1] == i for f in found) for i in range(3)), hashlib.sha256(listed.encode()).hexdigest()))
-    assert rows(secrets.secret_spans(spark, folder), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == sorted(wanted, key=str)
+    assert rows(credentials.secret_spans(spark, folder), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == sorted(wanted, key=str)
 
 
 def test_unigram_scores(spark, folder, documents):

@@ -5,7 +5,7 @@ import corpus_pipeline
 import pytest
 
 from fixedcut.llm import (
-    decontamination, html, perplexity, quality, secrets, sentencepiece, sharding, simhash, toxicity, warc,
+    credentials, decontamination, pages, perplexity, pieces, quality, sharding, simhash, toxicity, warc,
 )
 
 PER_ROW = {
@@ -13,11 +13,11 @@ PER_ROW = {
     "toxicity": toxicity.score_documents,
     "perplexity": perplexity.document_scores,
     "quality": quality.document_quality,
-    "secrets": secrets.secret_spans,
+    "secrets": credentials.secret_spans,
     "simhash": simhash.document_groups,
-    "tokens": sentencepiece.tokenized_documents,
+    "tokens": pieces.tokenized_documents,
     "archives": warc.archived_pages,
-    "page texts": html.page_texts,
+    "page texts": pages.page_texts,
 }
 
 
