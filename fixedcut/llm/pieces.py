@@ -16,12 +16,13 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED = 200_000
+CACHED = 500_000
 
 
 class Codec:
@@ -39,7 +40,11 @@ class Codec:
             raise ValueError("the model has no byte pieces, so it cannot give every text back")
         self.pieces = {source.id_to_piece(i): i for i in ids if i not in special and not source.is_byte(i)}
         self.rank = {p: -source.get_score(i) for p, i in self.pieces.items()}
-        self.text = {i: p.replace(SPACE, " ").encode() for p, i in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.text = [b""] * len(ids)
+        for piece, i in self.pieces.items():
+            self.text[i] = piece.replace(SPACE, " ").encode()
+        for byte, i in self.bytes.items():
+            self.text[i] = bytes([byte])
         self.longest = max(map(len, self.pieces))
         #: Every beginning of a piece, and whether it is a piece itself.
         self.begun = {p[:n]: p[:n] in self.pieces for p in self.pieces for n in range(1, len(p) + 1)}
@@ -47,8 +52,7 @@ class Codec:
         #: Cuts where no piece reaches across, so that parts can be remembered.
         self.parts = re.compile(".+" if joined else f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+", re.S)
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.lasts: dict[str, str] = {"": ""}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, tuple[str, tuple[int, ...]]] = {"": ("", ())}
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after merging its best-ranked neighbours until none is left."""
@@ -63,7 +67,7 @@ class Codec:
     def _fits(self, before: str, piece: str) -> bool:
         key = (before, piece)
         if (fits := self.pairs.get(key)) is None:
-            if len(self.pairs) >= 5 * CACHED:
+            if len(self.pairs) >= CACHED:
                 self.pairs.clear()
             fits = self.pairs[key] = self._merged(before + piece) == [x for x in key if x]
         return fits
@@ -105,45 +109,29 @@ class Codec:
     def _between(self, ends: dict[int, str], first: int, last: int) -> list[str]:
         return [ends[at] for at in reversed(self._boundaries(ends, last, first)[:-1])]
 
-    def _last(self, text: str) -> str:
-        """The piece that ``text`` ends with. Words share beginnings, so the
-        answers are remembered."""
-        if (last := self.lasts.get(text)) is None:
-            size = len(text)
-            for start in range(max(0, size - self.longest), size):
-                piece = text[start:]
-                if piece in self.pieces or start == size - 1:
-                    before = self._last(text[:start])
-                    fits = self.pairs.get((before, piece))
-                    if self._fits(before, piece) if fits is None else fits:
-                        last = piece
-                        break
-            if len(self.lasts) >= 2 * CACHED:
-                self.lasts = {"": ""}
-            self.lasts[text] = last
-        return last
-
-    def _part(self, text: str) -> tuple[int, ...]:
-        """Ids of a part of a text. A short part needs only the positions on
-        its own path back; a long one streams through the window."""
-        short = len(text) <= 4 * self.longest
-        if short:
-            pieces, at = [], text
-            while at:
-                pieces.append(self._last(at))
-                at = at[: -len(pieces[-1])]
-            pieces.reverse()
-        else:
-            pieces = self.segment(text)
-        ids: list[int] = []
-        for piece in pieces:
-            found = self.pieces.get(piece)
-            ids += [found] if found is not None else [self.bytes[b] for b in piece.encode()]
-        if short:
-            if len(self.known) >= CACHED:
-                self.known.clear()
-            self.known[text] = tuple(ids)
-        return tuple(ids)
+    def _ids(self, piece: str) -> tuple[int, ...]:
+        number = self.pieces.get(piece)
+        return tuple(self.bytes[b] for b in piece.encode()) if number is None else (number,)
+
+    def _short(self, text: str) -> tuple[str, tuple[int, ...]]:
+        """The piece that a short part of a text ends with, and all its ids.
+
+        Only positions on the way back are settled, and as words share their
+        beginnings, the answers are remembered.
+        """
+        size = len(text)
+        for start in range(max(0, size - self.longest), size):
+            piece = text[start:]
+            if piece in self.pieces or start == size - 1:
+                rest = text[:start]
+                before = self.known.get(rest) or self._short(rest)
+                fits = self.pairs.get((before[0], piece))
+                if self._fits(before[0], piece) if fits is None else fits:
+                    break
+        if len(self.known) >= CACHED:
+            self.known = {"": ("", ())}
+        self.known[text] = found = piece, before[1] + self._ids(piece)
+        return found
 
     def encode(self, text: str) -> array:
         """Ids of ``text``. The sign that models write for a space is spelled
@@ -153,12 +141,18 @@ class Codec:
             if i:
                 ids.extend(self.bytes[b] for b in SPACE.encode())
             for part in self.parts.findall((SPACE if i == 0 else "") + run.replace(" ", SPACE)):
-                ids.extend(self.known.get(part) or self._part(part))
+                if found := self.known.get(part):
+                    ids.extend(found[1])
+                elif len(part) <= 4 * self.longest:
+                    ids.extend(self._short(part)[1])
+                else:
+                    for piece in self.segment(part):
+                        ids.extend(self._ids(piece))
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; control ids have none."""
-        return b"".join([self.text.get(i, b"") for i in ids])[1:].decode("utf-8", "replace")
+        return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -194,7 +188,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 starts = [ends[0]]
                 for e in ends[1:]:
                     starts.append(starts[-1] if e is None else e)
-                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()), mask=pa.array([e is None for e in exact]))
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(ids, np.int32)), mask=pa.array([e is None for e in exact]))
                 yield pa.RecordBatch.from_arrays([rows.column(0), lists, pa.array(exact, pa.bool_())], ["doc_id", "ids", "exact"])
 
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
