@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED = 500_000
+#: Word beginnings and pairs of pieces that a worker remembers, about 60 MB.
+CACHED = 200_000
 
 
 class Codec:

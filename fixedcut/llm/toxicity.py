@@ -31,7 +31,9 @@ SUBSTITUTED, ENDED, REPEATED, SPACED = 1.0, 5.0, 0.5, 0.7
 CLASSES = 28
 #: Lengths of word beginnings that count as features of longer words.
 PREFIXES = (3, 4, 5, 6, 7, 8)
-CACHED_WORDS = 300_000
+#: Tokens that a task remembers when it looks for few features, and for all.
+CACHED_WORDS, CACHED_FULL = 150_000, 15_000
+NOTHING = frozenset()
 
 _CLASS = np.zeros(256, np.int32)
 _CLASS[97:123] = np.arange(1, 27)
@@ -115,9 +117,9 @@ class Features(dict):
             words += restore(bare, self.model).split()
         found = {w for word in words for w in (word, *(f"{word[:n]}*" for n in PREFIXES if len(word) > n))}
         found = frozenset(found if self.wanted is None else found & self.wanted)
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= (CACHED_FULL if self.wanted is None else CACHED_WORDS):
             self.clear()
-        self[token] = found
+        self[token] = found = found or NOTHING
         return found
 
     def of(self, text: str | None) -> frozenset[str]:
