@@ -145,7 +145,7 @@ def field_rule(type_name: str):
     try:
         return RULES[type_name]
     except KeyError:
-        raise ValueError(f"{type_name} not supported") from None
+        raise ValueError(f"unknown field type {type_name!r}") from None
 
 
 def typed_value(text: Column, name, type_column: Column) -> FieldResult:

@@ -73,6 +73,13 @@ def _check_names(fields: Sequence[Field]) -> None:
             raise LayoutError(f"a field may not be named {f.name!r}: it would clash with Error")
 
 
+def evaluated_once(df: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """``df.select(*columns)``, in a form that later filters on the columns do
+    not repeat: they stay above it instead of evaluating every field rule
+    again below."""
+    return df.select(F.inline_outer(F.array(F.struct(*columns))))
+
+
 def apply_layout(
     df: DataFrame,
     layout: Layout | Sequence[Field],
@@ -89,16 +96,16 @@ def apply_layout(
     fields = layout.fields if isinstance(layout, Layout) else tuple(layout)
     _check_names(fields)
     if column not in df.columns:
-        raise LayoutError(f"{column} cannot be found among {df.columns}")
+        raise LayoutError(f"no column {column!r} to convert; the records have {df.columns}")
     if len(fields) > COMPILED_FIELDS_MAX:
         return _apply_wide_layout(df, fields, column, keep, with_error_count)
     compiled = compile_fields(F.col(column), fields)
     errors = [r.error for _, r in compiled]
-    cols = [F.col(k) for k in keep] + [record_errors(errors).alias("Error")]
+    cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keep)] + [record_errors(errors).alias("Error")]
     if with_error_count:
         cols.append(error_count(errors).alias("error_count"))
     cols += [r.value.alias(f"_f{i}") for i, (_, r) in enumerate(compiled)]
-    typed = df.select(*cols)
+    typed = evaluated_once(df, cols)
     names = list(keep) + ["Error"] + (["error_count"] if with_error_count else [])
     names += [f.name for f in fields]
     return typed.toDF(*names)
@@ -112,8 +119,8 @@ def _apply_wide_layout(df, fields, column, keep, with_error_count) -> DataFrame:
     layout = Layout(0, "wide", 1, tuple(fields))
     results = evaluate_fields(F.col(column), fields_literal(layout))
     err, cnt = status_of(results)
-    staged = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keep)], err.alias("_err"),
-                       cnt.alias("_cnt"), results.alias("_r"))
+    kept = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keep)]
+    staged = evaluated_once(df, [*kept, err.alias("_err"), cnt.alias("_cnt"), results.alias("_r")])
     exprs = [f"_k{i}" for i in range(len(keep))] + ["_err"] + (["_cnt"] if with_error_count else [])
     exprs += [
         f"_r[{i}].{'number' if f.type == 'numeric' else 'value'} AS _f{i}" for i, f in enumerate(fields)

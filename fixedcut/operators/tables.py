@@ -77,11 +77,14 @@ def upsert_latest(
     return both.groupBy(*key).agg(winner).select(*key, *[F.col(f"w.{c}").alias(c) for c in value_cols]).select(*cols)
 
 
-def replace_keys(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``current`` whose ``key`` the updates do not touch, plus the
-    updates: a rerun over the same keys replaces their rows instead of
-    adding to them."""
-    touched = updates.select(*key).distinct()
+def replace_keys(
+    current: DataFrame, updates: DataFrame, key: Sequence[str], touched: DataFrame | None = None
+) -> DataFrame:
+    """Rows of ``current`` whose ``key`` is not among ``touched`` (by default
+    the keys of the updates), plus the updates: a rerun over the same keys
+    replaces their rows, also where it finds none this time, instead of adding
+    to them."""
+    touched = updates.select(*key).distinct() if touched is None else touched
     return current.join(touched, list(key), "left_anti").unionByName(updates.select(*current.columns))
 
 

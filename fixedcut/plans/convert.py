@@ -163,7 +163,7 @@ def convert_to_csv(
     collected = bounded_collect(read_layout(layout_df), MAX_COLLECTED_FIELDS, "layout rows")
     rows = [(r["name"], r["width"], r["type"]) for r in sorted(collected, key=lambda r: r["position"])]
     if not rows:
-        raise LayoutError(f"MetaData is Empty from input path {layout_path}")
+        raise LayoutError(f"the layout file {layout_path} is blank")
     layout = layout_from_rows(rows)
     records = read_records(spark, records_path)
     return convert_records(records, layout, output_path, output_name)
@@ -247,11 +247,11 @@ def convert_census_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 def convert_dup_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the conversion job for a layout whose fields share one name.
 
-    The returned frame keeps the repeated names; the written header gives the
-    second and later ones a ``_<n>`` suffix.
+    The second and later fields of a name get a ``_<n>`` suffix, in the written
+    header and in the returned frame alike.
     """
     _, result = _convert_named(spark, tables_dir, "dup_names", 1, "dup_names_v1")
-    return result.valid
+    return result.valid.toDF(*unique_header(result.valid.columns))
 
 
 def order_feed_layout() -> Layout:

@@ -82,7 +82,9 @@ def trailer_count_check_of(lines: DataFrame) -> DataFrame:
     trailer is the last line starting with ``TRL``, followed by a nine-digit
     count. Only files with both give a row.
     """
-    per_file = distinct_lines(lines).groupBy("file_id").agg(
+    # Headers and trailers show in the first 13 characters, behind one mark.
+    starts = lines.withColumn("data", F.substring("data", 1, 14))
+    per_file = distinct_lines(starts).groupBy("file_id").agg(
         F.max("line_no").alias("last_no"),
         F.count(F.lit(1)).alias("n_lines"),
         F.max(F.when(F.col("line_no") == 1, F.col("data"))).alias("first"),

@@ -273,21 +273,21 @@ def layout_from_rows(rows, layout_id: int = 0, layout: str = "layout", version:
     begin = 0
     for i, row in enumerate(rows, start=1):
         if len(row) < 3 or any(c is None for c in row[:3]):
-            raise LayoutError(f"Meta Data Error: row {i} has fewer than three cells")
+            raise LayoutError(f"layout row {i} has fewer than three cells")
         name, width, type_ = row[0], str(row[1]), row[2]
         if not width.lstrip("-").isdigit() or not width.isascii():
-            raise LayoutError(f"Meta Data Error: row {i} width {width!r} is not an integer")
+            raise LayoutError(f"layout row {i}: width {width!r} is not an integer")
         w = int(width)
         if w < 0:
-            raise LayoutError(f"Meta Data Error: row {i} width {w} is negative")
+            raise LayoutError(f"layout row {i}: width {w} is negative")
         if type_ not in FIELD_TYPES:
-            raise LayoutError(f"{type_} not supported")
+            raise LayoutError(f"layout row {i}: unknown field type {type_!r}")
         if name.lower() == "error":
             raise LayoutError(f"row {i}: a field may not be named {name!r}")
         fields.append(Field(i, name, type_, begin, begin + w))
         begin += w
     if not fields:
-        raise LayoutError("MetaData is Empty")
+        raise LayoutError("the layout has no fields")
     return Layout(layout_id, layout, version, tuple(fields))
 
 
@@ -301,7 +301,7 @@ def read_layout_file(spark: SparkSession, path: str) -> DataFrame:
         text = spark.read.text(path, wholetext=True)
         text.schema
     except Exception as exc:
-        raise LayoutError(f"Exception while Reading MetaData from input path {path}: {exc}") from exc
+        raise LayoutError(f"cannot read a layout from {path}: {exc}") from exc
     return text.select(
         F.lit(0).cast("bigint").alias("layout_id"),
         F.lit(path).alias("layout"),

@@ -17,6 +17,7 @@ from ..functions.fields import PAD, field_rule
 from ..operators.records import (
     VALID,
     apply_layout,
+    evaluated_once,
     evaluate_fields,
     field_failures,
     fields_literal,
@@ -47,7 +48,8 @@ def line_status(
     layouts = valid_layouts(tables) if layouts is None else layouts
     lines = lines_declaring(tables.lines, tables.files, layouts.keys(), extra=extra, distinct=distinct)
     err, cnt = layout_status(F.col("data"), F.col("layout_id"), layouts)
-    return lines.select("file_id", "line_no", "data", "layout_id", *extra, err.alias("Error"), cnt.alias("error_count"))
+    kept = ["file_id", "line_no", "data", "layout_id", *extra]
+    return evaluated_once(lines, [*map(F.col, kept), err.alias("Error"), cnt.alias("error_count")])
 
 
 def field_error_details_of(tables: FeedTables, layouts: dict[int, Layout] | None = None) -> DataFrame:
@@ -177,9 +179,11 @@ def quarantine_rejects(spark: SparkSession, tables: FeedTables, table_path: str)
     Rows of the files converted in this run are replaced, never duplicated;
     rows of other files stay. Returns the new snapshot.
     """
-    new_rows = rejected_lines(tables)
+    layouts = valid_layouts(tables)
+    new_rows = rejected_lines(tables, layouts)
+    converted = tables.files.where(F.col("layout_id").isin(list(layouts))).select("file_id").distinct()
     current = read_current(spark, table_path, QUARANTINE_SCHEMA)
-    merged = replace_keys(current, new_rows, ["file_id"])
+    merged = replace_keys(current, new_rows, ["file_id"], converted)
     version = write_snapshot(merged, table_path)
     from ..operators.tables import snapshot_path
 
@@ -292,11 +296,11 @@ def convert_every_feed_to(spark: SparkSession, tables: FeedTables, output_path:
     """
     layouts = valid_layouts(tables)
     staging = scratch_dir(spark, "every-feed-staging")
-    counts_path = f"{output_path.rstrip('/')}/_counts"
+    counts_path = scratch_dir(spark, "every-feed-counts")
     lines = lines_declaring(tables.lines, tables.files, layouts.keys())
     lines.write.mode("overwrite").partitionBy("layout_id").parquet(staging)
     try:
-        staged = spark.read.parquet(staging)
+        staged = spark.read.schema(lines.schema).parquet(staging)
 
         def convert_one(item):
             lid, layout = item

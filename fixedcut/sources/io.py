@@ -111,7 +111,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> s
     try:
         df.write.mode(spark_mode).options(**opts).csv(path)
     except Exception as exc:
-        raise WriteError(f"Error while writing CSV to {path}: {exc}") from exc
+        raise WriteError(f"cannot write CSV to {path}: {exc}") from exc
     return path
 
 

@@ -10,39 +10,35 @@ from fixedcut.plans import convert
 from fixedcut.plans.layout import LayoutError
 from fixedcut.sources import io
 
-# A layout and fixed-width records made up for the test.
-LAYOUT = "Born,10,date\nGiven name,12,string\nFamily,12,string\nMass,5,numeric\n"
+LAYOUT = "Buoy,7,string\nDepth m,8,numeric\nServiced,10,date\nCrew,10,string\n"
+
+
+def _reading(buoy="", depth="", serviced="", crew=""):
+    return f"{buoy:<7}{depth:<8}{serviced:<10}{crew}".rstrip()
+
+
+# Readings of moored buoys, made up for the test, some of them faulty.
 RECORDS = [
-    "1975-01-31jo\"e        Doe         61.1",
-    "1975-01-31jo\"e        Doe         61.1",
-    "1988-11-28யாமறிந்த     Aaa          102.4",
-    "1988-11-28Bee         Bee         -102.4",
-    "1988-11-28grôzer      tägelîch    -102.4",
-    "1988-11-28Cee         Cee         200",
-    "1988/11/28Dee         Dee         -200",
-    "31-01-1988Dee         Dee         -200",
-    "1988-11-28Dee         Dee         sss",
-    "2019-02-29Dee         Dee         x",
+    _reading("SØ-22", "-3", "2023-12-31", "Μαρία"),
+    _reading("TX-9", "deep", "2024-02-30", "Oz"),
     "",
-    "1988-11-28Eee         Eee",
+    _reading("NB-0417", "12.5", "2024-03-09", 'Ada "K"'),
+    _reading("TX-9", "8,25", "2024-06-01", "Oz"),
+    _reading("QQ-1", "7.", "2024-06-01"),
+    _reading("QQ-1", "7.", "2024/06/01", "Ivo"),
 ]
 VALID_CSV = [
-    "Born,Given name,Family,Mass",
-    '31/01/1975,"jo\\"e",Doe,61.1',
-    '31/01/1975,"jo\\"e",Doe,61.1',
-    "28/11/1988,யாமறிந்த,Aaa,102.0",
-    "28/11/1988,Bee,Bee,-102.0",
-    "28/11/1988,grôzer,tägelîch,-102.0",
-    "28/11/1988,Cee,Cee,200.0",
+    "Buoy,Depth m,Serviced,Crew",
+    "SØ-22,-3.0,31/12/2023,Μαρία",
     ",,,",
-    "28/11/1988,Eee,Eee,",
+    'NB-0417,12.5,09/03/2024,"Ada \\"K\\""',
+    "QQ-1,7.0,01/06/2024,",
 ]
 ERROR_CSV = [
     "Error",
-    '"Error, Born 1988/11/28 not an String Date with pattern: yyyy-MM-dd"',
-    '"Error, Born 31-01-1988 not an String Date with pattern: yyyy-MM-dd"',
-    '"Error, Mass  sss not a String Decimal"',
-    '"Error, Born 2019-02-29 not an String Date with pattern: yyyy-MM-dd, Mass  x not a String Decimal"',
+    '"Error, Depth m  deep not a String Decimal, Serviced 2024-02-30 not an String Date with pattern: yyyy-MM-dd"',
+    '"Error, Depth m  8,25 not a String Decimal"',
+    '"Error, Serviced 2024/06/01 not an String Date with pattern: yyyy-MM-dd"',
 ]
 
 
@@ -65,9 +61,9 @@ def test_file_to_file_job(spark, workdir):
     layout = _write(os.path.join(workdir, "layout.csv"), LAYOUT)
     records = _write(os.path.join(workdir, "records.txt"), "\n".join(RECORDS))
     out = os.path.join(workdir, "out")
-    result = convert.convert_to_csv(spark, layout, records, out, "people")
-    assert _csv_lines(os.path.join(out, "people")) == VALID_CSV
-    assert _csv_lines(os.path.join(out, "people_err")) == ERROR_CSV
+    result = convert.convert_to_csv(spark, layout, records, out, "buoys")
+    assert _csv_lines(os.path.join(out, "buoys")) == VALID_CSV
+    assert _csv_lines(os.path.join(out, "buoys_err")) == ERROR_CSV
     assert result.valid.count() + result.rejected.count() == len(RECORDS)
 
 
@@ -76,12 +72,12 @@ def test_bom_crlf_and_bad_bytes_keep_alignment(spark, workdir):
     # ends and a stray Latin-1 byte that is not valid UTF-8.
     path = os.path.join(workdir, "raw.txt")
     with open(path, "wb") as fh:
-        fh.write("﻿1975-01-31ab          cd          1.5\r\n".encode())
-        fh.write(b"1975-01-31\xe9b          cd          2.5\r\n")
+        fh.write(f"\ufeff{_reading('AB-1', '1.5', '2024-05-06', 'cd')}\r\n".encode())
+        fh.write(b"\xe9B-2   2.5     2024-05-07cd\r\n")
     layout = _write(os.path.join(workdir, "layout.csv"), LAYOUT)
     result = convert.convert_to_csv(spark, layout, path, os.path.join(workdir, "out"), "x")
     rows = sorted(tuple(r) for r in result.valid.collect())
-    assert rows == [("31/01/1975", "ab", "cd", 1.5), ("31/01/1975", "�b", "cd", 2.5)]
+    assert rows == [("AB-1", 1.5, "06/05/2024", "cd"), ("\ufffdB-2", 2.5, "07/05/2024", "cd")]
 
 
 def test_no_rejects_still_writes_error_folder(spark, workdir):
@@ -195,8 +191,8 @@ def test_missing_record_column_fails_when_building(spark):
     from fixedcut.plans.layout import layout_from_rows
 
     df = spark.createDataFrame([("x",)], "A string")
-    with pytest.raises(LayoutError, match="B cannot be found"):
-        apply_layout(df, layout_from_rows([("f", "3", "string")]), column="B")
+    with pytest.raises(LayoutError, match="no column 'raw'"):
+        apply_layout(df, layout_from_rows([("f", "3", "string")]), column="raw")
 
 
 def test_layout_split_over_two_files_is_refused(spark, workdir):
@@ -208,3 +204,38 @@ def test_layout_split_over_two_files_is_refused(spark, workdir):
     with pytest.raises(LayoutError, match="exactly one layout file"):
         convert.convert_to_csv(spark, folder, records, os.path.join(workdir, "out"), "t")
     assert not os.path.exists(os.path.join(workdir, "out"))
+
+
+def test_repeated_names_can_be_stored(spark, sf001, workdir):
+    converted = convert.convert_dup_names(spark, sf001)
+    assert converted.columns == ["A", "A_2", "A_3"]
+    converted.write.parquet(os.path.join(workdir, "stored"))
+
+
+def test_quarantine_drops_lines_that_were_corrected(spark, workdir):
+    from fixedcut.plans.multi import convert_every_feed_to, quarantine_rejects
+    from fixedcut.sources.feeds import FeedTables
+
+    # One file with one reading, made up for the test: first faulty, then right.
+    def tables(depth):
+        folder = os.path.join(workdir, depth)
+        given = {
+            "layout_files": [(1, "buoys", 1, LAYOUT)],
+            "feed_files": [(7, 1)],
+            "feed_lines": [(7, 1, _reading("AB-1", depth, "2024-05-06", "cd"))],
+        }
+        schemas = {
+            "layout_files": "layout_id long, layout string, version int, body string",
+            "feed_files": "file_id long, layout_id long",
+            "feed_lines": "file_id long, line_no long, data string",
+        }
+        for name, rows in given.items():
+            spark.createDataFrame(rows, schemas[name]).write.parquet(f"{folder}/{name}.parquet")
+        return FeedTables(spark, folder)
+
+    kept, out = os.path.join(workdir, "quarantine"), os.path.join(workdir, "out")
+    assert quarantine_rejects(spark, tables("deep"), kept).count() == 1
+    assert quarantine_rejects(spark, tables("4.5"), kept).count() == 0
+    for depth, wanted in (("deep", (0, 1)), ("4.5", (1, 0))):
+        report = convert_every_feed_to(spark, FeedTables(spark, os.path.join(workdir, depth)), out).collect()
+        assert [(r.valid_lines, r.rejected_lines) for r in report] == [wanted]
