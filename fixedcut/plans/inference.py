@@ -1,11 +1,10 @@
 """Files that declare no layout: predict the layout, or propose one.
 
-Both jobs start from a per-file character profile: for each of the first
-``PROFILE_WIDTH`` character positions, the share of the file's lines holding
-a digit, a letter, a space or another character there. Lines are mapped to a
-class string with built-in regular expressions and exploded by position, and
-the counts are aggregated map-side first, so a file with very many lines
-costs no more than any other and only per-file, per-position counts shuffle.
+Both jobs start from a per-file character profile: for every character
+position of its lines, the share of the lines holding a digit, a letter, a
+space or another character there. Lines are mapped to a class string with
+built-in regular expressions; equal strings of a file are counted first and
+only then taken apart by position.
 
 ``identify_file_layout`` trains a multinomial logistic regression (Spark ML)
 on the profiles of files whose layout is declared. Layouts that describe the
@@ -25,44 +24,49 @@ from pyspark.sql import functions as F
 
 from ..sources.feeds import FeedTables
 
-# Character positions profiled per file.
-PROFILE_WIDTH = 128
+# Positions up to this one are features of their own; later ones share a
+# feature with their neighbours, four per doubling, so lines of any length fit.
+SINGLE_POSITIONS = 128
+SLOTS = SINGLE_POSITIONS + 4 * 24
 
 # Character classes of the profile, in feature order.
 CLASSES = ("9", "A", " ", ".")
 
 
-def class_string(data: Column, width: int = PROFILE_WIDTH) -> Column:
-    """The first ``width`` characters mapped to classes: ``9`` digit, ``A``
-    letter, space, ``.`` anything else."""
-    s = F.regexp_replace(F.regexp_replace(F.substring(data, 1, width), r"[0-9]", "9"), r"\p{L}", "A")
+def class_string(data: Column) -> Column:
+    """Every character mapped to its class: ``9`` digit, ``A`` letter, space,
+    ``.`` anything else."""
+    s = F.regexp_replace(F.regexp_replace(data, r"[0-9]", "9"), r"\p{L}", "A")
     return F.regexp_replace(s, r"[^9A ]", ".")
 
 
-def position_profile(lines: DataFrame, width: int = PROFILE_WIDTH) -> DataFrame:
+def position_profile(lines: DataFrame) -> DataFrame:
     """file_id, pos, cls and share: the share of a file's lines with class
     ``cls`` at 0-based position ``pos``."""
-    per_file = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    chars = lines.select("file_id", F.posexplode(F.split(class_string(F.col("data"), width), "")).alias("pos", "cls"))
-    counts = chars.where(F.col("cls") != F.lit("")).groupBy("file_id", "pos", "cls").agg(F.count(F.lit(1)).alias("n"))
+    shapes = lines.groupBy("file_id", class_string(F.col("data")).alias("shape")).agg(F.count(F.lit(1)).alias("n"))
+    per_file = shapes.groupBy("file_id").agg(F.sum("n").alias("n_lines"))
+    chars = shapes.select("file_id", "n", F.posexplode(F.split("shape", "")).alias("pos", "cls"))
+    counts = chars.where(F.col("cls") != F.lit("")).groupBy("file_id", "pos", "cls").agg(F.sum("n").alias("n"))
     return counts.join(per_file, "file_id").select(
         "file_id", "pos", "cls", (F.col("n") / F.col("n_lines")).alias("share")
     )
 
 
-def profile_vectors(lines: DataFrame, width: int = PROFILE_WIDTH) -> DataFrame:
-    """file_id and a dense feature vector of the position profile, one
-    element per (position, class); absent pairs are 0."""
-    prof = position_profile(lines, width)
+def profile_vectors(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``files`` with a feature vector of each one's position profile, one
+    element per (slot of positions, class); absent pairs are 0, and so is all
+    of a file without lines."""
+    far = SINGLE_POSITIONS + F.floor(4 * F.log2(F.col("pos") / SINGLE_POSITIONS))
+    slot = F.when(F.col("pos") < SINGLE_POSITIONS, F.col("pos")).otherwise(far)
     cls_index = F.array_position(F.array(*[F.lit(c) for c in CLASSES]), F.col("cls")) - 1
-    keyed = prof.select(
-        "file_id", (F.col("pos") * len(CLASSES) + cls_index).cast("int").alias("k"), "share"
+    keyed = position_profile(lines).groupBy("file_id", (slot * len(CLASSES) + cls_index).cast("int").alias("k")).agg(
+        F.avg("share").alias("share")
     )
-    # At most width * len(CLASSES) entries per file: a bounded group.
+    # At most SLOTS * len(CLASSES) entries per file: a bounded group.
     per_file = keyed.groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("k", "share"))).alias("m"))
-    size = width * len(CLASSES)
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-    return per_file.select("file_id", array_to_vector(dense).alias("features"))
+    elements = F.sequence(F.lit(0), F.lit(SLOTS * len(CLASSES) - 1))
+    dense = F.transform(elements, lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
+    return files.join(per_file, "file_id", "left").select(*files.columns, array_to_vector(dense).alias("features"))
 
 
 def held_out(file_id: Column) -> Column:
@@ -101,11 +105,11 @@ def layout_predictions(tables: FeedTables, hold_out: bool = False) -> tuple[Data
     every labelled file. Only the text of each file's lines is used, never
     its name or sender.
     """
-    vectors = profile_vectors(tables.lines)
+    vectors = profile_vectors(tables.files.select("file_id", "layout_id"), tables.lines)
     # One row per file: written once to the checkpoint folder so that the
     # label indexing, every training pass and the scoring read these
     # vectors instead of exploding every line again.
-    data = vectors.join(tables.files.select("file_id", "layout_id"), "file_id").checkpoint(eager=True)
+    data = vectors.checkpoint(eager=True)
     labelled = data.where(F.col("layout_id").isNotNull()).withColumn(
         "layout_key", F.col("layout_id").cast("string")
     )
@@ -133,7 +137,7 @@ def propose_fields(profile: DataFrame) -> DataFrame:
     A position's dominant class is the class most of the file's lines hold
     there. A new field starts where the dominant class changes from space or
     other to digit or letter, or between digit and letter runs. Windows run
-    per file over at most ``PROFILE_WIDTH`` positions.
+    per file over the positions of its longest line.
     """
     dominant = profile.groupBy("file_id", "pos").agg(
         F.max_by("cls", "share").alias("cls"), F.max("share").alias("share"),

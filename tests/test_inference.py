@@ -36,3 +36,18 @@ def test_boundaries_find_declared_field_starts(spark, sf01):
     starts = {r.begin for r in layout_offsets(tables.layout_files).where("layout_id = 101").collect()}
     found = [len(starts & {r.begin for r in fs}) / len(starts) for fs in by_file.values()]
     assert sum(found) / len(found) >= 0.5
+
+
+def test_boundary_far_into_the_line(spark):
+    lines = spark.createDataFrame([(1, n, "A" * 700 + f"{n:05d}") for n in range(20)], "file_id long, line_no long, data string")
+    proposed = inference.propose_fields(inference.position_profile(lines)).orderBy("field_no").collect()
+    assert [(r.begin, r.end, r.type) for r in proposed] == [(0, 700, "string"), (700, 705, "numeric")]
+
+
+def test_undeclared_file_without_lines_gets_a_prediction(spark, workdir):
+    files = [(1, 10), (2, 20), (3, None)]
+    lines = [(1, 1, "abc"), (2, 1, "123")]
+    spark.createDataFrame(files, "file_id long, layout_id long").write.parquet(f"{workdir}/feed_files.parquet")
+    spark.createDataFrame(lines, "file_id long, line_no long, data string").write.parquet(f"{workdir}/feed_lines.parquet")
+    (row,) = inference.identify_file_layout(spark, workdir).collect()
+    assert row.file_id == 3 and row.predicted_layout_id in (10, 20)
