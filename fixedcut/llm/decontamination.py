@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixedcut.llm.rows import let, row_key, staged
+from fixedcut.llm.rows import free_name, let, row_key, staged
 
 #: 1 keeps a word of the window, 0 ignores it. Together the two masks meet
 #: every passage of 12 words or more of which a fifth was changed.
@@ -87,8 +87,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: float = 0.8)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, columns as given."""
-    bad = contaminated(docs, benchmark).select(F.col("row_key").alias("bad_key")).distinct()
-    return docs.join(bad, row_key() == F.col("bad_key"), "left_anti")
+    name = free_name(docs, "bad_key")
+    bad = contaminated(docs, benchmark).select(F.col("row_key").alias(name)).distinct()
+    return docs.join(bad, row_key() == F.col(name), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
