@@ -50,6 +50,13 @@ def read_current(spark: SparkSession, table_path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(snapshot_path(table_path, versions[-1]))
 
 
+def read_version(spark: SparkSession, table_path: str, version: int, schema) -> DataFrame:
+    """Snapshot ``version`` of a table; version 0 is the empty table."""
+    if version == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(snapshot_path(table_path, version))
+
+
 def write_snapshot(df: DataFrame, table_path: str, version: int | None = None) -> int:
     """Write ``df`` as a table's next snapshot (or as ``version``, replacing
     it, which makes a retried write of the same version idempotent)."""
