@@ -10,6 +10,7 @@ a large share of all lines).
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,21 +22,23 @@ from .io import load_table
 
 @dataclass
 class FeedTables:
-    """Lazy handles on the landing area's tables under one folder."""
+    """Lazy handles on the landing area's tables under one folder. ``area``
+    names where files arrive: ``feed`` directly, ``relay`` by a service bureau."""
 
     spark: SparkSession
     tables_dir: str
+    area: str = "feed"
 
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.tables_dir, name)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return spread(self.table("feed_lines"), ("file_id", "line_no"))
+        return spread(self.table(f"{self.area}_lines"), ("file_id", "line_no"))
 
     @cached_property
     def files(self) -> DataFrame:
-        return self.table("feed_files")
+        return self.table(f"{self.area}_files")
 
     @cached_property
     def layout_files(self) -> DataFrame:
@@ -45,6 +48,14 @@ class FeedTables:
     def extracts(self) -> DataFrame:
         return self.table("extract_files")
 
+    def holding(self, files: DataFrame, lines: DataFrame | None = None) -> FeedTables:
+        """The same area with other files, and other lines when given."""
+        other = copy(self)
+        other.files = files
+        if lines is not None:
+            other.lines = lines
+        return other
+
 
 def spread(df: DataFrame, keys) -> DataFrame:
     """``df`` hash-partitioned on ``keys`` when its scan gives fewer
