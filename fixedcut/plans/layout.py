@@ -159,10 +159,16 @@ def checked_rows(layout_files: DataFrame) -> DataFrame:
     return (
         rows.withColumn("layout_ok", ok)
         .withColumn("width_int", width)
-        .withColumn("begin", F.coalesce(F.sum("width_int").over(earlier), F.lit(0)).cast("int"))
+        .withColumn("begin", text_place(F.coalesce(F.sum("width_int").over(earlier), F.lit(0))))
     )
 
 
+def text_place(offset: Column) -> Column:
+    """An offset as an int; no text reaches past the greatest one, so widths
+    that add up to more end there."""
+    return F.least(offset, F.lit(2**31 - 1)).cast("int")
+
+
 def layout_offsets(layout_files: DataFrame) -> DataFrame:
     """Each field of each valid layout with its character range.
 
@@ -178,7 +184,7 @@ def layout_offsets(layout_files: DataFrame) -> DataFrame:
         "type",
         F.col("width_int").alias("width"),
         "begin",
-        (F.col("begin") + F.col("width_int")).cast("int").alias("end"),
+        text_place(F.col("begin").cast("bigint") + F.col("width_int")).alias("end"),
     )
 
 

@@ -84,13 +84,16 @@ def read_delimited(
 
 
 def csv_writer_options(single_column: bool = False) -> dict:
-    """The job's CSV format: header, comma, backslash-escaped quotes.
+    """The job's CSV format: header, comma, backslash-escaped quotes, times to
+    the microsecond.
 
     Null and empty values both become an empty cell. A one-column table writes
     a null as ``""`` so that its row does not turn into a blank line, which
     readers skip.
     """
     opts = {"header": "true", "sep": ",", "quote": '"', "escape": "\\", "emptyValue": ""}
+    opts["timestampFormat"] = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    opts["timestampNTZFormat"] = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     if single_column:
         opts["nullValue"] = '""'
         opts["emptyValue"] = '""'

@@ -8,6 +8,7 @@ import pytest
 from fixedcut import cli
 from fixedcut.plans import convert
 from fixedcut.plans.layout import LayoutError
+from fixedcut.plans.roundtrip import csv_roundtrip
 from fixedcut.sources import io
 
 LAYOUT = "Buoy,7,string\nDepth m,8,numeric\nServiced,10,date\nCrew,10,string\n"
@@ -239,3 +240,12 @@ def test_quarantine_drops_lines_that_were_corrected(spark, workdir):
     for depth, wanted in (("deep", (0, 1)), ("4.5", (1, 0))):
         report = convert_every_feed_to(spark, FeedTables(spark, os.path.join(workdir, depth)), out).collect()
         assert [(r.valid_lines, r.rejected_lines) for r in report] == [wanted]
+
+
+def test_csv_keeps_times_to_the_microsecond(spark, workdir):
+    times = ["2026-01-01 00:00:00.123456", "2026-01-01 23:59:59.000001", "1890-05-05 00:00:00"]
+    df = spark.createDataFrame([(t,) for t in times], "t string").selectExpr(
+        "t", "cast(t as timestamp) AS at", "cast(t as timestamp_ntz) AS local"
+    )
+    back = csv_roundtrip(df, f"{workdir}/times")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))

@@ -74,3 +74,12 @@ def test_layout_from_rows_checks():
         L.layout_from_rows([("A", "1", "integer")])
     lay = L.layout_from_rows([("A", "2", "string"), ("B", "0", "date")])
     assert [(f.begin, f.end) for f in lay.fields] == [(0, 2), (2, 2)]
+
+
+def test_widths_beyond_any_text_do_not_stop_other_layouts(spark):
+    wide = ",".join(["A", "2000000000", "string"])
+    rows = [(1, "wide", 1, f"{wide}\n{wide}\n{wide}"), (2, "plain", 1, "A,3,string")]
+    layouts = spark.createDataFrame(rows, "layout_id bigint, layout string, version int, body string")
+    got = L.collect_layouts(layouts)
+    assert [(f.begin, f.end) for f in got[1].fields] == [(0, 2 * 10**9), (2 * 10**9, 2**31 - 1), (2**31 - 1, 2**31 - 1)]
+    assert got[2].record_width == 3
