@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,8 +24,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Word beginnings and pairs of pieces that a worker remembers, about 60 MB.
-CACHED = 200_000
+#: Word beginnings, and as many pairs of pieces, that a worker remembers, about 120 MB.
+CACHED = 400_000
+#: Parts with more characters are not remembered.
+LONG = 64
+
+
+class _Answers(dict):
+    """Remembered answers of a function, forgotten when there are too many.
+    Long texts are not remembered."""
+
+    def __init__(self, answer: Callable[[str], bytes]):
+        self.answer = answer
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.answer(text)
+        if len(text) <= LONG:
+            if len(self) >= CACHED:
+                self.clear()
+            self[text] = found
+        return found
 
 
 class Codec:
@@ -53,7 +73,18 @@ class Codec:
         #: Cuts where no piece reaches across, so that parts can be remembered.
         self.parts = re.compile(".+" if joined else f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+", re.S)
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[str, tuple[int, ...]]] = {"": ("", ())}
+        #: Lengths of the pieces that share their last three characters, longest first.
+        lengths: defaultdict[str, set[int]] = defaultdict(lambda: {1, 2})
+        for piece in self.pieces:
+            lengths[piece[-3:]].add(len(piece))
+        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
+        #: Pieces by id, empty for bytes, and packed ids of pieces and of bytes.
+        self.name = [""] * len(ids)
+        for piece, i in self.pieces.items():
+            self.name[i] = piece
+        self.packed = {piece: array("i", [i]).tobytes() for piece, i in self.pieces.items()}
+        self.packed_byte = {byte: array("i", [i]).tobytes() for byte, i in self.bytes.items()}
+        self.known = _Answers(self._encode_part)
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after merging its best-ranked neighbours until none is left."""
@@ -110,29 +141,34 @@ class Codec:
     def _between(self, ends: dict[int, str], first: int, last: int) -> list[str]:
         return [ends[at] for at in reversed(self._boundaries(ends, last, first)[:-1])]
 
-    def _ids(self, piece: str) -> tuple[int, ...]:
-        number = self.pieces.get(piece)
-        return tuple(self.bytes[b] for b in piece.encode()) if number is None else (number,)
+    def _ids(self, piece: str) -> bytes:
+        """The packed id of a piece, or those of the bytes of any other text."""
+        return self.packed.get(piece) or b"".join(self.packed_byte[b] for b in piece.encode())
 
-    def _short(self, text: str) -> tuple[str, tuple[int, ...]]:
-        """The piece that a short part of a text ends with, and all its ids.
+    def _encode_part(self, text: str) -> bytes:
+        """The packed ids of a part of a text.
 
-        Only positions on the way back are settled, and as words share their
-        beginnings, the answers are remembered.
+        For short parts, only positions on the way back from the end are
+        settled, and as words share their beginnings, these answers are
+        remembered too.
         """
         size = len(text)
-        for start in range(max(0, size - self.longest), size):
-            piece = text[start:]
-            if piece in self.pieces or start == size - 1:
-                rest = text[:start]
-                before = self.known.get(rest) or self._short(rest)
-                fits = self.pairs.get((before[0], piece))
-                if self._fits(before[0], piece) if fits is None else fits:
-                    break
-        if len(self.known) >= CACHED:
-            self.known = {"": ("", ())}
-        self.known[text] = found = piece, before[1] + self._ids(piece)
-        return found
+        if size > 4 * self.longest:
+            return b"".join(map(self._ids, self.segment(text)))
+        packed, pairs, known = self.packed, self.pairs, self.known
+        for length in self.lengths.get(text[-3:], (2, 1)):
+            piece = text[-length:]
+            if length > size or (length > 1 and piece not in packed):
+                continue
+            if length == size:
+                return self._ids(piece)
+            rest = text[:-length]
+            ids = known[rest]
+            before = self.name[int.from_bytes(ids[-4:], sys.byteorder)] or rest[-1]
+            fits = pairs.get((before, piece))
+            if self._fits(before, piece) if fits is None else fits:
+                break
+        return ids + self._ids(piece)
 
     def encode(self, text: str) -> array:
         """Ids of ``text``. The sign that models write for a space is spelled
@@ -141,14 +177,8 @@ class Codec:
         for i, run in enumerate(text.split(SPACE) if text else ()):
             if i:
                 ids.extend(self.bytes[b] for b in SPACE.encode())
-            for part in self.parts.findall((SPACE if i == 0 else "") + run.replace(" ", SPACE)):
-                if found := self.known.get(part):
-                    ids.extend(found[1])
-                elif len(part) <= 4 * self.longest:
-                    ids.extend(self._short(part)[1])
-                else:
-                    for piece in self.segment(part):
-                        ids.extend(self._ids(piece))
+            parts = self.parts.findall((SPACE if i == 0 else "") + run.replace(" ", SPACE))
+            ids.frombytes(b"".join(map(self.known.__getitem__, parts)))
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:

@@ -28,8 +28,10 @@ def test_ids_equal_the_library_and_decode_exactly(codec):
 
 
 def test_streaming_window_gives_the_same_pieces(codec):
-    text = "▁" + "unbreakable" * 40
-    assert [codec.pieces[p] for p in codec.segment(text)] == list(codec._short(text)[1])
+    library = SentencePieceProcessor(model_proto=pieces.read_model())
+    for text in ("unbreakable", "unbreakable" * 4, "unbreakable" * 40, "antidisestablish" * 900):
+        found = [codec.pieces[p] for p in codec.segment("▁" + text)]
+        assert found == library.encode(text) == list(codec.encode(text))
 
 
 def test_page_layout():
