@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 from math import log10
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from fixedcut.llm import credentials, decontamination, perplexity, quality, sharding, simhash, toxicity
 
@@ -133,3 +134,18 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     toxic = [r for r in tested if r.toxic]
     assert right >= 0.97 * len(tested)
     assert sum(r.predicted for r in toxic) >= 0.9 * len(toxic)
+
+
+def test_word_uses_of_slices():
+    """Texts cut from the middle of a batch give the same words and uses."""
+    texts = pa.array(["Tide and wind", None, "wind\x0bAND Äther  ", "", "tide tide wind"])
+    for start in range(5):
+        hashes, uses, starts = perplexity._uses(texts.slice(start))
+        expected = Counter()
+        for doc, text in enumerate(texts.slice(start).to_pylist()):
+            expected.update((xxh3_64_intdigest(w.encode()), doc) for w in [*words(text), ""])
+        found = Counter()
+        for word, a, b in zip(hashes.view("uint64").tolist(), starts, starts[1:]):
+            for use in uses[a:b]:
+                found[word, int(use["doc"])] += int(use["n"])
+        assert found == expected
