@@ -3,16 +3,17 @@ incremental conversion runs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.fields import string_field
 from ..operators.records import VALID, apply_layout, layout_field_values, layout_status, valid_records
 from ..operators.tables import read_current, write_snapshot
-from ..sources.feeds import FeedTables, lines_declaring
+from ..sources.feeds import FeedTables, distinct_lines, lines_declaring
 from ..sources.io import is_complete, move_new_files, scratch_dir
 from .convert import write_conversion
 from .hygiene import latest_delivery_of
-from .layout import find_layout_id, load_layout
+from .layout import Layout, LayoutError, find_layout_id, load_layout
 
 def card_layouts(tables: FeedTables, versions=(1, 2)) -> dict:
     ids = [find_layout_id(tables.layout_files, "card_txn", v) for v in versions]
@@ -128,3 +129,56 @@ def incremental_convert_new_files(spark: SparkSession, tables_dir: str) -> DataF
     convert_new_files(spark, tables, layout_id, out, state)
     schema = "card_ref string, txn_date string, merchant string, mcc string, amount double, currency string, auth_code string"
     return spark.read.options(header="true", multiLine="true", escape="\\").schema(schema).csv(f"{out}/card_txn_v1")
+
+
+def relaid(data: Column, old: Layout, new: Layout) -> Column:
+    """A line of layout ``old`` as a line of layout ``new``: each field's
+    trimmed text under the same name, numbers aligned right, all else left,
+    and spaces for fields that only ``new`` has. Faulty values stay as they are.
+
+    A field must not be narrower in the new layout, where it would lose text.
+    """
+    sources, cells = {f.name: f for f in old.fields}, []
+    for field in new.fields:
+        source = sources.get(field.name)
+        if source is None:
+            cells.append(F.lit(" " * field.width))
+            continue
+        if field.width < source.width:
+            raise LayoutError(f"field {field.name} has {field.width} characters in {new.folder}, {source.width} in {old.folder}")
+        text = F.coalesce(string_field(data, source.begin, source.end).text, F.lit(""))
+        cells.append((F.lpad if field.type == "numeric" else F.rpad)(text, field.width, " "))
+    return F.concat(*cells)
+
+
+def migrate_lines(lines: DataFrame, old: Layout, new: Layout) -> DataFrame:
+    """file_id, line_no and data of every line, once, in layout ``new``. A
+    header (first line) and a trailer (last line) stay as they are."""
+    last = lines.groupBy("file_id").agg(F.max("line_no").alias("last_no"))
+    marked = distinct_lines(lines).join(last, "file_id")
+    header = (F.col("line_no") == 1) & F.col("data").rlike("\\A\ufeff?HDR")
+    trailer = (F.col("line_no") == F.col("last_no")) & F.startswith("data", F.lit("TRL"))
+    data = F.when(header | trailer, F.col("data")).otherwise(relaid(F.col("data"), old, new))
+    return marked.select("file_id", "line_no", data.alias("data"))
+
+
+def write_fixed_width(lines: DataFrame, path: str) -> None:
+    """Write each file's lines as text under ``path``/file_id=<id>, replacing
+    earlier output. A large file may have several parts; read in the order of
+    their names, they hold its lines in order."""
+    ordered = lines.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no")
+    ordered.select("file_id", "data").write.mode("overwrite").partitionBy("file_id").text(path)
+
+
+def migrate_card_txn_to_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite card_txn files of version 1 as fixed-width files of version 2,
+    so that later jobs read one layout; returns the rewritten lines."""
+    tables = FeedTables(spark, tables_dir)
+    ids = [find_layout_id(tables.layout_files, "card_txn", v) for v in (1, 2)]
+    old, new = (load_layout(tables.layout_files, i) for i in ids)
+    lines = lines_declaring(tables.lines, tables.files, ids[:1]).select("file_id", "line_no", "data")
+    out = scratch_dir(spark, "migrated-cards")
+    migrate_lines(lines, old, new).write.mode("overwrite").parquet(f"{out}/lines")
+    migrated = spark.read.schema("file_id bigint, line_no bigint, data string").parquet(f"{out}/lines")
+    write_fixed_width(migrated, f"{out}/{new.folder}")
+    return migrated
