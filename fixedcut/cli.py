@@ -80,6 +80,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     except Exception as exc:
         print(f"conversion failed: {type(exc).__name__}: {exc}", file=sys.stderr)
         return 2
+    result.release()
     print(f"valid records: {result.valid_path}\nrejects: {result.rejected_path}")
     return 0
 

@@ -110,7 +110,7 @@ def convert_new_files(
     this_run = spark.read.schema(CONVERTED_FILES_SCHEMA).parquet(listed)
     if not (is_complete(spark, f"{stage}/{name}") and is_complete(spark, f"{stage}/{name}_err")):
         lines = lines_declaring(tables.lines, this_run.select("file_id", "layout_id"), [layout_id])
-        write_conversion(apply_layout(lines, layout), stage, name)
+        write_conversion(apply_layout(lines, layout), stage, name).release()
     move_new_files(spark, f"{stage}/{name}", f"{output_path.rstrip('/')}/{name}")
     move_new_files(spark, f"{stage}/{name}_err", f"{output_path.rstrip('/')}/{name}_err")
     write_snapshot(done.unionByName(this_run), state_path)

@@ -6,8 +6,9 @@ checkpoint folder, partitioned by whether the record is valid; the valid CSV
 then reads only the valid partition and the reject CSV only the ``Error``
 column of the other. Each record is thus converted once, the validity filter
 is a partition filter rather than a second evaluation of every field rule,
-and the staged rows survive the loss of any executor. The staging folder is
-removed when both outputs are written.
+and the staged rows survive the loss of any executor. The frames that a
+conversion returns read the staged records too, so the staging folder stays
+until the caller releases the result.
 
 The two writes are not atomic: a stop between them leaves new valid output
 beside old rejects. Both folders are replaced on every run, so rerunning the
@@ -39,13 +40,20 @@ from .layout import (
 
 @dataclass
 class ConversionResult:
-    """What a conversion run produced: lazy result frames and folder paths."""
+    """What a conversion run produced: frames over its staged records, and
+    folder paths."""
 
     typed: DataFrame
     valid: DataFrame
     rejected: DataFrame
     valid_path: str
     rejected_path: str
+    staged_path: str
+
+    def release(self) -> None:
+        """Remove the staged records. The frames cannot be read afterwards;
+        the written folders stay."""
+        remove_own_folder(self.typed.sparkSession, self.staged_path)
 
 
 def unique_header(names: list[str]) -> list[str]:
@@ -114,19 +122,17 @@ def write_conversion(
                 F.count_if(F.col("is_valid")).alias("valid_lines"),
                 F.count_if(~F.col("is_valid")).alias("rejected_lines"),
             ).write.mode("append").parquet(counts_path)
-    finally:
+    except BaseException:
         remove_own_folder(spark, stage)
-    valid_out = drop_leading(valid_records(typed), len(keep))
-    return ConversionResult(typed, valid_out, rejected_records(typed), valid_path, rejected_path)
-
-
-def drop_leading(df: DataFrame, n: int) -> DataFrame:
-    """``df`` without its first ``n`` columns, by position."""
-    if n == 0:
-        return df
-    cols = df.columns
-    positional = df.toDF(*[f"_c{i}" for i in range(len(cols))])
-    return positional.select(*[f"_c{i}" for i in range(n, len(cols))]).toDF(*cols[n:])
+        raise
+    return ConversionResult(
+        typed=staged.drop("is_valid").toDF(*names),
+        valid=valid_rows.toDF(*[names[i] for i in fields]),
+        rejected=rejected_rows,
+        valid_path=valid_path,
+        rejected_path=rejected_path,
+        staged_path=stage,
+    )
 
 
 def convert_records(

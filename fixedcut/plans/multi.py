@@ -309,7 +309,7 @@ def convert_every_feed_to(spark: SparkSession, tables: FeedTables, output_path:
             write_conversion(
                 typed, output_path, layout.folder, keep=("file_id",),
                 counts_path=f"{counts_path}/layout_id={lid}",
-            )
+            ).release()
 
         # Layouts are independent jobs; running a few at once keeps the
         # cluster busy while small layouts finish.

@@ -68,6 +68,28 @@ def test_file_to_file_job(spark, workdir):
     assert result.valid.count() + result.rejected.count() == len(RECORDS)
 
 
+def test_results_are_read_from_the_staged_records(spark, sf01):
+    """Reading a result converts nothing again: no frame scans the lines."""
+    from fixedcut.plans.layout import find_layout_id
+    from fixedcut.sources.feeds import FeedTables
+    from fixedcut.sources.io import path_exists, scratch_dir
+
+    tables = FeedTables(spark, sf01)
+    layout_id = find_layout_id(tables.layout_files, "card_txn", 1)
+    keep = ("file_id", "line_no")
+    layout, result = convert.convert_feed_layout(tables, layout_id, scratch_dir(spark, "once"), keep=keep)
+    stage = os.path.basename(result.staged_path)
+    for frame in (result.typed, result.valid, result.rejected):
+        assert frame.inputFiles() and all(f"/{stage}/" in f for f in frame.inputFiles())
+    again = convert.apply_layout(convert.lines_declaring(tables.lines, tables.files, [layout_id]), layout, keep=keep)
+    assert result.typed.columns == again.columns
+    assert result.typed.exceptAll(again).isEmpty() and again.exceptAll(result.typed).isEmpty()
+    assert result.valid.columns == [f.name for f in layout.fields]
+    assert result.valid.count() == convert.valid_records(again).count()
+    result.release()
+    assert not path_exists(spark, result.staged_path) and path_exists(spark, result.valid_path)
+
+
 def test_bom_crlf_and_bad_bytes_keep_alignment(spark, workdir):
     # Made-up records, corrupted on purpose: a byte-order mark, CRLF line
     # ends and a stray Latin-1 byte that is not valid UTF-8.
