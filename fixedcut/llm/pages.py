@@ -35,8 +35,10 @@ IMPLIED_END = {
 SCOPE = frozenset({"table", "td", "th", "caption"})
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+(?:>|\Z)""", re.S)
-UNSEEN = re.compile(r"""(?i)(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(["'])[^"']*?(?:display\s*:\s*none|visibility\s*:\s*hidden)|type\s*=\s*["']?hidden""")
-SPAN = re.compile(r"""(?i)colspan\s*=\s*["']?(\d{1,3})""")
+ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+#: Style declarations that hide an element.
+UNSEEN = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
+SPAN = re.compile(r"\s*(\d{1,3})")
 #: Signs within rendered text: line break, block edge, blank line, kept space.
 BREAK, EDGE, GAP, KEEP = "\x1c", "\x1d", "\x1e", "\x1f"
 CONTROL = str.maketrans("", "", BREAK + EDGE + GAP + KEEP)
@@ -45,6 +47,22 @@ EDGES = re.compile(f"[ \t\n\f\r]*([{BREAK}{EDGE}{GAP}])[ \t\n\f\r{BREAK}{EDGE}{G
 WIDEST = 60
 
 
+def attributes_of(tag: str) -> dict[str, str]:
+    """Names and values of the attributes in a start tag; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def unseen(tag: str) -> bool:
+    """Whether the attributes in a start tag hide the element."""
+    if "hidden" not in (low := tag.lower()) and "style" not in low:
+        return False
+    attributes = attributes_of(tag)
+    return "hidden" in attributes or UNSEEN.search(attributes.get("style", "")) is not None
+
+
 def parse(html: str) -> list[tuple[str, str, int, list]]:
     """Nodes (tag, attributes, parent, children) in order of appearance.
     Children are texts or numbers of nodes; node 0 is the page."""
@@ -107,7 +125,7 @@ def render(html: str | None) -> str:
     cells: dict[int, list] = {}
     for i in range(len(nodes) - 1, -1, -1):  # children come before parents
         tag, attributes, parent, children = nodes[i]
-        if tag in HIDDEN or attributes and UNSEEN.search(attributes):
+        if tag in HIDDEN or attributes and unseen(attributes):
             cells.pop(i, None)
             continue
         if tag == "br":
@@ -127,7 +145,7 @@ def render(html: str | None) -> str:
                 parts.append(text.replace(" ", KEEP).replace("\n", BREAK) if tag in ("pre", "textarea", "xmp") else text)
         text = "".join(parts)
         if tag in ("td", "th"):
-            span = SPAN.search(attributes)
+            span = SPAN.match(attributes_of(attributes).get("colspan", ""))
             cells.setdefault(parent, []).append([" ".join(filter(None, _lines(text))).replace(KEEP, " "), *[""] * (int(span[1]) - 1 if span else 0)])
         elif tag in ("tr", "tbody", "thead", "tfoot") and i in cells:
             own = cells.pop(i)

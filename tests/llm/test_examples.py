@@ -45,6 +45,14 @@ def test_page_layout():
     assert pages.render(None) == "" and pages.render("a < b") == "a < b"
 
 
+def test_only_attributes_hide_elements():
+    shown = """<a title="the hidden truth">a</a> <a href="/?type=hidden">b</a> <i data-x='style="display:none"'>c</i>
+      <i style="backface-visibility: hidden">d</i> <i class=hidden>e</i>"""
+    assert pages.render(shown) == "a b c d e"
+    unseen = """<i HIDDEN>a</i><i hidden="">b</i><i style=display:none>c</i><i title=x style='color: red; Visibility : hidden'>d</i>e"""
+    assert pages.render(unseen) == "e"
+
+
 def test_archives_keep_payloads_and_find_damage(spark, tmp_path):
     long = "<p>tide</p>" * 200
     rows = [(1, "http://a/", long), (2, None, "short"), (3, "http://b/", long), (4, "http://c/", "short"), (5, "u", "ü" * 9_000_000)]
