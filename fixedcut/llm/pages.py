@@ -8,6 +8,7 @@ own, list items get marks, and table cells line up in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import pandas as pd
@@ -68,14 +69,18 @@ def parse(html: str) -> list[tuple[str, str, int, list]]:
     Children are texts or numbers of nodes; node 0 is the page."""
     nodes: list = [("", "", -1, [])]
     path, at = [0], 0
+    #: Places in the path of the open elements of each tag.
+    places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def leave(depth: int) -> None:
+        while len(path) > depth:
+            places[nodes[path.pop()][0]].pop()
 
     def close(ends: set | frozenset, stops: set | frozenset) -> None:
-        for depth in range(len(path) - 1, 0, -1):
-            tag = nodes[path[depth]][0]
-            if tag in stops:
-                return
-            if tag in ends:
-                del path[depth:]
+        nearest = max((places[tag][-1] for tag in stops if places[tag]), default=0)
+        for tag in ends:
+            while places[tag] and places[tag][-1] > nearest:
+                leave(places[tag][-1])
                 if len(ends) == 1:
                     return
 
@@ -86,13 +91,12 @@ def parse(html: str) -> list[tuple[str, str, int, list]]:
         if not (tag := (found[2] or "").lower()):
             continue
         if found[1]:
-            if any(nodes[i][0] == tag for i in path[-256:]):
-                close({tag}, frozenset() if tag in SCOPE else SCOPE)
+            close({tag}, frozenset() if tag in SCOPE else SCOPE)
             continue
         if tag in IMPLIED_END:
             close(*IMPLIED_END[tag])
         elif tag in BLOCKS and nodes[path[-1]][0] == "p":
-            path.pop()
+            leave(len(path) - 1)
         nodes[path[-1]][3].append(len(nodes))
         nodes.append((tag, found[3], path[-1], []))
         if tag in RAW:
@@ -100,6 +104,7 @@ def parse(html: str) -> list[tuple[str, str, int, list]]:
             nodes[-1][3].append(html[at : end.start()])
             at = end.end()
         elif tag not in VOID:
+            places[tag].append(len(path))
             path.append(len(nodes) - 1)
     if at < len(html):
         nodes[path[-1]][3].append(html[at:])

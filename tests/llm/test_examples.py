@@ -53,6 +53,12 @@ def test_only_attributes_hide_elements():
     assert pages.render(unseen) == "e"
 
 
+def test_blocks_end_below_many_open_elements():
+    for depth in (10, 300, 20_000):
+        assert pages.render("<div style='display:none'>" + "<b>x" * depth + "</div>seen") == "seen"
+    assert pages.render("<div hidden><table><tr><td>" + "<b>" * 300 + "</div>x</table></div>seen") == "seen"
+
+
 def test_archives_keep_payloads_and_find_damage(spark, tmp_path):
     long = "<p>tide</p>" * 200
     rows = [(1, "http://a/", long), (2, None, "short"), (3, "http://b/", long), (4, "http://c/", "short"), (5, "u", "ü" * 9_000_000)]
