@@ -40,7 +40,9 @@ _CLASS[97:123] = np.arange(1, 27)
 _CLASS[128:] = 27
 _PLAIN = re.compile(r"[^\W\d_]+")
 _TRIPLE = re.compile(r"(.)\1\1")
-_LETTERS_APART = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
+#: A letter and the same again, at once or after separators.
+_DOUBLE = re.compile(r"([^\W\d_])[\W_]*+\1")
+_LETTERS_APART = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 _EDGES = ".,;:?\"'()[]{}<>*#%&-_/\\…«»“”„"
 
 
@@ -66,25 +68,26 @@ def character_model(texts: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: list) -> str:
+def restore(word: str, model: list, doubled: bool = False) -> str:
     """The likeliest plain spelling of a lower-case ``word``.
 
     ``model`` is the nested list of a ``character_model``. Signs may stand for
-    a letter, end a word or separate letters; letters of a run of three or
-    more may be repeats. The result may hold spaces between words.
+    a letter, end a word or separate letters, and so may spaces; letters of a
+    run of three or more may be repeats, and with ``doubled`` also those of a
+    pair. The result may hold spaces between words.
     """
     states = {(0, 0): (0.0, None)}
     for i, char in enumerate(word):
         letter = char.isalpha()
         options = [(char, 0.0)] if letter else [(" ", ENDED if char in LEET else 0.0)] + [(x, SUBSTITUTED) for x in LEET.get(char, "")]
         dropped = None
-        if letter and (word[i - 2 : i] == char * 2 or word[i - 1 : i + 2] == char * 3 or word[i - 1 : i] == char and word[i - 3 : i] == char * 3):
+        if letter and (doubled or word[i - 2 : i] == char * 2 or word[i - 1 : i + 2] == char * 3 or word[i - 1 : i] == char and word[i - 3 : i] == char * 3):
             dropped = REPEATED
         elif not letter and char not in LEET:
             dropped = SPACED
         new: dict = {}
         for (a, b), (score, path) in states.items():
-            if dropped is not None and (b or not letter):
+            if dropped is not None and (not letter or path and path[0] == char):
                 if (a, b) not in new or new[a, b][0] < score - dropped:
                     new[a, b] = (score - dropped, path)
             given = model[a][b]
@@ -115,6 +118,8 @@ class Features(dict):
         words = _PLAIN.findall(bare)
         if words and (words[0] != bare or _TRIPLE.search(bare)):
             words += restore(bare, self.model).split()
+        if words and _DOUBLE.search(bare):
+            words += restore(bare, self.model, doubled=True).split()
         found = {w for word in words for w in (word, *(f"{word[:n]}*" for n in PREFIXES if len(word) > n))}
         found = frozenset(found if self.wanted is None else found & self.wanted)
         if len(self) >= (CACHED_FULL if self.wanted is None else CACHED_WORDS):
@@ -125,7 +130,7 @@ class Features(dict):
     def of(self, text: str | None) -> frozenset[str]:
         text = (text or "").lower()
         tokens = set(text.split())
-        tokens.update(run.replace(" ", "") for run in _LETTERS_APART.findall(text))
+        tokens.update(_LETTERS_APART.findall(text))
         return frozenset().union(*{self[t] for t in tokens})
 
 

@@ -84,6 +84,17 @@ def test_disguised_words_are_restored(spark):
     assert {w: toxicity.restore(w, model) for w in disguised} == disguised
 
 
+def test_spaced_and_doubled_letters_are_restored(spark):
+    words = spark.createDataFrame([("such a stupid loser has an idea and is an ass in a plain way " * 50,)], "text string")
+    features = toxicity.Features(toxicity.character_model(words), ["stupid", "loser", "ass"])
+    # Invented disguises of rude words.
+    disguised = {
+        "such a s t u p i d idea": {"stupid"}, "S T U P I D L O S E R": {"stupid", "loser"}, "an a s s in": {"ass"},
+        "stuupid": {"stupid"}, "s t u u p i d": {"stupid"}, "a.s.s": {"ass"}, "a plain idea": set(),
+    }
+    assert {text: set(features.of(text)) for text in disguised} == disguised
+
+
 def test_random_tokens_are_told_from_words(spark):
     # Tokens made up for the test; none is a real credential.
     draw = random.Random(3)
