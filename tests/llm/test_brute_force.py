@@ -5,8 +5,10 @@ import os
 import re
 from collections import Counter, defaultdict
 from math import log10
+from types import SimpleNamespace
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
@@ -149,3 +151,20 @@ def test_word_uses_of_slices():
             for use in uses[a:b]:
                 found[word, int(use["doc"])] += int(use["n"])
         assert found == expected
+
+
+def test_samples_follow_three_sweeps(monkeypatch):
+    calls = []
+
+    def numbered(customers, *_):
+        calls.append(customers)
+        return np.full(len(customers), (len(calls) + 1) // 2)
+
+    monkeypatch.setattr(perplexity, "seat", numbered)
+    monkeypatch.setattr(perplexity.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    ones = np.ones(perplexity.SAMPLES)
+    totals = perplexity.Totals(np.ones(perplexity.CONTEXTS), np.ones((perplexity.CONTEXTS, len(ones))), ones, ones, (0.5, 0.5), 1, 1)
+    counts = pa.array([np.array([(7, 2)], perplexity.COUNT).tobytes()])
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), counts], ["word", "counts"])
+    found = next(perplexity._sweeps(totals, 0)(iter([batch])))
+    assert perplexity._unpacked(found.column(1), perplexity.SEATS)[0]["tables"].tolist() == [[4, 5, 6]]
