@@ -16,6 +16,9 @@ from fixedcut.llm.rows import free_name, let, row_key, staged
 #: 1 keeps a word of the window, 0 ignores it. Together the two masks meet
 #: every passage of 12 words or more of which a fifth was changed.
 MASKS = ("11111", "111011")
+#: Words in a row of an item that prove a leak by themselves when enough of them
+#: stand in a document. Common phrases are shorter, so clean documents stay.
+PASSAGE = 20
 #: Benchmark windows are sent to every task up to this number, about 10 MB.
 BROADCAST_WINDOWS = 200_000
 
@@ -40,13 +43,24 @@ def seeds(words: Column) -> Column:
     return F.concat(*map(under, MASKS))
 
 
+def holds_passage(found: Column, min_match: float) -> Column:
+    """Whether ``PASSAGE`` words in a row have a share of ``min_match`` found;
+    ``found`` tells for each word of an item whether it is in its place."""
+    count = lambda flags: F.size(F.filter(flags, lambda x: x))
+    enough = min_match * PASSAGE
+    starts = F.sequence(F.lit(0), F.size(found) - PASSAGE)
+    within = F.exists(starts, lambda at: count(F.slice(found, at + 1, F.lit(PASSAGE))) >= enough)
+    return F.when((F.size(found) >= PASSAGE) & (count(found) >= enough), within).otherwise(F.lit(False))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: float = 0.8) -> DataFrame:
     """Which documents hold which benchmark items.
 
     Returns, for each distinct (doc_id, text) and item, row_key, doc_id,
     item_id, start (the word at which the item begins in the document) and
-    matched, the share of the item's words found in their places, of which at
-    least ``min_match`` is asked. Items of fewer than five words prove nothing
+    matched, the share of the item's words found in their places. At least
+    ``min_match`` is asked of the whole item or of some ``PASSAGE`` words in a
+    row, so items quoted in part or cut off count too. Items of fewer than five words prove nothing
     and match no document; null texts hold no item. Repeated rows give one
     row; a repeated item_id with several texts gives its best match.
     """
@@ -71,15 +85,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: float = 0.8)
         .select("row_key", "doc_id", let(words_of(F.col("text")), lambda w: w).alias("words"))
     )
     known = windows.select(F.xxhash64("item_id", "item").alias("item_key"), "item_id", "item").distinct()
-    same = F.filter(
-        F.transform("item", lambda word, i: word == F.when(F.col("start") + i >= 0, F.get("words", F.col("start") + i))),
-        lambda x: x,
+    found = F.transform(
+        "item",
+        lambda word, i: F.coalesce(word == F.when(F.col("start") + i >= 0, F.get("words", F.col("start") + i)), F.lit(False)),
+    )
+    judged = let(
+        found,
+        lambda f: F.struct((F.size(F.filter(f, lambda x: x)) / F.size(f)).alias("matched"), holds_passage(f, min_match).alias("passage")),
     )
     return (
         hits.join(known, "item_key")
         .join(whole, "row_key")
-        .select("row_key", "doc_id", "item_id", "start", (F.size(same) / F.size("item")).alias("matched"))
-        .where(F.col("matched") >= min_match)
+        .select("row_key", "doc_id", "item_id", "start", judged.alias("judged"))
+        .select("row_key", "doc_id", "item_id", "start", "judged.*")
+        .where((F.col("matched") >= min_match) | F.col("passage"))
         .groupBy("row_key", "doc_id", "item_id")
         .agg(F.max_by("start", F.struct("matched", -F.col("start"))).alias("start"), F.max("matched").alias("matched"))
     )

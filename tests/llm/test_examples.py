@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fixedcut.llm import credentials, pages, pieces, simhash, toxicity, warc
+from fixedcut.llm import credentials, decontamination, pages, pieces, simhash, toxicity, warc
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +112,14 @@ def test_dense_groups_give_few_links(spark):
     points = spark.createDataFrame(sorted(set(near)), "fp long")
     links = simhash.fingerprint_links(points, 4).distinct()
     assert 0 < links.count() and links.where("bit_count(src ^ dst) > 4").count() == 0
+
+
+def test_items_quoted_in_part_are_found(spark):
+    item = [f"w{i}" for i in range(59)]
+    other = [f"x{i}" for i in range(50)]
+    changed = ["x" if i % 5 == 4 else w for i, w in enumerate(item)]
+    texts = [other + item[10:50] + other, item[30:] + other, other + item[:25], other + changed[:30], other + item[20:32] + other, other]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.contaminated(docs, items).collect()
+    assert sorted((r.doc_id, r.start) for r in found) == [(0, 40), (1, -30), (2, 50), (3, 50)]
