@@ -115,12 +115,11 @@ def fill_in_middle(
 
 def restored(output: Column, form: Column) -> Column:
     """The text that :func:`fill_in_middle` made ``output`` of."""
-    parts = F.split(output, "<[PSM]>")
-    return (
-        F.when(form == "plain", output)
-        .when(form == "spm", F.concat(parts[2], parts[3], parts[1]))
-        .otherwise(F.concat(parts[1], parts[3], parts[2]))
-    )
+
+    def joined(parts: Column) -> Column:
+        return F.when(form == "spm", F.concat(parts[2], parts[3], parts[1])).otherwise(F.concat(parts[1], parts[3], parts[2]))
+
+    return F.when(form == "plain", output).otherwise(let(F.split(output, "<[PSM]>"), joined))
 
 
 def document_middles(spark: SparkSession, sf_dir: str) -> DataFrame:
