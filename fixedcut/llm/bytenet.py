@@ -132,21 +132,21 @@ def held_out() -> Column:
 def learned_quality(corpus: DataFrame, labels: DataFrame, max_labelled: int = 3000, max_bytes: int = 65_536) -> ByteNetwork:
     """A network fitted to a sample of labelled documents.
 
-    At most ``max_labelled`` documents, chosen by a hash of their id among those
-    of up to ``max_bytes`` bytes, reach the driver; held-out ones never do. Rows
-    without a label or an id are left out. Without any labels the network knows
-    nothing and its scores mean nothing.
+    ``max_labelled`` labels, chosen by a hash of their document's id, pick the
+    documents; those of more than ``max_bytes`` bytes are left out, held-out
+    ones are never picked. Rows without a label or an id don't count. Without
+    any labels the network knows nothing and its scores mean nothing.
     """
-    sample = (
+    chosen = (
         labels.where(~held_out() & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
         .select("doc_id", "quality")
-        .join(corpus.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")), "doc_id")
-        .where(F.octet_length("text") <= max_bytes)
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "text")
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
         .limit(max_labelled)
-        .collect()
     )
-    return ByteNetwork().fit([bytes(r.text) for r in sample], [int(r.quality == 1) for r in sample])
+    texts = corpus.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= max_bytes)
+    rows = sorted((r.doc_id, int(r.quality == 1), bytes(r.text)) for r in sample.collect())
+    return ByteNetwork().fit([text for _, _, text in rows], [label for _, label, _ in rows])
 
 
 def quality(text: Column, network: ByteNetwork) -> Column:
