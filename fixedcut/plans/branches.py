@@ -103,7 +103,7 @@ def convert_extracts_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "branch-directory") + "/branch_directory"
     write_csv(rows, folder, "overwrite", **EXACT_VALUES)
     return read_delimited(
-        spark, folder, multi_line=True, header=True, delimiter=",", schema=BRANCH_SCHEMA
+        spark, folder, multi_line=True, header=True, delimiter=",", schema=BRANCH_SCHEMA, line_end="\n"
     )
 
 

@@ -13,7 +13,7 @@ def csv_roundtrip(df: DataFrame, folder: str, mode: str = "overwrite") -> DataFr
     same schema. The writer trims leading and trailing spaces of text, and
     an empty text comes back null."""
     write_csv(df, folder, mode)
-    return read_delimited(df.sparkSession, folder, multi_line=True, header=True, delimiter=",", schema=df.schema)
+    return read_delimited(df.sparkSession, folder, multi_line=True, delimiter=",", schema=df.schema, line_end="\n")
 
 
 def csv_roundtrip_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def pipe_roundtrip(df: DataFrame, folder: str) -> DataFrame:
     come back as they were."""
     write_csv(df, folder, "overwrite", **EXACT_PIPE)
     return read_delimited(
-        df.sparkSession, folder, multi_line=True, header=True, delimiter="|", schema=df.schema, escape='"'
+        df.sparkSession, folder, multi_line=True, delimiter="|", schema=df.schema, escape='"', line_end="\n"
     )
 
 

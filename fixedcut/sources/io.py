@@ -7,11 +7,14 @@ job's output format is fixed in one place.
 
 from __future__ import annotations
 
+import csv
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Save modes the CSV writer accepts, with Spark's names for them.
 WRITE_MODES = {
@@ -59,23 +62,24 @@ def read_delimited(
     delimiter: str = "|",
     schema=None,
     escape: str = "\\",
+    line_end: str | None = None,
 ) -> DataFrame:
     """Delimited text files as string columns (or ``schema`` when given).
 
     With ``multi_line`` a quoted value may hold line ends; each file is then
-    parsed as a whole and its header skipped.
+    parsed as a whole and its header skipped. Such a file may end its lines in
+    LF, CRLF or a mix of both, and must fit one value (2 GB). If all lines are
+    known to end alike, ``line_end`` says how, and files may have any size.
     """
-    reader = spark.read.options(
-        header=str(header).lower(),
-        sep=delimiter,
-        multiLine=str(multi_line).lower(),
-        quote='"',
-        escape=escape,
-        mode="PERMISSIVE",
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
+    options = {"sep": delimiter, "quote": '"', "escape": escape, "mode": "PERMISSIVE"}
     try:
+        if multi_line and line_end is None:
+            return _read_mixed_lines(spark, path, header, schema, options)
+        reader = spark.read.options(header=str(header).lower(), multiLine=str(multi_line).lower(), **options)
+        if line_end is not None:
+            reader = reader.option("lineSep", line_end)
+        if schema is not None:
+            reader = reader.schema(schema)
         df = reader.csv(path)
         df.schema
     except Exception as exc:
@@ -83,6 +87,34 @@ def read_delimited(
     return df
 
 
+def _record_pattern(sep: str, escape: str) -> str:
+    """A record of delimited text and the line end behind it. A quoted value
+    runs up to its closing quote, or to the end of the text when it has none."""
+    sep, mark = re.escape(sep), re.escape(escape)
+    inner = '[^"]|""' if escape == '"' else rf'[^"{mark}]|{mark}"?+'
+    cell = rf'(?:"(?:{inner})*+"?+)?+(?:(?!{sep})[^\r\n]|\r(?!\n))*+'
+    return rf"({cell}(?:{sep}{cell})*+)(?:\r?\n|\z)"
+
+
+def _read_mixed_lines(spark: SparkSession, path: str, header: bool, schema, options: dict) -> DataFrame:
+    """Delimited files cut into records by their quotes and line ends, each
+    record then read by Spark's CSV parser."""
+    pattern = _record_pattern(options["sep"], options["escape"])
+    records = F.filter(F.regexp_extract_all("value", F.lit(pattern), F.lit(1)), lambda r: r != F.lit(""))
+    files = spark.read.text(path, wholetext=True).select(records.alias("records"))
+    if schema is None:
+        first = files.where(F.size("records") > 0).select(F.col("records")[0]).first()
+        escape = None if options["escape"] == '"' else options["escape"]
+        cells = next(csv.reader([first[0]], delimiter=options["sep"], escapechar=escape)) if first else []
+        schema = StructType([StructField(c if header and c else f"_c{i}", StringType()) for i, c in enumerate(cells)])
+    elif isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    rows = files.select(F.posexplode("records").alias("place", "record"))
+    if header:
+        rows = rows.where("place > 0")
+    return rows.select(F.from_csv("record", F.lit(schema.toDDL()), options).alias("row")).select("row.*")
+
+
 def csv_writer_options(single_column: bool = False) -> dict:
     """The job's CSV format: header, comma, backslash-escaped quotes, times to
     the microsecond.
