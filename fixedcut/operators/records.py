@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fields import FieldResult, field_rule, slice_field, trim_text, typed_value
-from ..plans.layout import Field, Layout, LayoutError
+from ..plans.layout import LAYOUT_FIELDS, Field, Layout, LayoutError, Layouts
 
 VALID = "Error"
 
@@ -32,6 +32,17 @@ COMPILED_FIELDS_MAX = 64
 COMPILED_TOTAL_MAX = 1500
 
 
+def held_as_data(layouts: Mapping[int, Layout]) -> Column | None:
+    """The fields of a line's layout where they stay in the cluster, which
+    ``Layouts.with_fields`` adds to the lines; None if there are no such layouts."""
+    return F.col(LAYOUT_FIELDS) if isinstance(layouts, Layouts) and layouts.rest is not None else None
+
+
+def or_when(case: Column | None, condition: Column, value: Column) -> Column:
+    """One more branch of a CASE, or its first."""
+    return F.when(condition, value) if case is None else case.when(condition, value)
+
+
 def is_wide(layout: Layout) -> bool:
     return len(layout.fields) > COMPILED_FIELDS_MAX
 
@@ -173,8 +184,10 @@ def layout_status(
             errors = [r.error for _, r in compile_fields(data, layout.fields)]
             err, cnt = record_errors(errors), error_count(errors)
         cond = layout_id == F.lit(lid)
-        err_case = F.when(cond, err) if err_case is None else err_case.when(cond, err)
-        cnt_case = F.when(cond, cnt) if cnt_case is None else cnt_case.when(cond, cnt)
+        err_case, cnt_case = or_when(err_case, cond, err), or_when(cnt_case, cond, cnt)
+    if (held := held_as_data(layouts)) is not None:
+        err, cnt = status_of(evaluate_fields(data, held))
+        err_case, cnt_case = or_when(err_case, held.isNotNull(), err), or_when(cnt_case, held.isNotNull(), cnt)
     if err_case is None:
         return F.lit(None).cast("string"), F.lit(None).cast("int")
     return err_case, cnt_case
@@ -196,17 +209,7 @@ def field_failures(
     for lid, layout in sorted(layouts.items()):
         cond = layout_id == F.lit(lid)
         if lid in as_data:
-            failed = F.transform(
-                errors_of(evaluate_fields(data, fields_literal(layout))),
-                lambda r: F.struct(
-                    r["position"].alias("position"),
-                    r["name"].alias("name"),
-                    r["type"].alias("type"),
-                    r["text"].alias("text"),
-                    r["error"].alias("message"),
-                ),
-            )
-            case = F.when(cond, failed) if case is None else case.when(cond, failed)
+            case = or_when(case, cond, failures_of(evaluate_fields(data, fields_literal(layout))))
             continue
         items = []
         for f, r in compile_fields(data, layout.fields):
@@ -227,7 +230,9 @@ def field_failures(
         if not items:
             continue
         arr = F.filter(F.array(*items), lambda x: x.isNotNull())
-        case = F.when(cond, arr) if case is None else case.when(cond, arr)
+        case = or_when(case, cond, arr)
+    if (held := held_as_data(layouts)) is not None:
+        case = or_when(case, held.isNotNull(), failures_of(evaluate_fields(data, held)))
     return case if case is not None else F.lit(None)
 
 
@@ -312,6 +317,21 @@ def errors_of(results: Column) -> Column:
     return F.filter(results, lambda r: r["error"].isNotNull())
 
 
+def failures_of(results: Column) -> Column:
+    """The failed fields of an :func:`evaluate_fields` array, each with its
+    position, name, type, text and message."""
+    return F.transform(
+        errors_of(results),
+        lambda r: F.struct(
+            r["position"].alias("position"),
+            r["name"].alias("name"),
+            r["type"].alias("type"),
+            r["text"].alias("text"),
+            r["error"].alias("message"),
+        ),
+    )
+
+
 def status_of(results: Column) -> tuple[Column, Column]:
     """``Error`` text and failed-field count from evaluated fields."""
     failed = errors_of(results)

@@ -174,7 +174,7 @@ def rejects_by_name(tables: FeedTables) -> DataFrame:
     """Each line that some delivery of a file rejects, and what the standing
     delivery makes of it."""
     layouts = valid_layouts(tables)
-    files = tables.files.where(F.col("layout_id").isin(list(layouts))).select("file_id", "file_name", "received_at")
+    files = layouts.file_filter(tables.files).select("file_id", "file_name", "received_at")
     standing = latest_delivery_of(files).select("file_name", F.col("file_id").alias("standing_file_id"))
     named = files.select("file_id", "file_name").join(standing, "file_name")
     lines = line_status(tables, layouts, distinct=True).select("file_id", "line_no", "Error").join(named, "file_id")

@@ -9,6 +9,7 @@ column expressions; the collection is bounded.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,9 +21,16 @@ from ..functions.fields import FIELD_TYPES, PAD
 # then, testing each row in order, short_row, bad_width, negative_width,
 # unsupported_type and error_name.
 
-# Most fields a job will collect to the driver to compile into expressions.
+# Most fields of one layout that a job compiles for itself.
 MAX_COLLECTED_FIELDS = 200_000
 
+# Most fields of many layouts that a job holds on the driver at a time. Layouts
+# beyond it stay in the cluster and meet their lines as a column.
+FIELDS_AT_ONCE = 5_000
+
+# The column that holds the fields of a line's layout where they are data.
+LAYOUT_FIELDS = "layout_fields"
+
 LAYOUT_ROW_SCHEMA = "name string, width string, type string"
 
 
@@ -63,6 +71,25 @@ class Layout:
         return f"{self.layout}_v{self.version}"
 
 
+class Layouts(dict[int, Layout]):
+    """Valid layouts by id. Those whose fields no longer fit on the driver are
+    in ``rest``, a table of layout_id and :data:`LAYOUT_FIELDS`."""
+
+    rest: DataFrame | None = None
+
+    def file_filter(self, files: DataFrame) -> DataFrame:
+        """The rows of ``files`` that declare one of these layouts."""
+        known = F.col("layout_id").isin(list(self)) if self else F.lit(False)
+        if self.rest is None:
+            return files.where(known)
+        more = self.rest.select("layout_id", F.lit(True).alias("_held_as_data"))
+        return files.join(more, "layout_id", "left").where(known | F.col("_held_as_data")).select(*files.columns)
+
+    def with_fields(self, lines: DataFrame) -> DataFrame:
+        """``lines`` with the fields of layouts held as data, null for others."""
+        return lines if self.rest is None else lines.join(self.rest, "layout_id", "left")
+
+
 def layout_rows(body: Column) -> Column:
     """The non-blank rows of a layout body, in order, as an array of text.
 
@@ -196,6 +223,23 @@ def bounded_collect(df: DataFrame, limit: int, what: str) -> list:
     return rows
 
 
+def _fields_of(files: DataFrame) -> DataFrame:
+    """Every field of the valid layouts, with its layout's name and version."""
+    return layout_offsets(files).join(files.select("layout_id", "layout", "version"), "layout_id")
+
+
+def _assembled(rows: list) -> dict[int, Layout]:
+    """Layouts made of the collected rows of :func:`_fields_of`."""
+    grouped: dict[int, list] = {}
+    for r in rows:
+        grouped.setdefault(r["layout_id"], []).append(r)
+    layouts = {}
+    for lid, found in grouped.items():
+        fields = sorted((Field(r["position"], r["name"], r["type"], r["begin"], r["end"]) for r in found), key=lambda f: f.position)
+        layouts[lid] = Layout(lid, found[0]["layout"], found[0]["version"], tuple(fields))
+    return layouts
+
+
 def collect_layouts(layout_files: DataFrame, layout_ids=None) -> dict[int, Layout]:
     """Valid layouts as driver-side objects, keyed by layout_id.
 
@@ -206,22 +250,36 @@ def collect_layouts(layout_files: DataFrame, layout_ids=None) -> dict[int, Layou
     files = layout_files
     if layout_ids is not None:
         files = files.where(F.col("layout_id").isin(list(layout_ids)))
-    offsets = layout_offsets(files).join(
-        files.select("layout_id", "layout", "version"), "layout_id"
-    )
-    rows = bounded_collect(offsets, MAX_COLLECTED_FIELDS, "layout fields")
-    grouped: dict[int, list] = {}
-    meta: dict[int, tuple] = {}
-    for r in rows:
-        grouped.setdefault(r["layout_id"], []).append(
-            Field(r["position"], r["name"], r["type"], r["begin"], r["end"])
-        )
-        meta[r["layout_id"]] = (r["layout"], r["version"])
-    return {
-        lid: Layout(lid, meta[lid][0], meta[lid][1], tuple(sorted(fs, key=lambda f: f.position)))
-        for lid, fs in grouped.items()
-    }
-
+    return _assembled(bounded_collect(_fields_of(files), MAX_COLLECTED_FIELDS, "layout fields"))
+
+
+def layout_portions(layout_files: DataFrame) -> Iterator[list[int]]:
+    """Ids of the valid layouts, in portions of at most ``FIELDS_AT_ONCE``
+    fields; a layout with more is a portion by itself."""
+    portion, held = [], 0
+    sizes = layout_offsets(layout_files).groupBy("layout_id").count().orderBy("layout_id")
+    for layout_id, n in sizes.toLocalIterator():
+        if portion and held + n > FIELDS_AT_ONCE:
+            yield portion
+            portion, held = [], 0
+        portion.append(layout_id)
+        held += n
+    if portion:
+        yield portion
+
+
+def every_layout(layout_files: DataFrame) -> Layouts:
+    """All valid layouts, however many there are: the first portion on the
+    driver, the others as a table."""
+    rows = _fields_of(layout_files).limit(FIELDS_AT_ONCE + 1).collect()
+    if len(rows) <= FIELDS_AT_ONCE:
+        return Layouts(_assembled(rows))
+    first = next(layout_portions(layout_files))
+    layouts = Layouts(collect_layouts(layout_files, first))
+    field = F.struct("position", "name", "type", "begin", "end")
+    rest = layout_offsets(layout_files).where(F.col("layout_id") > first[-1]).groupBy("layout_id")
+    layouts.rest = rest.agg(F.sort_array(F.collect_list(field)).alias(LAYOUT_FIELDS))
+    return layouts
 
 
 def find_layout_id(layout_files: DataFrame, layout: str, version: int) -> int:

@@ -22,18 +22,21 @@ from ..operators.records import (
     field_failures,
     fields_literal,
     data_driven_ids,
+    held_as_data,
     layout_status,
+    or_when,
 )
 from ..operators.tables import read_current, replace_keys, write_snapshot
 from ..sources.feeds import FeedTables, lines_declaring
 from ..sources.io import path_exists, remove_own_folder, scratch_dir
 from .convert import write_conversion
-from .layout import Layout, collect_layouts, validate_layouts
+from .layout import LAYOUT_FIELDS, Layout, Layouts, collect_layouts, every_layout, layout_portions, validate_layouts
 
 
-def valid_layouts(tables: FeedTables) -> dict[int, Layout]:
-    """Every valid layout, compiled on the driver (bounded metadata)."""
-    return collect_layouts(tables.layout_files)
+def valid_layouts(tables: FeedTables) -> Layouts:
+    """Every valid layout. A bounded part of them is compiled on the driver;
+    the others meet their lines as data."""
+    return every_layout(tables.layout_files)
 
 
 def line_status(
@@ -46,7 +49,7 @@ def line_status(
     ``error_count``: file_id, line_no, data, layout_id, extra..., Error,
     error_count. Copies stay unless ``distinct``."""
     layouts = valid_layouts(tables) if layouts is None else layouts
-    lines = lines_declaring(tables.lines, tables.files, layouts.keys(), extra=extra, distinct=distinct)
+    lines = lines_declaring(tables.lines, tables.files, layouts, extra=extra, distinct=distinct)
     err, cnt = layout_status(F.col("data"), F.col("layout_id"), layouts)
     kept = ["file_id", "line_no", "data", "layout_id", *extra]
     return evaluated_once(lines, [*map(F.col, kept), err.alias("Error"), cnt.alias("error_count")])
@@ -55,7 +58,7 @@ def line_status(
 def field_error_details_of(tables: FeedTables, layouts: dict[int, Layout] | None = None) -> DataFrame:
     """One row per failed field of every line (copies included)."""
     layouts = valid_layouts(tables) if layouts is None else layouts
-    lines = lines_declaring(tables.lines, tables.files, layouts.keys())
+    lines = lines_declaring(tables.lines, tables.files, layouts)
     fails = field_failures(F.col("data"), F.col("layout_id"), layouts)
     return lines.select("file_id", "line_no", "layout_id", F.inline_outer(fails)).where(
         F.col("position").isNotNull()
@@ -86,29 +89,33 @@ def reject_summary_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def observed(results: Column) -> Column:
+    """Evaluated fields as rows of :func:`field_observations`."""
+    return F.transform(
+        results,
+        lambda r: F.struct(
+            r["position"].alias("position"),
+            r["name"].alias("name"),
+            r["type"].alias("type"),
+            r["text"].alias("text"),
+            r["value"].alias("value"),
+            r["error"].isNotNull().alias("failed"),
+        ),
+    )
+
+
 def field_observations(tables: FeedTables, layouts: dict[int, Layout] | None = None) -> DataFrame:
     """One row per distinct line and field of its layout: layout_id,
     position, name, type, text (trimmed), value (as text) and failed."""
     layouts = valid_layouts(tables) if layouts is None else layouts
-    lines = lines_declaring(tables.lines, tables.files, layouts.keys(), distinct=True)
+    lines = lines_declaring(tables.lines, tables.files, layouts, distinct=True)
     data = F.col("data")
     case = None
     as_data = data_driven_ids(layouts)
     for lid, layout in sorted(layouts.items()):
         cond = F.col("layout_id") == F.lit(lid)
         if lid in as_data:
-            arr = F.transform(
-                evaluate_fields(data, fields_literal(layout)),
-                lambda r: F.struct(
-                    r["position"].alias("position"),
-                    r["name"].alias("name"),
-                    r["type"].alias("type"),
-                    r["text"].alias("text"),
-                    r["value"].alias("value"),
-                    r["error"].isNotNull().alias("failed"),
-                ),
-            )
-            case = F.when(cond, arr) if case is None else case.when(cond, arr)
+            case = or_when(case, cond, observed(evaluate_fields(data, fields_literal(layout))))
             continue
         items = []
         for f in layout.fields:
@@ -123,8 +130,9 @@ def field_observations(tables: FeedTables, layouts: dict[int, Layout] | None = N
                     r.error.isNotNull().alias("failed"),
                 )
             )
-        arr = F.array(*items)
-        case = F.when(cond, arr) if case is None else case.when(cond, arr)
+        case = or_when(case, cond, F.array(*items))
+    if (held := held_as_data(layouts)) is not None:
+        case = or_when(case, held.isNotNull(), observed(evaluate_fields(data, held)))
     return lines.select("file_id", "line_no", "layout_id", F.inline(case))
 
 
@@ -181,7 +189,7 @@ def quarantine_rejects(spark: SparkSession, tables: FeedTables, table_path: str)
     """
     layouts = valid_layouts(tables)
     new_rows = rejected_lines(tables, layouts)
-    converted = tables.files.where(F.col("layout_id").isin(list(layouts))).select("file_id").distinct()
+    converted = layouts.file_filter(tables.files).select("file_id").distinct()
     current = read_current(spark, table_path, QUARANTINE_SCHEMA)
     merged = replace_keys(current, new_rows, ["file_id"], converted)
     version = write_snapshot(merged, table_path)
@@ -209,7 +217,7 @@ def reject_rate_by_sender_day(spark: SparkSession, tables_dir: str) -> DataFrame
     tables = FeedTables(spark, tables_dir)
     layouts = valid_layouts(tables)
     counts = per_file_counts(line_status(tables, layouts))
-    files = tables.files.where(F.col("layout_id").isin(list(layouts))).select(
+    files = layouts.file_filter(tables.files).select(
         "file_id", "sender", "business_date"
     )
     per_file = files.join(counts, "file_id", "left")
@@ -248,9 +256,9 @@ def sender_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _width_of(layout_id: Column, layouts: dict[int, Layout]) -> Column:
     case = None
     for lid, layout in sorted(layouts.items()):
-        cond = layout_id == F.lit(lid)
-        w = F.lit(layout.record_width)
-        case = F.when(cond, w) if case is None else case.when(cond, w)
+        case = or_when(case, layout_id == F.lit(lid), F.lit(layout.record_width))
+    if (held := held_as_data(layouts)) is not None:
+        case = or_when(case, held.isNotNull(), F.array_max(F.transform(held, lambda f: f["end"])))
     return case if case is not None else F.lit(None).cast("int")
 
 
@@ -259,7 +267,7 @@ def misaligned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     whose text beyond the width the conversion silently drops."""
     tables = FeedTables(spark, tables_dir)
     layouts = valid_layouts(tables)
-    lines = lines_declaring(tables.lines, tables.files, layouts.keys(), distinct=True)
+    lines = lines_declaring(tables.lines, tables.files, layouts, distinct=True)
     width = _width_of(F.col("layout_id"), layouts)
     n = F.length("data")
     beyond = F.substr(F.col("data"), F.col("record_width") + 1)
@@ -297,7 +305,7 @@ def convert_every_feed_to(spark: SparkSession, tables: FeedTables, output_path:
     layouts = valid_layouts(tables)
     staging = scratch_dir(spark, "every-feed-staging")
     counts_path = scratch_dir(spark, "every-feed-counts")
-    lines = lines_declaring(tables.lines, tables.files, layouts.keys())
+    lines = lines_declaring(tables.lines, tables.files, layouts).drop(LAYOUT_FIELDS)
     lines.write.mode("overwrite").partitionBy("layout_id").parquet(staging)
     try:
         staged = spark.read.schema(lines.schema).parquet(staging)
@@ -313,8 +321,13 @@ def convert_every_feed_to(spark: SparkSession, tables: FeedTables, output_path:
 
         # Layouts are independent jobs; running a few at once keeps the
         # cluster busy while small layouts finish.
+        # Layouts that do not fit on the driver together come in portions.
         with ThreadPoolExecutor(max_workers=CONCURRENT_LAYOUTS) as pool:
-            list(pool.map(convert_one, sorted(layouts.items())))
+            if layouts.rest is None:
+                list(pool.map(convert_one, sorted(layouts.items())))
+            else:
+                for ids in layout_portions(tables.layout_files):
+                    list(pool.map(convert_one, sorted(collect_layouts(tables.layout_files, ids).items())))
     finally:
         remove_own_folder(spark, staging)
     counts_schema = "key bigint, valid_lines bigint, rejected_lines bigint, layout_id bigint"
@@ -323,8 +336,9 @@ def convert_every_feed_to(spark: SparkSession, tables: FeedTables, output_path:
         if path_exists(spark, counts_path)
         else spark.createDataFrame([], counts_schema)
     )
-    converted = F.col("layout_id").isin(list(layouts)) if layouts else F.lit(False)
-    files = tables.files.select("file_id", "layout_id").withColumn("converted", F.coalesce(converted, F.lit(False)))
+    converted = layouts.file_filter(tables.files).select(F.col("file_id").alias("converted_id")).distinct()
+    files = tables.files.select("file_id", "layout_id").join(converted, F.col("file_id") == F.col("converted_id"), "left")
+    files = files.select("file_id", "layout_id", F.col("converted_id").isNotNull().alias("converted"))
     out = files.join(counts.drop("layout_id"), files["file_id"] == counts["key"], "left")
     return out.select(
         "file_id",

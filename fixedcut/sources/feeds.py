@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.layout import Layouts
 from .io import load_table
 
 
@@ -87,7 +88,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def files_declaring(files: DataFrame, layout_ids, extra=()) -> DataFrame:
     """``file_id``, ``layout_id`` (and ``extra`` columns) of files declaring
-    one of ``layout_ids``."""
+    one of ``layout_ids``, which may be ``Layouts``."""
+    if isinstance(layout_ids, Layouts):
+        return layout_ids.file_filter(files).select("file_id", "layout_id", *extra)
     ids = [int(i) for i in layout_ids]
     return files.where(F.col("layout_id").isin(ids)).select("file_id", "layout_id", *extra)
 
@@ -116,7 +119,8 @@ def lines_declaring(
     distinct: bool = False,
 ) -> DataFrame:
     """Lines of files declaring one of ``layout_ids``, with the file's
-    ``layout_id`` and any ``extra`` feed_files columns.
+    ``layout_id`` and any ``extra`` feed_files columns. Given ``Layouts``, the
+    lines also carry the fields of those that are held as data.
 
     With ``distinct`` each (file_id, line_no) appears once. Copies are
     dropped after the join: a file_id meets at most one files row, so copies
@@ -135,4 +139,5 @@ def lines_declaring(
     if distinct:
         joined = joined.distinct()
     tied = F.when(F.col("layout_id").isNotNull(), F.col("data")).alias("data")
-    return joined.select("file_id", "line_no", tied, "layout_id", *extra)
+    lines = joined.select("file_id", "line_no", tied, "layout_id", *extra)
+    return layout_ids.with_fields(lines) if isinstance(layout_ids, Layouts) else lines
