@@ -46,6 +46,27 @@ def missing_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_deliveries_of(FeedTables(spark, tables_dir).files)
 
 
+# The same in plain SQL (DuckDB dialect) over feed_files; the tests compare.
+MISSING_DELIVERIES_SQL = r"""
+WITH days AS (
+    SELECT DISTINCT regexp_extract(file_name, '^((?s:.)*?)_[0-9]{8}_', 1) AS feed, business_date AS day
+    FROM feed_files
+    WHERE regexp_matches(file_name, '^(?s:.)*?_[0-9]{8}_') AND business_date IS NOT NULL
+), weekdays AS (
+    SELECT feed, dayofweek(day) AS weekday, count(*) AS n, min(day) AS first, max(day) AS last
+    FROM days GROUP BY ALL
+), due AS (
+    SELECT feed, unnest(generate_series(first, (SELECT max(business_date) FROM feed_files), INTERVAL 7 DAY))::DATE AS day
+    FROM weekdays
+    WHERE n >= 2 AND 2 * n > (last - first) / 7 + 1
+), missed AS (
+    SELECT feed, list(day ORDER BY day) AS missing FROM due ANTI JOIN days USING (feed, day) GROUP BY feed
+)
+SELECT feed, count(*) AS delivered, coalesce(any_value(missing), []::DATE[]) AS missing
+FROM days LEFT JOIN missed USING (feed)
+GROUP BY feed
+"""
+
 #: Least lines on either side of a break, and the least rise of the reject share.
 BREAK_LINES, BREAK_RISE = 100, 0.1
 
