@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.fields import PAD
-from ..operators.tables import read_version, snapshot_versions, write_snapshot
+from ..operators.tables import read_current, read_version, snapshot_versions, write_snapshot
 from ..sources.feeds import FeedTables
 from ..sources.io import read_delimited, scratch_dir, write_csv
 
@@ -87,8 +87,11 @@ def branch_directory_latest_of(spark: SparkSession, extracts: DataFrame) -> Data
 
 
 def branch_directory_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current directory entry of every branch code."""
-    return branch_directory_latest_of(spark, FeedTables(spark, tables_dir).extracts)
+    """The current directory entry of every branch code, from the kept branch
+    table that all extracts are merged into."""
+    folder = scratch_dir(spark, "branch-directory-table")
+    load_extracts(spark, FeedTables(spark, tables_dir).extracts, folder)
+    return read_current(spark, f"{folder}/branches", BRANCH_TABLE_SCHEMA).drop("received_at")
 
 
 # Writer settings for the branch directory: values are written exactly, so

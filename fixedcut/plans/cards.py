@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.fields import string_field
-from ..operators.records import VALID, apply_layout, layout_field_values, layout_status, valid_records
+from ..operators.records import evaluated_once, VALID, apply_layout, layout_field_values, layout_status, valid_records
 from ..operators.tables import read_current, write_snapshot
 from ..sources.feeds import FeedTables, distinct_lines, lines_declaring
 from ..sources.io import is_complete, move_new_files, scratch_dir
@@ -20,19 +20,28 @@ def card_layouts(tables: FeedTables, versions=(1, 2)) -> dict:
     return {lid: load_layout(tables.layout_files, lid) for lid in ids}
 
 
-def valid_amounts(tables: FeedTables) -> DataFrame:
-    """txn_date, currency and amount of valid card records of both versions,
+#: Fields that say which transaction a card record is about.
+TRANSACTION = ("card_ref", "txn_date", "merchant", "mcc", "amount", "currency", "auth_code")
+
+
+def card_records(tables: FeedTables, fields=TRANSACTION, keep=()) -> DataFrame:
+    """``keep`` columns and ``fields`` of valid card records of both versions,
     each distinct line once, amount present and finite."""
     layouts = card_layouts(tables)
     lines = lines_declaring(tables.lines, tables.files, layouts.keys(), distinct=True)
     err, _ = layout_status(F.col("data"), F.col("layout_id"), layouts)
-    vals = layout_field_values(F.col("data"), F.col("layout_id"), layouts, ("txn_date", "currency", "amount"))
-    typed = lines.select(err.alias("Error"), *[vals[n].alias(n) for n in ("txn_date", "currency", "amount")])
+    vals = layout_field_values(F.col("data"), F.col("layout_id"), layouts, fields)
+    typed = evaluated_once(lines, [err.alias("Error"), *map(F.col, keep), *[vals[n].alias(n) for n in fields]])
     amount = F.col("amount")
     finite = amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
     return typed.where((F.col("Error") == F.lit(VALID)) & finite).drop("Error")
 
 
+def valid_amounts(tables: FeedTables) -> DataFrame:
+    """txn_date, currency and amount of valid card records of both versions."""
+    return card_records(tables, ("txn_date", "currency", "amount"))
+
+
 def card_txn_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily card spend per currency from valid transactions of both versions."""
     amounts = valid_amounts(FeedTables(spark, tables_dir))
