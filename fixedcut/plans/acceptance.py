@@ -12,12 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.fields import trim_text
 from ..operators.records import VALID, field_failures
 from ..operators.tables import read_version, replace_keys, snapshot_versions, write_snapshot
 from ..sources.feeds import FeedTables, distinct_lines, lines_declaring
 from ..sources.io import scratch_dir
 from .hygiene import is_blank, latest_delivery_of, manifest_reconciliation_of, trailer_count_check_of
-from .layout import layout_offsets, validate_layouts
+from .layout import layout_offsets, read_layout, validate_layouts
 from .multi import convert_every_feed_to, line_status, valid_layouts
 
 FAILURES = "array<struct<position:int,name:string,type:string,text:string,message:string>>"
@@ -131,6 +132,39 @@ def load_accepted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_accepted_to(FeedTables(spark, tables_dir), scratch_dir(spark, "accepted-files"))
 
 
+def mended_layouts(layout_files: DataFrame) -> DataFrame:
+    """``layout_files`` with slips of form mended in every body: padding around
+    cells goes, types are put in lower case, and a header row is dropped. Widths,
+    names and the order of fields stay as they are."""
+    name, width, kind = trim_text(F.col("name")), trim_text(F.col("width")), F.lower(trim_text(F.col("type")))
+    header = (F.col("position") == 1) & (F.lower(name) == "name") & (F.lower(width) == "width") & (kind == "type")
+    rows = read_layout(layout_files).where(~F.coalesce(header, F.lit(False))).select(
+        "layout_id", F.struct("position", F.to_csv(F.struct(name.alias("name"), width.alias("width"), kind.alias("type"))).alias("row")).alias("row")
+    )
+    bodies = rows.groupBy("layout_id").agg(F.array_join(F.sort_array(F.collect_list("row"))["row"], "\n").alias("body"))
+    return layout_files.drop("body").join(bodies, "layout_id", "left").withColumn("body", F.coalesce("body", F.lit("")))
+
+
+def convert_mended_to(tables: FeedTables, output_path: str) -> DataFrame:
+    """Convert the files whose declared layout is invalid only in form, one
+    folder pair per mended layout; the others keep the problem that remains."""
+    spark = tables.spark
+    invalid = validate_layouts(tables.layout_files).where("not valid").select("layout_id")
+    files = tables.files.join(invalid, "layout_id", "left_semi")
+    held = tables.holding(files.select("file_id", "layout_id"), tables.lines)
+    held.layout_files = written(
+        mended_layouts(tables.layout_files.join(invalid, "layout_id", "left_semi")), scratch_dir(spark, "mended-layouts")
+    )
+    counts = convert_every_feed_to(spark, held, output_path).select("file_id", "layout_id", "valid_lines", "rejected_lines")
+    problems = validate_layouts(held.layout_files).select("layout_id", "problem")
+    return counts.join(problems, "layout_id").select("file_id", "layout_id", "problem", "valid_lines", "rejected_lines")
+
+
+def convert_with_mended_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert files held back by slips of form in their layout."""
+    return convert_mended_to(FeedTables(spark, tables_dir), scratch_dir(spark, "mended"))
+
+
 def convert_relayed_to(tables: FeedTables, output_path: str) -> DataFrame:
     """Convert the deliveries that stand by the valid layout as wide as their
     records: the declared one if it fits, else the one with the least id."""
