@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,30 @@ def test_blocks_end_below_many_open_elements():
     assert pages.render("<div hidden><table><tr><td>" + "<b>" * 300 + "</div>x</table></div>seen") == "seen"
 
 
+def test_heads_end_with_the_first_content():
+    for head in ("<head><title>t</title>", "<head><meta charset=x><style>p {}</style>\n", "<head><title>t</title></head>"):
+        assert pages.render(head + "<body>seen") == pages.render(head + "seen") == pages.render(head + "<b>seen") == "seen"
+
+
+def test_lists_tables_and_visibility():
+    assert pages.render("<ol start=5><li>a<li value=9>b<li>c</ol>") == "5. a\n9. b\n10. c"
+    assert pages.render("<ul><li>x <td>cell</td></ul>") == "- x cell"
+    spanned = "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td colspan=2>d<td>e<tr><td rowspan=0>f<td>g<tr><td>h</table>"
+    assert pages.render(spanned).split("\n") == ["a  b", "   c", "d     e", "f  g", "   h"]
+    assert pages.render("<p style='visibility:hidden'>no <b style='visibility:visible'>yes</b> no") == "yes"
+    assert pages.render("<div hidden>no <b style='visibility:visible'>no</b></div>yes") == "yes"
+
+
+@pytest.mark.parametrize("tag", ["font", "div", "td", "b hidden"])
+def test_unclosed_tags_take_little_memory(tag):
+    page = f"<{tag}>word " * 100_000
+    tracemalloc.start()
+    words = pages.render(page).split()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(words) == (0 if "hidden" in tag else 100_000) and peak < 200e6
+
+
 def test_archives_keep_payloads_and_find_damage(spark, tmp_path):
     long = "<p>tide</p>" * 200
     rows = [(1, "http://a/", long), (2, None, "short"), (3, "http://b/", long), (4, "http://c/", "short"), (5, "u", "ü" * 9_000_000)]
