@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.records import evaluated_once
 from ..operators.tables import read_version, snapshot_versions, write_snapshot
 from ..sources.feeds import FeedTables
 from ..sources.io import scratch_dir
@@ -104,13 +105,16 @@ def same_holder_accounts_of(accounts: DataFrame) -> DataFrame:
     Names are compared once per branch, not once per account, and only those
     that share a shortened form meet; a branch of any size is spread by these.
     """
-    named = accounts.where("holder_name is not null and branch is not null").select("acct_no", "branch", plain_name(F.col("holder_name")).alias("name"))
+    named = evaluated_once(
+        accounts.where("holder_name is not null and branch is not null"),
+        [F.col("acct_no"), F.col("branch"), plain_name(F.col("holder_name")).alias("name")],
+    )
     keyed = named.select("branch", "name").distinct().withColumn("form", F.explode(without_one(F.col("name"))))
     other = keyed.select("branch", F.col("name").alias("other_name"), "form")
-    close = (
-        keyed.join(other, ["branch", "form"]).where("name < other_name").select("branch", "name", "other_name").distinct()
-        .where(one_edit_apart(F.col("name"), F.col("other_name")))
-    )
+    met = keyed.join(other, ["branch", "form"]).where("name < other_name").select("branch", "name", "other_name").distinct()
+    # Compared above the join, so that names meeting themselves cost nothing.
+    compared = evaluated_once(met, [*map(F.col, met.columns), one_edit_apart(F.col("name"), F.col("other_name")).alias("near")])
+    close = compared.where("near").drop("near")
     others = named.select("branch", F.col("name").alias("other_name"), F.col("acct_no").alias("other_acct_no"))
     alike = named.join(others.withColumnRenamed("other_name", "name"), ["branch", "name"]).where("acct_no < other_acct_no")
     similar = named.join(close, ["branch", "name"]).join(others, ["branch", "other_name"])
