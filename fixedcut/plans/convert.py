@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.records import VALID, apply_layout, rejected_records, valid_records
+from ..operators.records import VALID, apply_layout
 from ..sources.feeds import FeedTables, lines_declaring
 from ..sources.io import read_records, remove_own_folder, scratch_dir, write_csv
 from .layout import (
@@ -260,35 +260,6 @@ def convert_dup_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.valid.toDF(*unique_header(result.valid.columns))
 
 
-def order_feed_layout() -> Layout:
-    """The in-code layout of the rendered order feed."""
-    return layout_from_rows(
-        [
-            ("order_key", "10", "numeric"),
-            ("order_date", "10", "date"),
-            ("status", "1", "string"),
-            ("priority", "15", "string"),
-            ("total_price", "12", "numeric"),
-        ],
-        layout="order_feed",
-    )
-
-
-def convert_order_lines(lines: DataFrame) -> DataFrame:
-    """Typed order feed records, ``Error`` first."""
-    return apply_layout(lines, order_feed_layout())
-
-
-def valid_order_records(lines: DataFrame) -> DataFrame:
-    """Valid typed records of an order feed."""
-    return valid_records(convert_order_lines(lines))
-
-
-def rejected_order_records(lines: DataFrame) -> DataFrame:
-    """Error texts of the rejected records of an order feed."""
-    return rejected_records(convert_order_lines(lines))
-
-
 def read_back_count(spark: SparkSession, path: str) -> int:
     """Data rows in a written CSV folder, header excluded."""
     return spark.read.options(header="true", multiLine="true").csv(path).count()

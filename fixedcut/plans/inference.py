@@ -135,12 +135,12 @@ def propose_fields(profile: DataFrame) -> DataFrame:
     """Cut each file's position profile into fields.
 
     A position's dominant class is the class most of the file's lines hold
-    there. A new field starts where the dominant class changes from space or
+    there, the greatest on a tie. A new field starts where the dominant class changes from space or
     other to digit or letter, or between digit and letter runs. Windows run
     per file over the positions of its longest line.
     """
     dominant = profile.groupBy("file_id", "pos").agg(
-        F.max_by("cls", "share").alias("cls"), F.max("share").alias("share"),
+        F.max_by("cls", F.struct("share", "cls")).alias("cls"), F.max("share").alias("share"),
         F.sum(F.when(F.col("cls") == F.lit("9"), F.col("share")).otherwise(0.0)).alias("digits"),
         F.sum(F.when(F.col("cls") == F.lit("."), F.col("share")).otherwise(0.0)).alias("other"),
     )

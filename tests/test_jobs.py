@@ -6,6 +6,7 @@ import os
 import pytest
 
 from fixedcut import cli
+from fixedcut.operators.records import valid_records
 from fixedcut.plans import convert
 from fixedcut.plans.layout import LayoutError
 from fixedcut.plans.roundtrip import csv_roundtrip
@@ -85,7 +86,7 @@ def test_results_are_read_from_the_staged_records(spark, sf01):
     assert result.typed.columns == again.columns
     assert result.typed.exceptAll(again).isEmpty() and again.exceptAll(result.typed).isEmpty()
     assert result.valid.columns == [f.name for f in layout.fields]
-    assert result.valid.count() == convert.valid_records(again).count()
+    assert result.valid.count() == valid_records(again).count()
     result.release()
     assert not path_exists(spark, result.staged_path) and path_exists(spark, result.valid_path)
 
