@@ -16,7 +16,7 @@ from math import pi, sqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixedcut.llm.rows import free_name, let
+from fixedcut.llm.rows import blocks, free_name, in_order, let
 
 #: Known formats in the order in which spans of one start are listed: name,
 #: pattern, the group whose length counts, and its least length.
@@ -31,6 +31,7 @@ TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 #: Length bands begin at these lengths.
 BANDS = (20, 28, 40, 64)
 RANDOM = "random"
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int,token:string>>"
 
 
 @dataclass(frozen=True)
@@ -60,23 +61,20 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"),
         F.split(text, pattern, -1).alias("before"),
     )
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,token:string>>").alias("out"))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.char_length(x["before"])
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + F.char_length(x["before"])
         end = start + F.char_length(F.coalesce(x["whole"], F.lit("")))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), x["whole"].alias("token"))
-        keep = F.char_length(x["part"]) >= least
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(state["out"], span)).otherwise(state["out"]).alias("out"))
+        return end, F.when(F.char_length(x["part"]) >= least, F.array(span)).otherwise(F.array().cast(SPANS))
 
-    return F.aggregate(found, first, step, lambda state: state["out"])
+    return in_order(found, F.lit(0), SPANS, step)
 
 
 def known_secrets(text: Column) -> Column:
     """Spans of known formats, by start and then format. Null has none."""
     text = F.coalesce(text, F.lit(""))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,token:string>>")
-    each = [F.when(text.rlike(HINTS[k]), _spans(text, k, i, p, g, n)).otherwise(none) for i, (k, p, g, n) in enumerate(FORMATS)]
+    each = [F.when(text.rlike(HINTS[k]), _spans(text, k, i, p, g, n)).otherwise(F.array().cast(SPANS)) for i, (k, p, g, n) in enumerate(FORMATS)]
     return F.array_sort(F.concat(*each))
 
 
@@ -159,31 +157,59 @@ def all_secrets(text: Column, limits: dict[str, float]) -> Column:
         return known_secrets(text)
     bands = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
 
-    def merged(known: Column) -> Column:
-        new = F.filter(
-            odd_tokens(text),
-            lambda s: (s["doubt"] <= F.coalesce(bands[s["band"]], F.lit(-1.0))) & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
-        )
-        return F.array_sort(F.concat(known, F.transform(new, lambda s: s.dropFields("band", "doubt"))))
+    odd = F.filter(odd_tokens(text), lambda s: s["doubt"] <= F.coalesce(bands[s["band"]], F.lit(-1.0)))
+    odd = F.transform(odd, lambda s: s.dropFields("band", "doubt"))
+    return let(known_secrets(text), lambda known: F.array_sort(F.concat(known, apart_from(odd, known))))
 
-    return let(known_secrets(text), merged)
+
+def apart_from(tokens: Column, known: Column) -> Column:
+    """The spans of ``tokens``, none of which overlap, that no span of
+    ``known`` overlaps. Both are passed once, in order of their starts: a token
+    is held back until the next span shows whether it reaches into the token."""
+    none = F.array().cast(SPANS)
+
+    def step(carry: Column, x: Column) -> tuple[Column, Column]:
+        held, reach = carry["held"], carry["reach"]
+        is_token = x["kind"] == RANDOM
+        free = F.filter(held, lambda t: is_token | (t["end"] <= x["start"]))
+        now_held = F.when(is_token & (x["start"] >= reach), F.array(x)).otherwise(none)
+        now_reach = F.when(is_token, reach).otherwise(F.greatest(reach, x["end"]))
+        return F.struct(now_held.alias("held"), now_reach.alias("reach")), free
+
+    carry = F.struct(none.alias("held"), F.lit(0).alias("reach"))
+    return in_order(F.array_sort(F.concat(known, tokens)), carry, SPANS, step, lambda c: c["held"])
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """The documents with every secret replaced by ``mark``; where secrets
-    overlap, one mark stands for them. Columns are returned as given."""
+    overlap, one mark stands for them. Columns are returned as given, and so
+    are null and empty texts and repeated rows."""
     spans = free_name(docs, "spans")
     found = docs.withColumn(spans, all_secrets(F.col("text"), discovery_limits(docs.select("text"))))
-    text = F.col("text")
+    clean = without_spans(F.col("text"), F.col(spans), mark)
+    return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text"))).select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
+def without_spans(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` in place of ``spans``, given by start. The parts
+    between them are cut in blocks: finding a position in a text means reading
+    up to it, which must not happen from the beginning for every span."""
+
+    def part(start: Column, end: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), end.alias("end")))
+
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        before = F.when(s["start"] >= at, part(at, s["start"])).otherwise(F.array().cast(kind))
+        return F.greatest(at, s["end"]), before
 
-    def step(state: Column, s: Column) -> Column:
-        new = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))
-        out = F.when(s["start"] >= state["at"], new).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
+    def cut(block: Column) -> Column:
+        first = block[0]["start"]
+        around = F.substring(text, first + 1, F.element_at(block, -1)["end"] - first)
+        return let(around, lambda a: F.array_join(F.transform(block, lambda p: F.substring(a, p["start"] - first + 1, p["end"] - p["start"])), mark))
 
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(spans, first, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    kind = "array<struct<start:int,end:int>>"
+    kept = in_order(spans, F.lit(0), kind, step, lambda at: part(at, F.char_length(text)))
+    return F.array_join(F.transform(blocks(kept), cut), mark)
 
 
 def _listed(spans: Column) -> Column:

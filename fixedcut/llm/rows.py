@@ -34,3 +34,38 @@ def let(value: Column, use) -> Column:
     """``use(value)`` with ``value`` evaluated once per row, however often the
     expression built by ``use`` refers to it, also from inside lambdas."""
     return F.transform(F.array(value), use)[0]
+
+
+def in_order(items: Column, carry: Column, out_type: str, step, last=None) -> Column:
+    """The arrays that ``step`` gives for each item in turn, as one array.
+
+    ``step(carry, item)`` returns the next carry and an array of ``out_type``
+    (an array type); ``last(carry)`` gives an array to end with. Results are
+    gathered in blocks, so the time grows with the number of items and not with
+    its square, as it would if every item were appended to all before it.
+    """
+    none = F.array().cast(out_type)
+
+    def state(next_carry: Column, out: Column) -> Column:
+        return F.struct(next_carry.alias("carry"), out.alias("out"))
+
+    def add(s: Column, x: Column) -> Column:
+        next_carry, out = step(s["carry"], x)
+        return state(next_carry, F.concat(s["out"], out))
+
+    def add_block(s: Column, block: Column) -> Column:
+        done = F.aggregate(block, state(s["carry"], none), add)
+        return let(done, lambda d: state(d["carry"], F.array_append(s["out"], d["out"])))
+
+    def finish(s: Column) -> Column:
+        return F.flatten(s["out"] if last is None else F.array_append(s["out"], last(s["carry"])))
+
+    return F.aggregate(blocks(items), state(carry, F.array().cast(f"array<{out_type}>")), add_block, finish)
+
+
+def blocks(items: Column, size: int = 256) -> Column:
+    """``items`` cut into arrays of ``size``, the last one shorter."""
+    return let(items, lambda all_: F.transform(
+        F.when(F.size(all_) > 0, F.sequence(F.lit(1), F.size(all_), F.lit(size))).otherwise(F.array().cast("array<int>")),
+        lambda at: F.slice(all_, at, F.lit(size)),
+    ))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import tracemalloc
 
 import pytest
@@ -148,3 +149,38 @@ def test_items_quoted_in_part_are_found(spark):
     items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     found = decontamination.contaminated(docs, items).collect()
     assert sorted((r.doc_id, r.start) for r in found) == [(0, 40), (1, -30), (2, 50), (3, 50)]
+
+
+def test_texts_full_of_keys(spark):
+    """Overlaps, order and marks over several blocks of spans, against a plain loop."""
+    # Keys made up for the test; none is a real credential.
+    draw = random.Random(11)
+    hexes = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
+    mixed = lambda n: "".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n))
+    kinds = (lambda: hexes(32), lambda: mixed(44), lambda: "token=" + mixed(40), lambda: "é word", lambda: mixed(30) + "/" + hexes(30), lambda: "AKIA" + "Q7" * 9)
+    texts = [" ".join(draw.choice(kinds)() for _ in range(n)) for n in (1, 3, 255, 256, 257, 1500)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, "", None])], "doc_id int, text string")
+    limits = credentials.discovery_limits(docs)
+    assert limits
+    text = F.col("text")
+    found = docs.select("text", credentials.known_secrets(text).alias("known"), credentials.odd_tokens(text).alias("odd"), credentials.all_secrets(text, limits).alias("all"))
+    redacted = {r.doc_id: r.text for r in credentials.redact(docs).collect()}
+    for i, r in enumerate(found.collect()):
+        odd = [s for s in r.odd if s.doubt <= limits.get(s.band, -1) and not any(k.start < s.end and s.start < k.end for k in r.known)]
+        spans = sorted((s.start, s.rank, s.end) for s in [*r.known, *odd])
+        assert [(s.start, s.rank, s.end) for s in r["all"]] == spans
+        assert all(r.text[s.start : s.end] == s.token for s in r["all"])
+        at, parts = 0, []
+        for start, _, end in spans:
+            parts += [r.text[at:start], "[SECRET]"] if start >= at else []
+            at = max(at, end)
+        assert redacted[i] == (r.text and "".join(parts) + r.text[at:])
+
+
+def test_a_hundred_thousand_keys_take_seconds(spark):
+    # Keys made up for the test; none is a real credential.
+    keys = " ".join(f"{i * 2654435761 % 2**61:032x}" for i in range(100_000))
+    docs = spark.createDataFrame([(1, keys)], "doc_id int, text string")
+    began = time.monotonic()
+    assert credentials.redact(docs).first().text == " ".join(["[SECRET]"] * 100_000)
+    assert time.monotonic() - began < 120
