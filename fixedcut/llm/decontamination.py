@@ -16,6 +16,11 @@ from fixedcut.llm.rows import free_name, let, row_key, staged
 #: 1 keeps a word of the window, 0 ignores it. Together the two masks meet
 #: every passage of 12 words or more of which a fifth was changed.
 MASKS = ("11111", "111011")
+#: Items shorter than that leave fewer words between two changes. These masks
+#: meet each of 5 to 11 words of which a fifth was changed, wherever that is.
+SHORT, SHORT_MASKS = 12, ("1111", "10111", "11011", "11101")
+#: Fewer words prove nothing.
+LEAST = 5
 #: Words in a row of an item that prove a leak by themselves when enough of them
 #: stand in a document. Common phrases are shorter, so clean documents stay.
 PASSAGE = 20
@@ -28,7 +33,7 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def seeds(words: Column) -> Column:
+def seeds(words: Column, masks: tuple[str, ...] = MASKS) -> Column:
     """One struct (at, seed) for every window of ``words`` under every mask."""
 
     def under(mask: str) -> Column:
@@ -40,7 +45,7 @@ def seeds(words: Column) -> Column:
         )
         return F.coalesce(hashed, F.array().cast("array<struct<at:int,seed:bigint>>"))
 
-    return F.concat(*map(under, MASKS))
+    return F.concat(*map(under, masks))
 
 
 def holds_passage(found: Column, min_match: float) -> Column:
@@ -60,19 +65,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: float = 0.8)
     item_id, start (the word at which the item begins in the document) and
     matched, the share of the item's words found in their places. At least
     ``min_match`` is asked of the whole item or of some ``PASSAGE`` words in a
-    row, so items quoted in part or cut off count too. Items of fewer than five words prove nothing
-    and match no document; null texts hold no item. Repeated rows give one
-    row; a repeated item_id with several texts gives its best match.
+    row, so items quoted in part or cut off count too. Items of fewer than five
+    words prove nothing and match no document; null texts hold no item. Repeated
+    rows give one row; a repeated item_id with several texts gives its best match.
     """
     items = benchmark.select("item_id", let(words_of(F.col("text")), lambda w: w).alias("item")).distinct()
-    windows = items.select("item_id", "item", F.explode(seeds(F.col("item"))).alias("s"))
+    items = items.where(F.size("item") >= LEAST)
+    own_seeds = F.when(F.size("item") < SHORT, seeds(F.col("item"), SHORT_MASKS)).otherwise(seeds(F.col("item")))
+    windows = items.select("item_id", "item", F.explode(own_seeds).alias("s"))
     windows = staged(windows.select("item_id", "item", F.col("s.at").alias("item_at"), "s.seed"), "benchmark-windows")
     placed = windows.select("seed", F.xxhash64("item_id", "item").alias("item_key"), "item_at")
     if windows.count() <= BROADCAST_WINDOWS:
         placed = F.broadcast(placed)
+    # Documents are hashed under the masks that some item uses.
+    sizes = windows.agg(F.min(F.size("item")).alias("least"), F.max(F.size("item")).alias("most")).first()
+    masks = (MASKS if (sizes.most or 0) >= SHORT else ()) + (SHORT_MASKS if (sizes.least or SHORT) < SHORT else ())
     texts = docs.select("doc_id", row_key().alias("row_key"), "text")
     hits = (
-        texts.select("row_key", F.explode(let(words_of(F.col("text")), seeds)).alias("s"))
+        texts.select("row_key", F.explode(let(words_of(F.col("text")), lambda w: seeds(w, masks or MASKS))).alias("s"))
         .select("row_key", "s.*")
         .join(placed, "seed")
         .select("row_key", "item_key", (F.col("at") - F.col("item_at")).alias("start"))

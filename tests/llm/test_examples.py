@@ -1,5 +1,6 @@
 """Single texts, pages and archives through the parts of the operators."""
 
+import itertools
 import os
 import random
 import time
@@ -184,3 +185,27 @@ def test_a_hundred_thousand_keys_take_seconds(spark):
     began = time.monotonic()
     assert credentials.redact(docs).first().text == " ".join(["[SECRET]"] * 100_000)
     assert time.monotonic() - began < 120
+
+
+def test_masks_meet_every_item_with_a_fifth_changed():
+    for size in range(decontamination.LEAST, 23):
+        masks = decontamination.SHORT_MASKS if size < decontamination.SHORT else decontamination.MASKS
+        windows = [{at + i for i, x in enumerate(m) if x == "1"} for m in masks for at in range(size - len(m) + 1)]
+        missed = [c for c in itertools.combinations(range(size), size // 5) if all(w & set(c) for w in windows)]
+        assert not missed, (size, missed[:3])
+
+
+def test_short_items_with_changed_words_are_found(spark):
+    around = [f"x{i}" for i in range(8)]
+    items, texts, wanted = [], [], set()
+    for size in (4, 5, 7, 10, 11, 12):
+        item = [f"w{size}n{i}" for i in range(size)]
+        items.append((size, " ".join(item)))
+        for n in (size // 5, size // 5 + 1):
+            for changed in itertools.combinations(range(size), n):
+                if size >= decontamination.LEAST and n == size // 5:
+                    wanted.add((len(texts), size))
+                texts.append(" ".join(around + ["other" if i in changed else w for i, w in enumerate(item)] + around))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == wanted
