@@ -42,7 +42,12 @@ _PLAIN = re.compile(r"[^\W\d_]+")
 _TRIPLE = re.compile(r"(.)\1\1")
 #: A letter and the same again, at once or after separators.
 _DOUBLE = re.compile(r"([^\W\d_])[\W_]*+\1")
-_LETTERS_APART = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+_LETTERS_APART = re.compile(r"(?<!\S)\S(?:\s++\S){2,}(?!\S)")
+_TOGETHER = re.compile(r"[^\W_]{2}")
+#: Signs of two letters, which three letters in a row often cannot tell apart.
+_EITHER = re.compile(r"[1|]")
+#: Signs that are no digits: two of them make a token without letters a word.
+_SIGNS = re.compile(r"[@$!|+(€].*[@$!|+(€]")
 _EDGES = ".,;:?\"'()[]{}<>*#%&-_/\\…«»“”„"
 
 
@@ -68,18 +73,19 @@ def character_model(texts: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: list, doubled: bool = False) -> str:
+def restore(word: str, model: list, doubled: bool = False, one: bool = False) -> str:
     """The likeliest plain spelling of a lower-case ``word``.
 
     ``model`` is the nested list of a ``character_model``. Signs may stand for
     a letter, end a word or separate letters, and so may spaces; letters of a
     run of three or more may be repeats, and with ``doubled`` also those of a
-    pair. The result may hold spaces between words.
+    pair. The result may hold spaces between words, unless all is said to be
+    ``one`` word.
     """
     states = {(0, 0): (0.0, None)}
     for i, char in enumerate(word):
         letter = char.isalpha()
-        options = [(char, 0.0)] if letter else [(" ", ENDED if char in LEET else 0.0)] + [(x, SUBSTITUTED) for x in LEET.get(char, "")]
+        options = [(char, 0.0)] if letter else [(" ", ENDED if char in LEET else 0.0)] * (not one) + [(x, SUBSTITUTED) for x in LEET.get(char, "")]
         dropped = None
         if letter and (doubled or word[i - 2 : i] == char * 2 or word[i - 1 : i + 2] == char * 3 or word[i - 1 : i] == char and word[i - 3 : i] == char * 3):
             dropped = REPEATED
@@ -107,17 +113,25 @@ def restore(word: str, model: list, doubled: bool = False) -> str:
 
 class Features(dict):
     """Token to the features it shows: its plain words and their beginnings,
-    or only those in ``wanted``. Remembers a bounded number of tokens."""
+    or only those in ``wanted``. Remembers a bounded number of tokens.
+    ``halves`` are pairs of tokens to be read as one word."""
 
-    def __init__(self, model: np.ndarray, wanted: Iterable[str] | None = None):
+    def __init__(self, model: np.ndarray, wanted: Iterable[str] | None = None, halves: Iterable[tuple[str, str]] = ()):
         super().__init__()
+        seconds: dict = {}
+        for a, b in sorted(halves):
+            seconds.setdefault(a, []).append(b)
+        self.halves = {a: re.compile(rf"{a}(?<![^\W_]{a})\s+(?:{'|'.join(bs)})(?![^\W_])") for a, bs in seconds.items()}
         self.model, self.wanted = model.tolist(), None if wanted is None else frozenset(wanted)
 
     def __missing__(self, token: str) -> frozenset[str]:
         bare = token.strip(_EDGES)
         words = _PLAIN.findall(bare)
-        if words and (words[0] != bare or _TRIPLE.search(bare)):
+        if words and (words[0] != bare or _TRIPLE.search(bare)) or not words and _SIGNS.search(token):
+            bare = bare if words else token
             words += restore(bare, self.model).split()
+            if not LEET.keys().isdisjoint(bare) or not _TOGETHER.search(bare):
+                words += {restore(_EITHER.sub(x, bare), self.model, one=True) for x in LEET["1"]}
         if words and _DOUBLE.search(bare):
             words += restore(bare, self.model, doubled=True).split()
         found = {w for word in words for w in (word, *(f"{word[:n]}*" for n in PREFIXES if len(word) > n))}
@@ -130,7 +144,9 @@ class Features(dict):
     def of(self, text: str | None) -> frozenset[str]:
         text = (text or "").lower()
         tokens = set(text.split())
-        tokens.update(_LETTERS_APART.findall(text))
+        tokens.update(" ".join(t.split()) for t in _LETTERS_APART.findall(text))
+        for half in self.halves.keys() & tokens:
+            tokens.update("".join(t.split()) for t in self.halves[half].findall(text))
         return frozenset().union(*{self[t] for t in tokens})
 
 
@@ -202,12 +218,25 @@ def learn_lexicon(
     return lexicon, min(0.49, (sum(open_docs.values()) + 0.5) / (sum(open_docs.values()) + clean + 1))
 
 
-def toxicity(text: Column, model: np.ndarray, lexicon: dict[str, float], rest: float) -> Column:
+def split_words(labelled: DataFrame, lexicon: Iterable[str]) -> set[tuple[str, str]]:
+    """The ways to write words of the lexicon in two parts of two letters or
+    more, but for those whose parts are both words of documents that are not
+    toxic ("worth less")."""
+    ways = {(w[:i], w[i:]) for w in lexicon if w.isalpha() for i in range(2, len(w) - 1)}
+    if not ways:
+        return ways
+    parts = labelled.sparkSession.createDataFrame([(p,) for p in sorted({p for way in ways for p in way})], "word string")
+    words = labelled.where("toxic = 0").select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    plain = {r.word for r in words.join(F.broadcast(parts), "word").distinct().collect()}
+    return {way for way in ways if not plain.issuperset(way)}
+
+
+def toxicity(text: Column, model: np.ndarray, lexicon: dict[str, float], rest: float, halves: Iterable[tuple[str, str]] = ()) -> Column:
     """Chance that a text is toxic: that not all its telling words mislead."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        features = score.__dict__.setdefault("features", None) or Features(model, lexicon)
+        features = score.__dict__.setdefault("features", None) or Features(model, lexicon, halves)
         score.features = features
         return pd.Series([1 - (1 - rest) * float(np.prod([1 - lexicon[f] for f in features.of(x)])) for x in texts], dtype="float64")
 
@@ -219,7 +248,9 @@ def toxicity_of(docs: DataFrame, corpus: DataFrame, labels: DataFrame, max_label
 
     The character model counts all of ``docs``. The lexicon is learned from at
     most ``max_labelled`` labelled documents, chosen by a hash of their id, and
-    never from those that ``held_out`` keeps for testing.
+    never from those that ``held_out`` keeps for testing. Of equal texts with
+    different labels, the toxic label counts. Null and empty texts get the
+    score of texts without telling words.
     """
     model = character_model(docs.select("text"))
     chosen = (
@@ -228,8 +259,9 @@ def toxicity_of(docs: DataFrame, corpus: DataFrame, labels: DataFrame, max_label
         .orderBy(F.xxhash64("doc_id"), "toxic")
         .limit(max_labelled)
     )
-    sample = corpus.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").dropDuplicates(["text"])
-    return toxicity(F.col("text"), model, *learn_lexicon(sample, model))
+    sample = corpus.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    lexicon, rest = learn_lexicon(sample, model)
+    return toxicity(F.col("text"), model, lexicon, rest, split_words(sample, lexicon))
 
 
 def held_out() -> Column:

@@ -209,3 +209,37 @@ def test_short_items_with_changed_words_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == wanted
+
+
+def test_disguises_of_learned_words_are_restored(spark, data_root):
+    """Words of the lexicon, each disguised in many ways, inside a clean text."""
+    folder = os.path.join(data_root, "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    model = toxicity.character_model(docs.select("text"))
+    labelled = docs.join(labels.where(~toxicity.held_out()), "doc_id").select("text", "toxic")
+    lexicon, _ = toxicity.learn_lexicon(labelled, model)
+    features = toxicity.Features(model, lexicon)
+    signs = {"o": "0", "i": "1!", "e": "3", "a": "4@", "s": "5$", "t": "7+", "l": "1|"}
+    draw = random.Random(2)
+    swapped = lambda w, share: "".join(draw.choice(signs[c]) if c in signs and draw.random() < share else c for c in w)
+    ways = {
+        "few signs": lambda w: swapped(w, 0.3), "many signs": lambda w: swapped(w, 0.8),
+        "repeated": lambda w: w.replace(w[2], w[2] * 4), "dots": ".".join, "spaces": " ".join, "wide": "  ".join, "lines": "\n".join,
+    }
+    words = [w for w in lexicon if w.isascii() and w.isalpha() and len(w) > 3]
+    assert words
+    for way, disguise in ways.items():
+        found = [w in features.of(f"they say {disguise(w)} there") for w in words for _ in range(5)]
+        assert sum(found) >= 0.9 * len(found), way
+
+
+def test_words_written_in_two_parts(spark):
+    # Invented sentences around rude words.
+    rows = [("a stupid and worthless one", 1), ("it is worth less than that", 0)]
+    halves = toxicity.split_words(spark.createDataFrame(rows, "text string, toxic int"), ["stupid", "worthless", "stup*"])
+    model = toxicity.character_model(spark.createDataFrame(rows, "text string, toxic int").select("text"))
+    features = toxicity.Features(model, ["stupid", "worthless"], halves)
+    found = {t: set(features.of(t)) for t in ("so stu pid.", "stu\n pid", "worth less", "xstu pid", "stu pids", "wort hless")}
+    assert found == {"so stu pid.": {"stupid"}, "stu\n pid": {"stupid"}, "worth less": set(), "xstu pid": set(), "stu pids": set(), "wort hless": {"worthless"}}
+    assert "idiot" in toxicity.Features(model, ["idiot"]).of("1d10t") and toxicity.Features(model, ["ass"]).of("4$$, 455") == {"ass"}
+    assert not toxicity.Features(model, ["ass"]).of("455 $4.55 4,55")
