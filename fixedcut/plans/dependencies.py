@@ -33,12 +33,30 @@ def field_pairs(records: DataFrame, pairs: Sequence[tuple[str, str]], keep: Sequ
 
 def promising_pairs(records: DataFrame, fields: Sequence[str]) -> list[tuple[str, str]]:
     """Pairs of fields between which a rule could show: the first has values
-    that come twice or more on average, the second has more than one value."""
+    that come twice or more on average, the second has more than one value, and
+    not too many combinations of both occur."""
     named = F.array(*(F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields))
     values = records.select(F.explode(named).alias("v")).select("v.*").where("value is not null").groupBy("field", "value").count()
     found = {r.field: (r.distinct, r.rows) for r in values.groupBy("field").agg(F.count("*").alias("distinct"), F.sum("count").alias("rows")).collect()}
     several = [f for f in fields if found.get(f, (0, 0))[0] > 1]
-    return [(a, b) for a in several if found[a][1] >= 2 * found[a][0] for b in several if a != b]
+    pairs = [(a, b) for a in several if found[a][1] >= 2 * found[a][0] for b in several if a != b]
+    combined = combinations(records, pairs)
+    # Where a rule holds, each given value has one combination, and each break adds one at most.
+    return [(a, b) for a, b in pairs if combined[a, b][0] <= found[a][0] + (1 - KEPT_SHARE) * combined[a, b][1]]
+
+
+def combinations(records: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple[str, str], tuple[float, int]]:
+    """For each pair of fields a number that its distinct combinations exceed,
+    and the records with both values. Combinations are counted in sketches of
+    fixed size, which err by less than 1%; a tenth is taken off."""
+    if not pairs:
+        return {}
+    columns = []
+    for a, b in {tuple(sorted(p)) for p in pairs}:
+        both = F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.xxhash64(F.col(a).cast("string"), F.col(b).cast("string")))
+        columns.append(F.struct(F.lit(a), F.lit(b), F.hll_sketch_estimate(F.hll_sketch_agg(both, 14)) * 0.9, F.count(both)))
+    found = records.agg(F.array(*columns)).first()[0]
+    return {pair: (n or 0, rows) for a, b, n, rows in found for pair in ((a, b), (b, a))}
 
 
 def field_rules(counts: DataFrame) -> DataFrame:
@@ -77,8 +95,12 @@ def dependency_breaks_of(records: DataFrame, fields: Sequence[str], keep: Sequen
     write_snapshot(counted, folder)
     counts = read_current(records.sparkSession, folder, counted.schema)
     rules = field_rules(counts)
+    # Only fields with a rule are looked at again: a few names, however many records there are.
+    ruled = [tuple(r) for r in rules.select("given_field", "field").distinct().collect()]
+    if not ruled:
+        ruled, records = pairs[:1], records.limit(0)
     broken = counts.join(rules, list(PAIR)).where(~F.col("value").eqNullSafe(F.col("expected"))).drop("n")
-    return field_pairs(records, pairs, keep).join(broken, [*PAIR, "value"]).select(*keep, *PAIR, "value", "expected", "kept_share")
+    return field_pairs(records, ruled, keep).join(broken, [*PAIR, "value"]).select(*keep, *PAIR, "value", "expected", "kept_share")
 
 
 #: Fields of an account record that name something; amounts depend on nothing.
@@ -89,5 +111,9 @@ def field_dependency_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account records that break a rule between two fields which nearly all
     others keep, such as one account, one date of opening. A typing error in
     an account number shows here, though each field by itself is valid."""
-    records = account_records_of(FeedTables(spark, tables_dir)).dropDuplicates(["file_id", "line_no"])
+    found = account_records_of(FeedTables(spark, tables_dir)).select("file_id", "line_no", *NAMED).dropDuplicates(["file_id", "line_no"])
+    # Read several times, so converted and freed of copies once.
+    folder = scratch_dir(spark, "account-records")
+    write_snapshot(found, folder)
+    records = read_current(spark, folder, found.schema)
     return dependency_breaks_of(records, NAMED, ("file_id", "line_no"), scratch_dir(spark, "field-pairs"))
