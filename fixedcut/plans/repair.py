@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.fields import PAD, date_value, slice_field
+from ..functions.fields import PAD, date_value, once, slice_field
 from ..operators.records import VALID, evaluate_fields, evaluated_once, failures_of
 from ..operators.tables import read_current, snapshot_versions, write_snapshot
-from ..sources.feeds import FeedTables
+from ..sources.feeds import FeedTables, spread
 from ..sources.io import is_complete, move_new_files, scratch_dir, write_csv
 from .convert import unique_header
 from .layout import collect_layouts, layout_offsets, layout_portions
@@ -131,10 +131,14 @@ def shifted_readings(rejects: DataFrame) -> DataFrame:
         )
 
     def likeness(f: Column, text: Column, share: Column) -> Column:
-        found = traits(data, f["begin"], f["end"], text)
-        known = F.filter(share, lambda s: s["key"].isin(*found))
         unseen = F.element_at(share, -1)["value"]
-        return F.aggregate(known, unseen * len(found), lambda total, s: total + s["value"] - unseen)
+
+        def known(found: Column) -> Column:
+            seen = F.filter(share, lambda s: F.array_contains(found, s["key"]))
+            return F.aggregate(seen, unseen * F.size(found), lambda total, s: total + s["value"] - unseen)
+
+        # The traits are found once, not anew for each one that is usual.
+        return once(F.array(*traits(data, f["begin"], f["end"], text)), known)
 
     def fails(x: Column) -> Column:
         return x["r"]["error"].isNotNull()
@@ -182,7 +186,10 @@ def repair_shifted_of(tables: FeedTables, rejects: DataFrame) -> DataFrame:
     # A layout without any valid record has nothing that is usual.
     nothing = F.transform("fields", lambda f: F.struct(f["position"], F.array(F.struct(F.lit("").alias("key"), F.lit(0.0).alias("value"))).alias("share")))
     known = concerned.join(usual, "layout_id", "left").withColumn("usual", F.coalesce("usual", nothing))
-    mended = shifted_readings(rejects.select("file_id", "line_no", "layout_id", "data").join(known, "layout_id"))
+    # Rejects fill few files, but reading one anew is much work: every core takes
+    # part, and what is known of the layouts goes to them, not they to their layout.
+    lines = spread(rejects.select("file_id", "line_no", "layout_id", "data"), ("file_id", "line_no"))
+    mended = shifted_readings(lines.join(F.broadcast(known), "layout_id"))
     return mended.select(
         "file_id", "line_no", "layout_id",
         F.transform("results", lambda r: r["text"]).alias("texts"), written_values(F.col("results")).alias("values"),

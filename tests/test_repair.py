@@ -142,3 +142,11 @@ def test_ambiguous_dates_need_a_habit(spark):
         (None, "05/05/2026", "05/05/2026"), (None, "03/04/2026", "04/03/2026"),
         (None, None, None), (None, None, None), (None, None, None),
     ]
+
+
+def test_rejects_of_one_layout_are_read_by_every_core(spark, sf001):
+    tables = FeedTables(spark, sf001)
+    rejects = multi.rejected_lines(tables).where("layout_id = 101").coalesce(1)
+    found = repair.repair_shifted_of(tables, rejects)
+    places = found.select(F.spark_partition_id().alias("place")).distinct().count()
+    assert found.count() > 3 and places > 1
