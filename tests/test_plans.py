@@ -63,3 +63,13 @@ def test_line_scan_is_bounded_by_the_declaring_files(spark, sf01):
     plan = _plan(convert.typed_card_txn_records(spark, sf01))
     line_scan = next(l for l in plan.splitlines() if "FileScan" in l and "feed_lines" in l)
     assert "GreaterThanOrEqual(file_id," in line_scan and "LessThanOrEqual(file_id," in line_scan
+
+
+def cuts(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("substring(")
+
+
+def test_a_field_is_cut_once_however_many_layouts_there_are(spark, sf001):
+    tables = FeedTables(spark, sf001)
+    assert 0 < cuts(multi.line_status(tables)) <= 4
+    assert 0 < cuts(multi.field_observations(tables)) <= 4
