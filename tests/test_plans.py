@@ -73,3 +73,15 @@ def test_a_field_is_cut_once_however_many_layouts_there_are(spark, sf001):
     tables = FeedTables(spark, sf001)
     assert 0 < cuts(multi.line_status(tables)) <= 4
     assert 0 < cuts(multi.field_observations(tables)) <= 4
+
+
+def groupings(df):
+    """The columns by which each aggregate of a plan groups."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    found = [n.groupingExpressions().mkString(" ") for n in _nodes(plan) if n.nodeName() == "Aggregate"]
+    return [{column.split("#")[0] for column in keys.split()} for keys in found]
+
+
+def test_profiles_group_fields_by_their_ids_alone(spark, sf001):
+    found = groupings(multi.field_quality_profile(spark, sf001))
+    assert {"layout_id", "position", "value", "failed"} in found and not any("name" in keys for keys in found)
