@@ -85,3 +85,7 @@ def groupings(df):
 def test_profiles_group_fields_by_their_ids_alone(spark, sf001):
     found = groupings(multi.field_quality_profile(spark, sf001))
     assert {"layout_id", "position", "value", "failed"} in found and not any("name" in keys for keys in found)
+
+
+def test_sketches_need_no_search_for_copies(spark, sf001):
+    assert not any("data" in keys for keys in groupings(multi.approx_distinct_per_field(spark, sf001)))
