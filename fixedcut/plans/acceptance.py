@@ -17,7 +17,7 @@ from ..operators.records import VALID, field_failures
 from ..operators.tables import read_version, replace_keys, snapshot_versions, write_snapshot
 from ..sources.feeds import FeedTables, distinct_lines, lines_declaring
 from ..sources.io import scratch_dir
-from .hygiene import is_blank, latest_delivery_of, manifest_reconciliation_of, trailer_count_check_of
+from .hygiene import file_ends, is_blank, latest_delivery_of, manifest_status, trailer_counts
 from .layout import layout_offsets, read_layout, validate_layouts
 from .multi import convert_every_feed_to, line_status, valid_layouts
 
@@ -99,18 +99,18 @@ def load_accepted_to(tables: FeedTables, output_path: str) -> DataFrame:
     """
     files, lines = tables.files, distinct_lines(tables.lines)
     valid = validate_layouts(tables.layout_files).where("valid").select("layout_id", F.lit(True).alias("valid"))
-    manifest = manifest_reconciliation_of(files, tables.lines).select("file_id", "status")
-    trailer = trailer_count_check_of(tables.lines).select("file_id", "ok")
+    # All checks of a file's lines start from one small row, counted once.
+    ends = written(file_ends(tables.lines), f"{output_path}/file_ends")
+    received = F.coalesce(F.col("n_lines"), F.lit(0))
     problems = F.array_compact(
         F.array(
             F.when(F.col("valid").isNull(), F.lit("layout")),
-            F.when(F.col("status").isin("short", "excess"), F.lit("manifest")),
+            F.when(manifest_status(F.col("declared_lines"), received).isin("short", "excess"), F.lit("manifest")),
             F.when(~F.col("ok"), F.lit("trailer")),
         )
     )
-    last = lines.groupBy("file_id").agg(F.max("line_no").alias("last_no"))
     joined = files.join(valid, "layout_id", "left")
-    for check in (manifest, trailer, last):
+    for check in (ends.select("file_id", "n_lines", "last_no"), trailer_counts(ends).select("file_id", "ok")):
         joined = joined.join(check, "file_id", "left")
     checks = joined.select("file_id", "layout_id", "last_no", problems.alias("problems"))
     checks = written(checks.withColumn("accepted", F.size("problems") == 0), f"{output_path}/file_checks")

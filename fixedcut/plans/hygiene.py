@@ -7,7 +7,7 @@ no more than any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.fields import PAD
@@ -60,13 +60,18 @@ def manifest_reconciliation_of(files: DataFrame, lines: DataFrame) -> DataFrame:
     actual = lines.groupBy("file_id").agg(F.count_distinct("line_no").alias("actual_lines"))
     joined = files.select("file_id", "declared_lines").join(actual, "file_id", "left")
     actual_c = F.coalesce(F.col("actual_lines"), F.lit(0)).cast("bigint")
-    status = (
-        F.when(F.col("declared_lines").isNull(), F.lit("missing_manifest"))
-        .when(actual_c == F.col("declared_lines"), F.lit("match"))
-        .when(actual_c < F.col("declared_lines"), F.lit("short"))
+    status = manifest_status(F.col("declared_lines"), actual_c)
+    return joined.select("file_id", "declared_lines", actual_c.alias("actual_lines"), status.alias("status"))
+
+
+def manifest_status(declared: Column, actual: Column) -> Column:
+    """What a manifest's line count says about the lines received."""
+    return (
+        F.when(declared.isNull(), F.lit("missing_manifest"))
+        .when(actual == declared, F.lit("match"))
+        .when(actual < declared, F.lit("short"))
         .otherwise(F.lit("excess"))
     )
-    return joined.select("file_id", "declared_lines", actual_c.alias("actual_lines"), status.alias("status"))
 
 
 def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,21 +80,31 @@ def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest_reconciliation_of(t.files, t.lines)
 
 
-def trailer_count_check_of(lines: DataFrame) -> DataFrame:
-    """Trailer record counts against the records between header and trailer.
-
-    A header is line 1 starting with ``HDR`` (after one leading U+FEFF); a
-    trailer is the last line starting with ``TRL``, followed by a nine-digit
-    count. Only files with both give a row.
-    """
+def file_ends(lines: DataFrame) -> DataFrame:
+    """Per file, its lines without copies (n_lines), the greatest line number
+    (last_no) and how line 1 and the last line start."""
     # Headers and trailers show in the first 13 characters, behind one mark.
     starts = lines.withColumn("data", F.substring("data", 1, 14))
-    per_file = distinct_lines(starts).groupBy("file_id").agg(
+    return distinct_lines(starts).groupBy("file_id").agg(
         F.max("line_no").alias("last_no"),
         F.count(F.lit(1)).alias("n_lines"),
         F.max(F.when(F.col("line_no") == 1, F.col("data"))).alias("first"),
         F.max_by("data", "line_no").alias("last"),
     )
+
+
+def trailer_count_check_of(lines: DataFrame) -> DataFrame:
+    """Trailer record counts against the records between header and trailer.
+
+    A header is line 1 starting with ``HDR`` (after one leading U+FEFF); a
+    trailer is the last line starting with ``TRL``, followed by a nine-digit
+    count. Only files with both give a row.
+    """
+    return trailer_counts(file_ends(lines))
+
+
+def trailer_counts(per_file: DataFrame) -> DataFrame:
+    """:func:`trailer_count_check_of` from the :func:`file_ends`."""
     first = F.regexp_replace(F.col("first"), "\\A\ufeff", "")
     digits = F.substring(F.col("last"), 4, 9)
     count = F.when(digits.rlike(r"\A[0-9]{9}\z"), digits.cast("bigint"))

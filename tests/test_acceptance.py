@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from fixedcut.operators.tables import read_current
-from fixedcut.plans import acceptance, accounts
+from fixedcut.plans import acceptance, accounts, hygiene
 from fixedcut.sources.feeds import FeedTables
 
 LAYOUTS = [
@@ -123,3 +123,13 @@ def test_history_kept_over_runs_equals_one_computation(spark, sf001, workdir):
         assert periods == before + added - removed
         before = periods
     assert before == kept.count()
+
+
+def test_one_count_of_lines_serves_every_file_check(spark):
+    lines = {1: ["\ufeffHDR of the day", GOOD, "TRL000000001 and more"], 2: [GOOD]}
+    ends = hygiene.file_ends(tables_of(spark, [(1, "a", 1, 1, None)], lines).lines)
+    assert rows_of(ends, "file_id", "n_lines", "last_no", "first", "last") == [
+        (1, 3, 3, "\ufeffHDR of the da", "TRL000000001 a"),
+        (2, 1, 1, GOOD, GOOD),
+    ]
+    assert rows_of(hygiene.trailer_counts(ends)) == [(1, 1, 1, True)]
