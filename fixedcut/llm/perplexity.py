@@ -1,22 +1,30 @@
 """Scores of texts under a hierarchical Pitman-Yor language model.
 
-A word is drawn in the context of the word before it, of which the ending
-counts. Every context is a restaurant: the words seen in it are customers, who
-share tables, and each table sends one customer to the parent restaurant that
-all contexts share. Who shares a table is sampled by Gibbs sweeps that seat
-the customers of one word anew given all others. Probabilities are averaged
-over the samples kept.
-
-The counts of one word in all contexts lie in one row, and restaurants meet
-only in their totals. So a sweep runs over the words in parallel, and only a
-few hundred totals pass through the driver. Words are told apart by 64-bit
-hashes; among a billion words, the chance that any two share one is 3%.
+A word is drawn in the context of the word before it. Every such context is a
+restaurant: the words seen in it are customers, who share tables, and each
+table sends one customer to a parent restaurant. The parent of a word's
+restaurant belongs to the word's ending, and the endings share one parent in
+turn. Contexts are as many as there are words; none is left out or merged.
+
+The followers of one word lie in one row while they are seated, so that each
+restaurant knows its own totals. Their tables are then dealt to the rows of the
+words that followed. There, who shares a table in the parents is sampled by
+Gibbs sweeps that seat the customers of one word anew given all others, and
+probabilities are averaged over the samples kept. Only the few hundred totals
+of the endings pass through the driver.
+
+The chance of word v after word w is weight(w) * (bonus(w, v) + parent(v)). The
+weight depends on w alone, so a text's score takes it from the row of w, and
+no text is compared with the followers of its words one by one.
+
+Words are told apart by 64-bit hashes; among a billion words, the chance that
+any two share one is 3%. The contexts of one word are told apart by 40 bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
@@ -34,22 +42,31 @@ CONCENTRATION = 1.0
 BURN_IN, SAMPLES = 3, 3
 #: Texts are counted together until they hold so many bytes or documents.
 CHUNK_BYTES, CHUNK_DOCS = 12 << 20, 1 << 15
+#: Pairs of words that a task gathers before it deals them out by second word.
+HELD_PAIRS = 2_000_000
 #: Customers up to this number of a word are seated singly; later ones come in
 #: parties of a sixteenth of those seated, for whom the odds change little.
 SINGLY = 64
 
+#: In these, context is the ending of the word before and before its hash.
 COUNT = np.dtype([("context", "u1"), ("n", "<i8")])
-USE = np.dtype([("doc", "<u2"), ("context", "u1"), ("n", "<u4")])
+USE = np.dtype([("doc", "<u2"), ("context", "u1"), ("before", "<u4"), ("n", "<u4")])
+#: A word seen after another, how often, and its share of the texts it is in.
+FOLLOWER = np.dtype([("word", "<i8"), ("n", "<u4"), ("share", "<f4")])
+PAIR = np.dtype([("context", "u1"), ("before", "<u4"), ("tables", "<u4"), ("bonus", "<f4")])
+BONUS = np.dtype([("context", "u1"), ("before", "<u4"), ("bonus", "<f4")])
 SEATS = np.dtype([("context", "u1"), ("n", "<i8"), ("tables", "<i8", SAMPLES)])
 CHANCE = np.dtype([("context", "u1"), ("p", "<f4")])
 #: Tokens, known tokens, base score and score of a document.
 SUMS = np.dtype([("doc", "<u2"), ("sums", "<f8", 4)])
+#: In place of a chunk's number, these mark what the model knows of a word.
+ENDINGS, PAIRS = -2, -1
 
 
-def _uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of some texts, as hashes; their uses (document,
-    context, times) sorted by word; and where each word's uses begin. The
-    empty word, last of all, ends each text; context 0 begins it."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, as hashes, and their endings; and of
+    each token the document, the word and the word before. The empty word, last
+    of all, ends each text and comes before the next one's first word."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     doc = np.repeat(np.arange(len(texts), dtype=np.int64), pc.list_value_length(lists).to_numpy())
     tokens = lists.flatten()
@@ -63,14 +80,23 @@ def _uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside[ends] = False
     word[inside] = found.indices.to_numpy()
     endings = np.array([1 + crc32(w[-3:]) % (CONTEXTS - 1) for w in words], np.int64)
-    context = np.r_[0, endings[word[:-1]]]
-    context[ends[:-1] + 1] = 0
+    endings[-1] = 0
     doc = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(ends, prepend=-1))
-    key, times = np.unique((word << 24) | (doc << 8) | context, return_counts=True)
-    uses = np.empty(len(key), USE)
-    uses["doc"], uses["context"], uses["n"] = (key >> 8) & 0xFFFF, key & 0xFF, times
     hashes = np.frombuffer(b"".join(map(xxh3_64_digest, words)), ">u8").astype(np.uint64).view(np.int64)
-    return hashes, uses, np.searchsorted(key >> 24, np.arange(len(words) + 1))
+    return hashes, endings, doc, word, np.r_[len(words) - 1, word[:-1]]
+
+
+def _uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, as hashes; their uses (document, word
+    before, times) sorted by word; and where each word's uses begin."""
+    hashes, endings, doc, word, before = _tokens(texts)
+    order = np.lexsort((before, (word << 16) | doc))
+    word, doc, before = word[order], doc[order], before[order]
+    first = _runs(word, doc, before)
+    uses = np.empty(len(first), USE)
+    uses["doc"], uses["n"] = doc[first], np.diff(first, append=len(word))
+    uses["context"], uses["before"] = endings[before[first]], hashes[before[first]] & 0xFFFFFFFF
+    return hashes, uses, np.searchsorted(word[first], np.arange(len(hashes) + 1))
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
@@ -101,47 +127,148 @@ def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]
     return rows, np.repeat(np.arange(len(column)), np.diff(offsets) // kind.itemsize)
 
 
-def _summed(rows: np.ndarray, word: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Counts added up by word and context, and where each word's begin."""
-    key, where = np.unique(word * CONTEXTS + rows["context"], return_inverse=True)
-    out = np.empty(len(key), COUNT)
-    out["context"], out["n"] = key % CONTEXTS, np.bincount(where, rows["n"], len(key))
-    return out, np.searchsorted(key // CONTEXTS, np.arange(words + 1))
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per chunk of texts and word, with the words that followed it."""
     for _, texts in _chunks(batches):
-        words, uses, starts = _uses(texts)
-        counts, starts = _summed(uses, np.repeat(np.arange(len(words)), np.diff(starts)), len(words))
-        yield pa.RecordBatch.from_arrays([pa.array(words), _packed(counts, starts)], ["word", "counts"])
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of each word; rows come sorted by word."""
-    last = pa.array([], pa.int64()), pa.array([], pa.binary())
+        words, endings, _, word, before = _tokens(texts)
+        key, times = np.unique(before * len(words) + word, return_counts=True)
+        share = np.bincount(word, minlength=len(words)) / len(word)
+        found = np.empty(len(key), FOLLOWER)
+        after = key % len(words)
+        found["word"], found["n"], found["share"] = words[after], times, share[after]
+        starts = np.searchsorted(key // len(words), np.arange(len(words) + 1))
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(endings.astype(np.int32)), _packed(found, starts)], ["word", "context", "followers"])
+
+
+def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal rows begin."""
+    changed = np.ones(len(sorted_columns[0]), bool)
+    changed[1:] = np.any([c[1:] != c[:-1] for c in sorted_columns], axis=0)
+    return np.flatnonzero(changed)
+
+
+def _by_word(batches: Iterable[pa.RecordBatch], merge) -> Iterator[pa.RecordBatch]:
+    """``merge`` of the rows of whole words, which come sorted by word. Those
+    of a batch's last word, merged too, wait for the rest of that word."""
+    last = None
     for batch in batches:
         if batch.num_rows:
-            words, counts = (pa.concat_arrays([a, b]) for a, b in zip(last, batch.columns))
-            distinct, of = np.unique(words.to_numpy(), return_inverse=True)
-            rows, at = _unpacked(counts, COUNT)
-            merged = _packed(*_summed(rows, of[at], len(distinct)))
-            last = pa.array(distinct[-1:]), merged[-1:]
-            yield pa.RecordBatch.from_arrays([pa.array(distinct[:-1]), merged[:-1]], ["word", "counts"])
-    yield pa.RecordBatch.from_arrays(list(last), ["word", "counts"])
+            rows = batch if last is None else pa.concat_batches([last, batch])
+            merged = merge(rows)
+            last = merged[-1:]
+            if merged.num_rows > 1:
+                yield merged[:-1]
+    if last is not None:
+        yield last
+
+
+def _merge_followers(rows: pa.RecordBatch) -> pa.RecordBatch:
+    words = rows.column(0).to_numpy()
+    first = _runs(words)
+    found, at = _unpacked(rows.column(2), FOLLOWER)
+    of = np.searchsorted(first, at, side="right") - 1
+    order = np.lexsort((found["word"], of))
+    found, of = found[order], of[order]
+    start = _runs(of, found["word"])
+    merged = found[start]
+    merged["n"] = np.add.reduceat(found["n"], start, dtype=np.int64)
+    merged["share"] = np.maximum.reduceat(found["share"], start)
+    starts = np.searchsorted(of[start], np.arange(len(first) + 1))
+    return pa.RecordBatch.from_arrays([pa.array(words[first]), rows.column(1).take(pa.array(first)), _packed(merged, starts)], rows.schema.names)
+
+
+def restaurant(n: np.ndarray, share: np.ndarray, of: np.ndarray, contexts: int, rng: np.random.Generator):
+    """Seats of the words seen in each of some contexts: their tables, the
+    bonus that being seen there gives each, and the weight of each context.
+
+    ``n`` counts a word in context ``of``; ``share`` is about its chance in the
+    parent. The discount is that of the context's own words seen once and twice.
+    """
+    once, twice, kinds = (np.bincount(of[met], minlength=contexts) for met in (n == 1, n == 2, n > 0))
+    discount = np.clip((once + 3) / (once + 2 * twice + 4), 0.05, 0.95)
+    tables, again = np.ones(len(n), np.int64), np.flatnonzero(n > 1)
+    opening = (CONCENTRATION + discount * kinds)[of[again]] * share[again]
+    tables[again] = seat(n[again].astype(np.int64), opening, discount[of[again]], rng)
+    spare = CONCENTRATION + discount * np.bincount(of, tables, contexts)
+    bonus = (n - discount[of] * tables) / spare[of]
+    return tables, bonus, spare / (CONCENTRATION + np.bincount(of, n, contexts))
+
+
+def _seat_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seat the followers of each word. Gives a row per word with its count and
+    its weight as a context, and rows of pairs for the words that followed."""
+    rng, held = np.random.default_rng([2, TaskContext.get().partitionId()]), []
+    names = ["word", "n", "weight", "pairs"]
+
+    def dealt() -> pa.RecordBatch:
+        word, pairs = (np.concatenate(c) for c in zip(*held))
+        held.clear()
+        order = np.argsort(word, kind="stable")
+        word, pairs = word[order], pairs[order]
+        first = _runs(word)
+        none = np.zeros(len(first))
+        return pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(none.astype(np.int64)), pa.array(none), _packed(pairs, np.r_[first, len(word)])], names)
+
+    for batch in _by_word(batches, _merge_followers):
+        found, of = _unpacked(batch.column(2), FOLLOWER)
+        pairs = np.empty(len(found), PAIR)
+        pairs["tables"], pairs["bonus"], weight = restaurant(found["n"], found["share"], of, batch.num_rows, rng)
+        pairs["context"] = batch.column(1).to_numpy()[of]
+        pairs["before"] = (batch.column(0).to_numpy() & 0xFFFFFFFF)[of]
+        held.append((found["word"], pairs))
+        n = np.bincount(of, found["n"], batch.num_rows).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(np.log10(weight)), _packed(pairs[:0], np.zeros(len(n) + 1, int))], names)
+        if sum(len(word) for word, _ in held) > HELD_PAIRS:
+            yield dealt()
+    if held:
+        yield dealt()
+
+
+def _merge_pairs(rows: pa.RecordBatch) -> pa.RecordBatch:
+    words = rows.column(0).to_numpy()
+    first = _runs(words)
+    pairs, at = _unpacked(rows.column(3), PAIR)
+    of = np.searchsorted(first, at, side="right") - 1
+    order = np.argsort(_place(of, pairs), kind="stable")
+    starts = np.searchsorted(of[order], np.arange(len(first) + 1))
+    sums = [pa.array(np.add.reduceat(rows.column(i).to_numpy(), first)) for i in (1, 2)]
+    return pa.RecordBatch.from_arrays([pa.array(words[first]), *sums, _packed(pairs[order], starts)], rows.schema.names)
+
+
+def _place(word: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A number per use or pair that tells the word and the word before."""
+    return (word.astype(np.int64) << 40) | (rows["context"].astype(np.int64) << 32) | rows["before"]
 
 
-def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per word: the tables that it has in the restaurants of each ending,
+    and what scores need of it and its pairs."""
+    for batch in _by_word(batches, _merge_pairs):
+        pairs, word = _unpacked(batch.column(3), PAIR)
+        place = word * CONTEXTS + pairs["context"]
+        first = _runs(place)
+        counts = np.empty(len(first), COUNT)
+        counts["context"], counts["n"] = pairs["context"][first], np.add.reduceat(pairs["tables"], first, dtype=np.int64) if len(first) else 0
+        bonus = np.empty(len(pairs), BONUS)
+        for name in BONUS.names:
+            bonus[name] = pairs[name]
+        rows = np.arange(batch.num_rows + 1)
+        columns = [batch.column(0), _packed(counts, np.searchsorted(word[first], rows)), *batch.columns[1:3], _packed(bonus, np.searchsorted(word, rows))]
+        yield pa.RecordBatch.from_arrays(columns, ["word", "counts", "n", "weight", "pairs"])
+
+
+def seat(customers: np.ndarray, new: np.ndarray, discount: float | np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Tables taken by the customers of each word, seated one after another.
 
     ``new`` is the weight of a new table. A customer joins one of t tables
     that n others share with weight n - discount * t.
     """
     order = np.argsort(-customers, kind="stable")
-    customers, new = customers[order], new[order]
+    customers, new, discount = customers[order], new[order], np.broadcast_to(discount, len(order))[order]
     tables, seated = (customers > 0).astype(np.int64), 1
     while active := int(np.searchsorted(-customers, -seated)):
         weight = np.maximum(new[:active], 1e-300)
-        odds = weight / (weight + np.maximum(seated - discount * tables[:active], 1e-9))
+        odds = weight / (weight + np.maximum(seated - discount[:active] * tables[:active], 1e-9))
         party = seated // 16 if seated >= SINGLY else 1
         if party == 1:
             tables[:active] += rng.random(active) < odds
@@ -246,22 +373,27 @@ def totals_of(table: DataFrame) -> Totals:
     return Totals(own[:, 0], tables, tables.sum(axis=0), parent, discounts, int(root[1]), int(root[0]))
 
 
-def train(texts: DataFrame) -> tuple[DataFrame, Totals]:
+def train(texts: DataFrame) -> tuple[DataFrame, DataFrame, Totals]:
     """A model of ``texts`` (two columns, the second the text): a row per word
-    with its tables in each context for every sample, and the totals."""
-    counts = texts.mapInArrow(_count, "word long, counts binary").repartition("word").sortWithinPartitions("word")
-    counts = staged(counts.mapInArrow(_merge, "word long, counts binary"), "word-counts")
+    with its count, its weight as a context and its bonus after each word that
+    it was seen after; a row per word with its tables in the restaurant of each
+    ending for every sample; and the totals."""
+    follow = texts.mapInArrow(_follow, "word long, context int, followers binary").repartition("word").sortWithinPartitions("word")
+    pairs = follow.mapInArrow(_seat_followers, "word long, n long, weight double, pairs binary").repartition("word").sortWithinPartitions("word")
+    words = staged(pairs.mapInArrow(_count, "word long, counts binary, n long, weight double, pairs binary"), "word-counts")
+    counts = words.select("word", "counts")
     totals = totals_of(counts)
     seats = None
     for seed in range(2):  # the second time, with the totals that the first found
         seats = staged(counts.mapInArrow(_sweeps(totals, seed), "word long, seats binary, parents binary"), "seats")
         totals = totals_of(seats)
-    return seats, totals
+    tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return words.drop("counts"), seats, replace(totals, tokens=tokens)
 
 
 def chances(seats: DataFrame, totals: Totals) -> DataFrame:
-    """word, n (times seen), other (the parent's chance per sample) and seen:
-    the chance in each context in which the word was seen."""
+    """word, other (the chance per sample where all endings meet) and seen: the
+    chance after each ending that the word was seen after."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fallback = totals.fallback()
@@ -274,11 +406,10 @@ def chances(seats: DataFrame, totals: Totals) -> DataFrame:
             out = np.empty(len(rows), CHANCE)
             out["context"], out["p"] = rows["context"], (own + fallback[rows["context"]] * parent[word]).mean(axis=1)
             starts = np.searchsorted(word, np.arange(batch.num_rows + 1))
-            n = pa.array(np.bincount(word, rows["n"], batch.num_rows).astype(np.int64))
             other = _packed(parent.astype("<f4"), np.arange(batch.num_rows + 1) * SAMPLES)
-            yield pa.RecordBatch.from_arrays([batch.column(0), n, other, _packed(out, starts)], ["word", "n", "other", "seen"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), other, _packed(out, starts)], ["word", "other", "seen"])
 
-    return seats.mapInArrow(run, "word long, n long, other binary, seen binary")
+    return seats.mapInArrow(run, "word long, other binary, seen binary")
 
 
 def _split(kind: pa.DataType):
@@ -291,14 +422,23 @@ def _split(kind: pa.DataType):
             words, uses, starts = _uses(texts)
             carried = pa.array([None] * (len(words) - 1) + [ids.to_pylist()], pa.list_(kind))
             chunk = pa.array(np.full(len(words), first + number))
-            yield pa.RecordBatch.from_arrays([pa.array(words), chunk, _packed(uses, starts), carried], ["word", "chunk", "uses", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(words), chunk, _packed(uses, starts), carried], ["word", "chunk", "data", "ids"])
 
     return run
 
 
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted ``keys``, and where."""
+    at = np.searchsorted(keys, wanted)
+    met = at < len(keys)
+    met[met] = keys[at[met]] == wanted[met]
+    return met, at[met]
+
+
 def _score(totals: Totals, kind: pa.DataType):
     """Sums per document over the words of a partition, packed in a row per
-    chunk, with the ids of its documents where the partition holds them."""
+    chunk, with the ids of its documents where the partition holds them. What
+    the model knows of a word comes before the word's uses."""
     unknown = totals.parent(np.zeros((1, SAMPLES)), np.zeros((1, SAMPLES)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,24 +454,44 @@ def _score(totals: Totals, kind: pa.DataType):
             sums.clear()
             ids.clear()
 
+        model = None
         for batch in batches:
-            chunk, seen_n = batch.column(0).to_numpy(), np.nan_to_num(batch.column(3).to_numpy(zero_copy_only=False))
-            for row in np.flatnonzero(pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False)):
-                ids[chunk[row]] = batch.column(2)[int(row)].as_py()
-            uses, word = _unpacked(batch.column(1), USE)
-            seen, of = _unpacked(batch.column(5), CHANCE)
-            parent = np.repeat(unknown, batch.num_rows, axis=0)
-            known = np.flatnonzero(batch.column(4).is_valid().to_numpy(zero_copy_only=False))
-            parent[known] = _unpacked(batch.column(4), np.dtype("<f4"))[0].reshape(-1, SAMPLES)
+            if not batch.num_rows:
+                continue
+            if model is not None:
+                batch = pa.concat_batches([model, batch])
+            words, chunk = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            # What is known of the last word serves its uses in the next batch, too.
+            model = batch.filter(pa.array((words == words[-1]) & (chunk < 0)))
+            first = _runs(words)
+            row_word = np.repeat(np.arange(len(first)), np.diff(first, append=len(words)))
+            for row in np.flatnonzero(pc.list_value_length(batch.column(3)).to_numpy(zero_copy_only=False)):
+                ids[chunk[row]] = batch.column(3)[int(row)].as_py()
+
+            def data(kind: np.dtype, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                at = np.flatnonzero(where)
+                found, row = _unpacked(batch.column(2).take(pa.array(at)), kind)
+                return found, at[row]
+
+            uses, use_row = data(USE, chunk >= 0)
+            seen, seen_row = data(CHANCE, chunk == ENDINGS)
+            pairs, pair_row = data(BONUS, chunk == PAIRS)
+            word = row_word[use_row]
+            parent = np.repeat(unknown, len(first), axis=0)
+            known = np.flatnonzero(chunk == ENDINGS)
+            parent[row_word[known]] = _unpacked(batch.column(4).take(pa.array(known)), np.dtype("<f4"))[0].reshape(-1, SAMPLES)
             p = np.einsum("ij,ij->i", fallback[uses["context"]], parent[word]) / SAMPLES
-            keys, wanted = of * CONTEXTS + seen["context"], word * CONTEXTS + uses["context"]
-            at = np.searchsorted(keys, wanted)
-            met = at < len(keys)
-            met[met] = keys[at[met]] == wanted[met]
-            p[met] = seen["p"][at[met]]
-            n, c = uses["n"].astype(np.float64), seen_n[word]
-            values = np.stack([n, n * (c > 0), n * np.log10((c + 1) / (totals.tokens + totals.words + 1)), n * np.log10(p)], axis=1)
-            of_use = chunk[word]
+            met, at = _found(row_word[seen_row] * CONTEXTS + seen["context"], word * CONTEXTS + uses["context"])
+            p[met] = seen["p"][at]
+            met, at = _found(_place(row_word[pair_row], pairs), _place(word, uses))
+            p[met] += pairs["bonus"][at]
+            counted, weight = np.zeros(len(first)), np.zeros(len(first))
+            own = np.flatnonzero(chunk == PAIRS)
+            counted[row_word[own]] = batch.column(5).take(pa.array(own)).to_numpy()
+            weight[row_word[own]] = batch.column(6).take(pa.array(own)).to_numpy()
+            n, c = uses["n"].astype(np.float64), counted[word]
+            values = np.stack([n, n * (c > 0), n * np.log10((c + 1) / (totals.tokens + totals.words + 1)), n * (np.log10(p) + weight[word])], axis=1)
+            of_use = chunk[use_row]
             order = np.argsort(of_use, kind="stable")
             cuts = np.flatnonzero(np.r_[True, np.diff(of_use[order]) != 0, True]) if len(order) else np.array([0])
             for a, b in zip(cuts, cuts[1:]):
@@ -362,16 +522,19 @@ def _scored(kind: pa.DataType):
     return run
 
 
-def score_texts(docs: DataFrame, seats: DataFrame, totals: Totals) -> DataFrame:
+def score_texts(docs: DataFrame, words: DataFrame, seats: DataFrame, totals: Totals) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score (unigrams with one added to each
     count) and score (log10 of the model's probability) of every row of
     ``docs`` (doc_id, text). A word never seen counts as one more word."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     arrow = docs.select("doc_id").limit(0).toArrow().schema.field(0).type
-    split = docs.select("doc_id", "text").mapInArrow(_split(arrow), f"word long, chunk long, uses binary, ids array<{kind}>")
+    split = docs.select("doc_id", "text").mapInArrow(_split(arrow), f"word long, chunk long, data binary, ids array<{kind}>")
+    endings = chances(seats, totals).select("word", F.lit(ENDINGS).cast("long").alias("chunk"), F.col("seen").alias("data"), "other")
+    pairs = words.select("word", F.lit(PAIRS).cast("long").alias("chunk"), F.col("pairs").alias("data"), "n", "weight")
+    rows = split.unionByName(endings, allowMissingColumns=True).unionByName(pairs, allowMissingColumns=True)
     # Runs of null arrays are slow to hand to Python (each row passes over the run anew); empty ones are not.
     ids = F.coalesce("ids", F.array().cast(f"array<{kind}>")).alias("ids")
-    met = split.join(chances(seats, totals), "word", "left").select("chunk", "uses", ids, "n", "other", "seen")
+    met = rows.repartition("word").sortWithinPartitions("word", "chunk").select("word", "chunk", "data", ids, "other", "n", "weight")
     parts = met.mapInArrow(_score(totals, arrow), f"chunk long, sums binary, ids array<{kind}>")
     schema = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
     return parts.groupBy("chunk").applyInArrow(_scored(arrow), schema)
@@ -385,8 +548,8 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    seats, totals = train(docs.where(~held_out))
-    scores = score_texts(docs, seats, totals)
+    words, seats, totals = train(docs.where(~held_out))
+    scores = score_texts(docs, words, seats, totals)
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -168,3 +168,18 @@ def test_samples_follow_three_sweeps(monkeypatch):
     batch = pa.RecordBatch.from_arrays([pa.array([1]), counts], ["word", "counts"])
     found = next(perplexity._sweeps(totals, 0)(iter([batch])))
     assert perplexity._unpacked(found.column(1), perplexity.SEATS)[0]["tables"].tolist() == [[4, 5, 6]]
+
+
+def test_words_with_one_ending_keep_their_own_followers(spark):
+    texts = ["rising tide", "falling leaf"] * 40 + ["rising leaf"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.text: r.score for r in perplexity.score_texts(docs, *perplexity.train(docs)).join(docs, "doc_id").collect()}
+    assert found["rising tide"] > found["rising leaf"] + 1
+    assert sum(10**score for score in found.values()) < 1
+
+
+def test_chances_after_a_word_add_up_to_one():
+    n, of = np.array([1, 1, 2, 90, 1, 7]), np.array([0, 1, 1, 1, 2, 2])
+    tables, bonus, weight = perplexity.restaurant(n, np.full(6, 0.1), of, 3, np.random.default_rng(1))
+    assert (tables >= 1).all() and (tables <= n).all() and (bonus > 0).all()
+    assert np.allclose(weight * (np.bincount(of, bonus) + 1), 1)
