@@ -2,9 +2,9 @@
 
 Both jobs start from a per-file character profile: for every character
 position of its lines, the share of the lines holding a digit, a letter, a
-space or another character there. Lines are mapped to a class string with
-built-in regular expressions; equal strings of a file are counted first and
-only then taken apart by position.
+space or another character there. Each batch of lines is taken apart at once
+and gives its counts per file, position and class, so no task holds line texts
+beyond its batch, however many lines differ.
 
 ``identify_file_layout`` trains a multinomial logistic regression (Spark ML)
 on the profiles of files whose layout is declared. Layouts that describe the
@@ -15,6 +15,10 @@ cuts each undeclared file's profile where the character class changes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
@@ -40,15 +44,47 @@ def class_string(data: Column) -> Column:
     return F.regexp_replace(s, r"[^9A ]", ".")
 
 
+#: The index in CLASSES of every byte of a text whose characters are bytes.
+BYTE_CLASSES = np.array([0 if 48 <= b < 58 else 1 if 65 <= (b & 0xDF) < 91 else 2 if b == 32 else 3 for b in range(256)])
+
+
+def _count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """file_id, place (position and class in one number) and n: how many lines
+    of a batch have that class at that position. Texts are of single bytes."""
+    for batch in batches:
+        ids, texts = batch.columns
+        if not len(texts):
+            continue
+        _, offsets, data = texts.cast(pa.binary()).buffers()
+        offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+        lengths = np.diff(offsets)
+        classes = BYTE_CLASSES[np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]]
+        pos = np.arange(len(classes)) - np.repeat(offsets[:-1] - offsets[0], lengths)
+        files, of = np.unique(ids.to_numpy(), return_inverse=True)
+        width = int(lengths.max()) * len(CLASSES)
+        places = np.repeat(of * width, lengths) + pos * len(CLASSES) + classes
+        if len(files) * width <= 4 * len(places):
+            n = np.bincount(places)
+            places = np.flatnonzero(n)
+            n = n[places]
+        else:
+            places, n = np.unique(places, return_counts=True)
+        width = max(width, 1)
+        yield pa.RecordBatch.from_arrays([pa.array(files[places // width]), pa.array(places % width), pa.array(n)], ["file_id", "place", "n"])
+
+
 def position_profile(lines: DataFrame) -> DataFrame:
     """file_id, pos, cls and share: the share of a file's lines with class
     ``cls`` at 0-based position ``pos``."""
-    shapes = lines.groupBy("file_id", class_string(F.col("data")).alias("shape")).agg(F.count(F.lit(1)).alias("n"))
-    per_file = shapes.groupBy("file_id").agg(F.sum("n").alias("n_lines"))
-    chars = shapes.select("file_id", "n", F.posexplode(F.split("shape", "")).alias("pos", "cls"))
-    counts = chars.where(F.col("cls") != F.lit("")).groupBy("file_id", "pos", "cls").agg(F.sum("n").alias("n"))
+    data = F.col("data")
+    single_bytes = F.when(F.octet_length(data) == F.char_length(data), data).otherwise(class_string(data))
+    texts = lines.where(F.col("file_id").isNotNull()).select("file_id", F.coalesce(single_bytes, F.lit("")).alias("data"))
+    places = texts.mapInArrow(_count_places, "file_id long, place long, n long")
+    counts = places.groupBy("file_id", "place").agg(F.sum("n").alias("n"))
+    per_file = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    cls = F.element_at(F.array(*map(F.lit, CLASSES)), (F.col("place") % len(CLASSES) + 1).cast("int"))
     return counts.join(per_file, "file_id").select(
-        "file_id", "pos", "cls", (F.col("n") / F.col("n_lines")).alias("share")
+        "file_id", F.floor(F.col("place") / len(CLASSES)).cast("int").alias("pos"), cls.alias("cls"), (F.col("n") / F.col("n_lines")).alias("share")
     )
 
 

@@ -2,6 +2,8 @@
 the declared layouts of files whose layout is known."""
 
 import os
+import re
+from collections import Counter
 
 from fixedcut.plans import inference
 from fixedcut.plans.layout import layout_offsets
@@ -51,3 +53,18 @@ def test_undeclared_file_without_lines_gets_a_prediction(spark, workdir):
     spark.createDataFrame(lines, "file_id long, line_no long, data string").write.parquet(f"{workdir}/feed_lines.parquet")
     (row,) = inference.identify_file_layout(spark, workdir).collect()
     assert row.file_id == 3 and row.predicted_layout_id in (10, 20)
+
+
+def test_profile_counts_each_position_without_grouping_texts(spark):
+    texts = ["", "a1 -", "é²\U0001f642 x", "Z\t9", "٣4", None, "a1 -", "[`{@"]
+    lines = [(n % 2, n, text) for n, text in enumerate(texts)]
+    profile = inference.position_profile(spark.createDataFrame(lines, "file_id long, line_no long, data string"))
+    wanted = Counter()
+    for file_id, _, text in lines:
+        for pos, c in enumerate(text or ""):
+            wanted[file_id, pos, "9" if c in "0123456789" else "A" if c.isalpha() else " " if c == " " else "."] += 0.25
+    assert {(r.file_id, r.pos, r.cls): r.share for r in profile.collect()} == wanted
+    # Distinct texts would pile up in the memory of a task that groups by them.
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    keys = {re.sub(r"#.*", "", k.strip()) for found in re.findall(r"keys=\[([^\]]*)\]", plan) for k in found.split(",")}
+    assert keys == {"file_id", "place"}
