@@ -17,6 +17,10 @@ The chance of word v after word w is weight(w) * (bonus(w, v) + parent(v)). The
 weight depends on w alone, so a text's score takes it from the row of w, and
 no text is compared with the followers of its words one by one.
 
+What is known of words is large, about as large as the texts. So words whose
+hashes begin alike share a row, a block, and texts are scored in a few parts, each
+for the words of some blocks: only one part's words are dealt out at a time.
+
 Words are told apart by 64-bit hashes; among a billion words, the chance that
 any two share one is 3%. The contexts of one word are told apart by 40 bits.
 """
@@ -25,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -35,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from fixedcut.llm.rows import staged
+from fixedcut.llm.rows import row_key, staged
 
 CONTEXTS = 256
 CONCENTRATION = 1.0
@@ -48,25 +53,31 @@ HELD_PAIRS = 2_000_000
 #: parties of a sixteenth of those seated, for whom the odds change little.
 SINGLY = 64
 
+#: The first bits of a word's hash, 13 of 64, are the number of its block.
+BLOCK_BITS = 13
+#: Texts are read and scored once for each part of the blocks.
+PARTS = 3
+
 #: In these, context is the ending of the word before and before its hash.
 COUNT = np.dtype([("context", "u1"), ("n", "<i8")])
 USE = np.dtype([("doc", "<u2"), ("context", "u1"), ("before", "<u4"), ("n", "<u4")])
-#: A word seen after another, how often, and its share of the texts it is in.
-FOLLOWER = np.dtype([("word", "<i8"), ("n", "<u4"), ("share", "<f4")])
-PAIR = np.dtype([("context", "u1"), ("before", "<u4"), ("tables", "<u4"), ("bonus", "<f4")])
-BONUS = np.dtype([("context", "u1"), ("before", "<u4"), ("bonus", "<f4")])
 SEATS = np.dtype([("context", "u1"), ("n", "<i8"), ("tables", "<i8", SAMPLES)])
-CHANCE = np.dtype([("context", "u1"), ("p", "<f4")])
+#: A word of a block, and how many items of the block's other columns are its own.
+HEAD = np.dtype([("word", "<i8"), ("items", "<u4"), ("context", "u1")])
+#: How often a word was seen after another, and its share of the texts it is in.
+SEEN = np.dtype([("n", "<u4"), ("share", "<f4")])
+#: The count of a word and its weight as a context.
+OWN = np.dtype([("word", "<i8"), ("n", "<i8"), ("weight", "<f8")])
 #: Tokens, known tokens, base score and score of a document.
-SUMS = np.dtype([("doc", "<u2"), ("sums", "<f8", 4)])
-#: In place of a chunk's number, these mark what the model knows of a word.
+SUMS = np.dtype([("doc", "<u2"), ("tokens", "<u4"), ("known", "<u4"), ("base", "<f8"), ("score", "<f8")])
+#: In place of a chunk's number, these mark what the model knows of a block.
 ENDINGS, PAIRS = -2, -1
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of some texts, as hashes, and their endings; and of
-    each token the document, the word and the word before. The empty word, last
-    of all, ends each text and comes before the next one's first word."""
+    """The distinct words of some texts, as sorted hashes, and their endings; and
+    of each token the document, the word and the word before. The empty word
+    ends each text and comes before the next one's first word."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     doc = np.repeat(np.arange(len(texts), dtype=np.int64), pc.list_value_length(lists).to_numpy())
     tokens = lists.flatten()
@@ -83,42 +94,56 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     endings[-1] = 0
     doc = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(ends, prepend=-1))
     hashes = np.frombuffer(b"".join(map(xxh3_64_digest, words)), ">u8").astype(np.uint64).view(np.int64)
-    return hashes, endings, doc, word, np.r_[len(words) - 1, word[:-1]]
+    order = np.argsort(hashes)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    word = place[word]
+    return hashes[order], endings[order], doc, word, np.r_[place[-1], word[:-1]]
 
 
-def _uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _uses(texts: pa.Array, part: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words of some texts, as hashes; their uses (document, word
-    before, times) sorted by word; and where each word's uses begin."""
+    before, times) sorted by word; and where each word's uses begin. Given a
+    part, words of other parts have no uses."""
     hashes, endings, doc, word, before = _tokens(texts)
-    order = np.lexsort((before, (word << 16) | doc))
-    word, doc, before = word[order], doc[order], before[order]
-    first = _runs(word, doc, before)
-    uses = np.empty(len(first), USE)
-    uses["doc"], uses["n"] = doc[first], np.diff(first, append=len(word))
-    uses["context"], uses["before"] = endings[before[first]], hashes[before[first]] & 0xFFFFFFFF
-    return hashes, uses, np.searchsorted(word[first], np.arange(len(hashes) + 1))
+    if part is not None:
+        own = (_block(hashes) % PARTS == part)[word]
+        doc, word, before = doc[own], word[own], before[own]
+    # Below 2**63, as a chunk of many documents has few words.
+    key, times = np.unique((word * len(texts) + doc) * len(hashes) + before, return_counts=True)
+    key, before = np.divmod(key, len(hashes))
+    word, doc = np.divmod(key, len(texts))
+    uses = np.empty(len(key), USE)
+    uses["doc"], uses["n"] = doc, times
+    uses["context"], uses["before"] = endings[before], hashes[before] & 0xFFFFFFFF
+    return hashes, uses, np.searchsorted(word, np.arange(len(hashes) + 1))
+
+
+def _block(words: np.ndarray) -> np.ndarray:
+    return words >> (64 - BLOCK_BITS)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Texts with the column before them, in chunks of bounded size."""
+    """Texts with the column before them, in chunks of bounded size. A text
+    beyond that size is a chunk of its own."""
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             done = sizes[start - 1] if start else 0
-            end = min(int(np.searchsorted(sizes, done + CHUNK_BYTES)) + 1, start + CHUNK_DOCS, batch.num_rows)
+            end = min(max(int(np.searchsorted(sizes, done + CHUNK_BYTES, side="right")), start + 1), start + CHUNK_DOCS)
             yield batch.column(0).slice(start, end - start), batch.column(1).slice(start, end - start)
             start = end
 
 
 def _packed(rows: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Runs of a structured array as binary values."""
+    """Runs of an array as binary values."""
     offsets = pa.array((starts * rows.itemsize).astype(np.int32)).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(rows).tobytes())])
 
 
 def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The structured rows of a binary column, and the value each is from."""
+    """The items of a binary column, and the value each is from."""
     if not len(column):
         return np.empty(0, kind), np.empty(0, np.int64)
     _, offsets, data = column.cast(pa.binary()).buffers()
@@ -127,17 +152,27 @@ def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]
     return rows, np.repeat(np.arange(len(column)), np.diff(offsets) // kind.itemsize)
 
 
+def _in_blocks(words: np.ndarray, items: np.ndarray, contexts: np.ndarray | int = 0) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """A row per block of some sorted words: its number, its words with how many
+    items each has, and where the items of each row begin."""
+    block = _block(words)
+    first = _runs(block)
+    heads = np.empty(len(words), HEAD)
+    heads["word"], heads["items"], heads["context"] = words, items, contexts
+    bounds = np.r_[first, len(words)]
+    return pa.array(block[first].astype(np.int32)), _packed(heads, bounds), np.r_[0, np.cumsum(items, dtype=np.int64)][bounds]
+
+
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per chunk of texts and word, with the words that followed it."""
+    """A row per chunk of texts and block, with the words that followed each."""
     for _, texts in _chunks(batches):
         words, endings, _, word, before = _tokens(texts)
         key, times = np.unique(before * len(words) + word, return_counts=True)
-        share = np.bincount(word, minlength=len(words)) / len(word)
-        found = np.empty(len(key), FOLLOWER)
-        after = key % len(words)
-        found["word"], found["n"], found["share"] = words[after], times, share[after]
-        starts = np.searchsorted(key // len(words), np.arange(len(words) + 1))
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(endings.astype(np.int32)), _packed(found, starts)], ["word", "context", "followers"])
+        first, after = np.divmod(key, len(words))
+        seen = np.empty(len(key), SEEN)
+        seen["n"], seen["share"] = times, (np.bincount(word, minlength=len(words)) / len(word))[after]
+        block, heads, starts = _in_blocks(words, np.bincount(first, minlength=len(words)), endings)
+        yield pa.RecordBatch.from_arrays([block, heads, _packed(words[after], starts), _packed(seen, starts)], ["block", "heads", "after", "seen"])
 
 
 def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
@@ -147,34 +182,40 @@ def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-def _by_word(batches: Iterable[pa.RecordBatch], merge) -> Iterator[pa.RecordBatch]:
-    """``merge`` of the rows of whole words, which come sorted by word. Those
-    of a batch's last word, merged too, wait for the rest of that word."""
-    last = None
+def _small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, as a row holds a whole block of words."""
     for batch in batches:
-        if batch.num_rows:
-            rows = batch if last is None else pa.concat_batches([last, batch])
-            merged = merge(rows)
-            last = merged[-1:]
-            if merged.num_rows > 1:
-                yield merged[:-1]
+        for start in range(0, batch.num_rows, 1024):
+            yield batch.slice(start, 1024)
+
+
+def _by_block(batches: Iterable[pa.RecordBatch], merge) -> Iterator[pa.RecordBatch]:
+    """``merge`` of the rows of whole blocks, which come sorted by block. That of
+    a batch's last block, merged too, waits for the rest of that block."""
+    last = None
+    for batch in _small(batches):
+        merged = merge(batch if last is None else pa.concat_batches([last, batch]))
+        last = merged[-1:]
+        if merged.num_rows > 1:
+            yield merged[:-1]
     if last is not None:
         yield last
 
 
 def _merge_followers(rows: pa.RecordBatch) -> pa.RecordBatch:
-    words = rows.column(0).to_numpy()
-    first = _runs(words)
-    found, at = _unpacked(rows.column(2), FOLLOWER)
-    of = np.searchsorted(first, at, side="right") - 1
-    order = np.lexsort((found["word"], of))
-    found, of = found[order], of[order]
-    start = _runs(of, found["word"])
-    merged = found[start]
-    merged["n"] = np.add.reduceat(found["n"], start, dtype=np.int64)
-    merged["share"] = np.maximum.reduceat(found["share"], start)
-    starts = np.searchsorted(of[start], np.arange(len(first) + 1))
-    return pa.RecordBatch.from_arrays([pa.array(words[first]), rows.column(1).take(pa.array(first)), _packed(merged, starts)], rows.schema.names)
+    heads = _unpacked(rows.column(1), HEAD)[0]
+    after, seen = _unpacked(rows.column(2), np.dtype("<i8"))[0], _unpacked(rows.column(3), SEEN)[0]
+    of = np.repeat(np.arange(len(heads)), heads["items"])
+    order = np.lexsort((after, heads["word"][of]))
+    of, after, seen = of[order], after[order], seen[order]
+    word = heads["word"][of]
+    start = _runs(word, after)
+    merged = np.empty(len(start), SEEN)
+    merged["n"] = np.add.reduceat(seen["n"], start, dtype=np.int64)
+    merged["share"] = np.maximum.reduceat(seen["share"], start)
+    first = _runs(word[start])
+    block, heads, starts = _in_blocks(word[start][first], np.diff(first, append=len(start)), heads["context"][of[start][first]])
+    return pa.RecordBatch.from_arrays([block, heads, _packed(after[start], starts), _packed(merged, starts)], schema=rows.schema)
 
 
 def restaurant(n: np.ndarray, share: np.ndarray, of: np.ndarray, contexts: int, rng: np.random.Generator):
@@ -195,66 +236,64 @@ def restaurant(n: np.ndarray, share: np.ndarray, of: np.ndarray, contexts: int,
 
 
 def _seat_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seat the followers of each word. Gives a row per word with its count and
-    its weight as a context, and rows of pairs for the words that followed."""
+    """Seat the followers of each word. Gives rows with the count of each word
+    and its weight as a context, and rows of pairs in the blocks of the words
+    that followed: the word before, its tables there and its bonus."""
     rng, held = np.random.default_rng([2, TaskContext.get().partitionId()]), []
-    names = ["word", "n", "weight", "pairs"]
+    names = ["block", "heads", "contexts", "befores", "tables", "bonus", "own", "tokens"]
 
     def dealt() -> pa.RecordBatch:
-        word, pairs = (np.concatenate(c) for c in zip(*held))
+        word, *columns = (np.concatenate(c) for c in zip(*held))
         held.clear()
         order = np.argsort(word, kind="stable")
-        word, pairs = word[order], pairs[order]
+        word = word[order]
         first = _runs(word)
-        none = np.zeros(len(first))
-        return pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(none.astype(np.int64)), pa.array(none), _packed(pairs, np.r_[first, len(word)])], names)
-
-    for batch in _by_word(batches, _merge_followers):
-        found, of = _unpacked(batch.column(2), FOLLOWER)
-        pairs = np.empty(len(found), PAIR)
-        pairs["tables"], pairs["bonus"], weight = restaurant(found["n"], found["share"], of, batch.num_rows, rng)
-        pairs["context"] = batch.column(1).to_numpy()[of]
-        pairs["before"] = (batch.column(0).to_numpy() & 0xFFFFFFFF)[of]
-        held.append((found["word"], pairs))
-        n = np.bincount(of, found["n"], batch.num_rows).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(np.log10(weight)), _packed(pairs[:0], np.zeros(len(n) + 1, int))], names)
-        if sum(len(word) for word, _ in held) > HELD_PAIRS:
+        block, heads, starts = _in_blocks(word[first], np.diff(first, append=len(word)))
+        columns = [_packed(c[order], starts) for c in columns]
+        return pa.RecordBatch.from_arrays([block, heads, *columns, pa.nulls(len(block), pa.binary()), pa.array(np.zeros(len(block), np.int64))], names)
+
+    for batch in _by_block(batches, _merge_followers):
+        heads, row = _unpacked(batch.column(1), HEAD)
+        after, seen = _unpacked(batch.column(2), np.dtype("<i8"))[0], _unpacked(batch.column(3), SEEN)[0]
+        of = np.repeat(np.arange(len(heads)), heads["items"])
+        tables, bonus, weight = restaurant(seen["n"], seen["share"], of, len(heads), rng)
+        held.append((after, heads["context"][of], (heads["word"] & 0xFFFFFFFF).astype("<u4")[of], tables, bonus.astype("<f4")))
+        own = np.empty(len(heads), OWN)
+        own["word"], own["n"], own["weight"] = heads["word"], np.bincount(of, seen["n"], len(heads)), np.log10(weight)
+        tokens = np.bincount(row, own["n"], batch.num_rows).astype(np.int64)
+        none = [pa.nulls(batch.num_rows, pa.binary())] * 5
+        yield pa.RecordBatch.from_arrays([batch.column(0), *none, _packed(own, np.searchsorted(row, np.arange(batch.num_rows + 1))), pa.array(tokens)], names)
+        if sum(len(word) for word, *_ in held) > HELD_PAIRS:
             yield dealt()
     if held:
         yield dealt()
 
 
-def _merge_pairs(rows: pa.RecordBatch) -> pa.RecordBatch:
-    words = rows.column(0).to_numpy()
-    first = _runs(words)
-    pairs, at = _unpacked(rows.column(3), PAIR)
-    of = np.searchsorted(first, at, side="right") - 1
-    order = np.argsort(_place(of, pairs), kind="stable")
-    starts = np.searchsorted(of[order], np.arange(len(first) + 1))
-    sums = [pa.array(np.add.reduceat(rows.column(i).to_numpy(), first)) for i in (1, 2)]
-    return pa.RecordBatch.from_arrays([pa.array(words[first]), *sums, _packed(pairs[order], starts)], rows.schema.names)
+def _merge_tables(rows: pa.RecordBatch) -> pa.RecordBatch:
+    heads = _unpacked(rows.column(1), HEAD)[0]
+    word = np.repeat(heads["word"], heads["items"])
+    contexts, tables = _unpacked(rows.column(2), np.dtype("u1"))[0], _unpacked(rows.column(3), np.dtype("<i8"))[0]
+    order = np.lexsort((contexts, word))
+    word, contexts = word[order], contexts[order]
+    start = _runs(word, contexts)
+    first = _runs(word[start])
+    block, heads, starts = _in_blocks(word[start][first], np.diff(first, append=len(start)))
+    return pa.RecordBatch.from_arrays([block, heads, _packed(contexts[start], starts), _packed(np.add.reduceat(tables[order], start), starts)], schema=rows.schema)
 
 
-def _place(word: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """A number per use or pair that tells the word and the word before."""
-    return (word.astype(np.int64) << 40) | (rows["context"].astype(np.int64) << 32) | rows["before"]
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per word: the tables that it has in the restaurants of each ending."""
+    for batch in _by_block(batches, _merge_tables):
+        heads = _unpacked(batch.column(1), HEAD)[0]
+        contexts, tables = _unpacked(batch.column(2), np.dtype("u1"))[0], _unpacked(batch.column(3), np.dtype("<i8"))[0]
+        counts = np.empty(len(contexts), COUNT)
+        counts["context"], counts["n"] = contexts, tables
+        yield pa.RecordBatch.from_arrays([pa.array(heads["word"]), _packed(counts, np.r_[0, np.cumsum(heads["items"], dtype=np.int64)])], ["word", "counts"])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per word: the tables that it has in the restaurants of each ending,
-    and what scores need of it and its pairs."""
-    for batch in _by_word(batches, _merge_pairs):
-        pairs, word = _unpacked(batch.column(3), PAIR)
-        place = word * CONTEXTS + pairs["context"]
-        first = _runs(place)
-        counts = np.empty(len(first), COUNT)
-        counts["context"], counts["n"] = pairs["context"][first], np.add.reduceat(pairs["tables"], first, dtype=np.int64) if len(first) else 0
-        bonus = np.empty(len(pairs), BONUS)
-        for name in BONUS.names:
-            bonus[name] = pairs[name]
-        rows = np.arange(batch.num_rows + 1)
-        columns = [batch.column(0), _packed(counts, np.searchsorted(word[first], rows)), *batch.columns[1:3], _packed(bonus, np.searchsorted(word, rows))]
-        yield pa.RecordBatch.from_arrays(columns, ["word", "counts", "n", "weight", "pairs"])
+def _place(word: np.ndarray, contexts: np.ndarray, befores: np.ndarray) -> np.ndarray:
+    """A number per use or pair that tells the word and the word before."""
+    return (word.astype(np.int64) << 40) | (contexts.astype(np.int64) << 32) | befores
 
 
 def seat(customers: np.ndarray, new: np.ndarray, discount: float | np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -373,27 +412,31 @@ def totals_of(table: DataFrame) -> Totals:
     return Totals(own[:, 0], tables, tables.sum(axis=0), parent, discounts, int(root[1]), int(root[0]))
 
 
+def _dealt(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.repartition("block").sortWithinPartitions("block", *order)
+
+
 def train(texts: DataFrame) -> tuple[DataFrame, DataFrame, Totals]:
-    """A model of ``texts`` (two columns, the second the text): a row per word
-    with its count, its weight as a context and its bonus after each word that
-    it was seen after; a row per word with its tables in the restaurant of each
-    ending for every sample; and the totals."""
-    follow = texts.mapInArrow(_follow, "word long, context int, followers binary").repartition("word").sortWithinPartitions("word")
-    pairs = follow.mapInArrow(_seat_followers, "word long, n long, weight double, pairs binary").repartition("word").sortWithinPartitions("word")
-    words = staged(pairs.mapInArrow(_count, "word long, counts binary, n long, weight double, pairs binary"), "word-counts")
-    counts = words.select("word", "counts")
-    totals = totals_of(counts)
-    seats = None
-    for seed in range(2):  # the second time, with the totals that the first found
-        seats = staged(counts.mapInArrow(_sweeps(totals, seed), "word long, seats binary, parents binary"), "seats")
-        totals = totals_of(seats)
-    tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return words.drop("counts"), seats, replace(totals, tokens=tokens)
+    """A model of ``texts`` (two columns, the second the text): rows of blocks
+    with the count of each word, its weight as a context and its bonus after
+    each word that it was seen after; a row per word with its tables in the
+    restaurant of each ending for every sample; and the totals."""
+    follow = _dealt(texts.mapInArrow(_follow, "block int, heads binary, after binary, seen binary"))
+    pairs = "block int, heads binary, contexts binary, befores binary, tables binary, bonus binary, own binary, tokens long"
+    words = staged(follow.mapInArrow(_seat_followers, pairs), "word-pairs", free_shuffles=True)
+    tables = _dealt(words.where("heads is not null").select("block", "heads", "contexts", "tables"))
+    counts = staged(tables.mapInArrow(_count, "word long, counts binary"), "word-counts", free_shuffles=True)
+    schema = "word long, seats binary, parents binary"
+    totals = totals_of(counts.mapInArrow(_sweeps(totals_of(counts), 0), schema))
+    # The second time, with the totals that the first found.
+    seats = staged(counts.mapInArrow(_sweeps(totals, 1), schema), "seats")
+    tokens = words.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    return words.drop("tables", "tokens"), seats, replace(totals_of(seats), tokens=tokens)
 
 
 def chances(seats: DataFrame, totals: Totals) -> DataFrame:
-    """word, other (the chance per sample where all endings meet) and seen: the
-    chance after each ending that the word was seen after."""
+    """Rows of blocks with the chance of each word after each ending that it was
+    seen after (values), and where all endings meet, per sample (extra)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fallback = totals.fallback()
@@ -403,26 +446,31 @@ def chances(seats: DataFrame, totals: Totals) -> DataFrame:
             sent = np.stack([np.bincount(word, rows["tables"][:, s], batch.num_rows) for s in range(SAMPLES)], axis=1)
             parent = totals.parent(sent, parents)
             own = (rows["n"][:, None] - totals.discounts[0] * rows["tables"]) / (CONCENTRATION + totals.customers[rows["context"]])[:, None]
-            out = np.empty(len(rows), CHANCE)
-            out["context"], out["p"] = rows["context"], (own + fallback[rows["context"]] * parent[word]).mean(axis=1)
-            starts = np.searchsorted(word, np.arange(batch.num_rows + 1))
-            other = _packed(parent.astype("<f4"), np.arange(batch.num_rows + 1) * SAMPLES)
-            yield pa.RecordBatch.from_arrays([batch.column(0), other, _packed(out, starts)], ["word", "other", "seen"])
+            p = (own + fallback[rows["context"]] * parent[word]).mean(axis=1).astype("<f4")
+            words = batch.column(0).to_numpy()
+            block, heads, starts = _in_blocks(words, np.bincount(word, minlength=len(words)))
+            other = _packed(parent.astype("<f4"), np.r_[_runs(_block(words)), len(words)] * SAMPLES)
+            yield pa.RecordBatch.from_arrays([block, heads, _packed(rows["context"], starts), _packed(p, starts), other], ["block", "heads", "contexts", "values", "extra"])
 
-    return seats.mapInArrow(run, "word long, other binary, seen binary")
+    return seats.mapInArrow(run, "block int, heads binary, contexts binary, values binary, extra binary")
 
 
-def _split(kind: pa.DataType):
-    """A row per chunk and word with its uses; the row of the empty word, which
-    every text has once, also carries the ids of the chunk's documents."""
+def _split(kind: pa.DataType, part: int):
+    """A row per chunk and block of the part with the uses of its words, and one
+    per chunk with the ids of its documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
+        task = TaskContext.get().partitionId()
+        names = ["block", "chunk", "heads", "contexts", "befores", "values", "extra", "ids"]
         for number, (ids, texts) in enumerate(_chunks(batches)):
-            words, uses, starts = _uses(texts)
-            carried = pa.array([None] * (len(words) - 1) + [ids.to_pylist()], pa.list_(kind))
-            chunk = pa.array(np.full(len(words), first + number))
-            yield pa.RecordBatch.from_arrays([pa.array(words), chunk, _packed(uses, starts), carried], ["word", "chunk", "data", "ids"])
+            chunk = (task << 32) + number
+            words, uses, starts = _uses(texts, part)
+            items = np.diff(starts)
+            block, heads, starts = _in_blocks(words[items > 0], items[items > 0])
+            columns = [_packed(uses[name], starts) for name in ("context", "before", "doc", "n")]
+            yield pa.RecordBatch.from_arrays([block, pa.array(np.full(len(block), chunk)), heads, *columns, pa.nulls(len(block), pa.list_(kind))], names)
+            none = [pa.nulls(1, pa.binary())] * 5
+            yield pa.RecordBatch.from_arrays([pa.array([(task + number) % (1 << BLOCK_BITS - 1)], pa.int32()), pa.array([chunk]), *none, pa.array([ids.to_pylist()], pa.list_(kind))], names)
 
     return run
 
@@ -437,70 +485,80 @@ def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _score(totals: Totals, kind: pa.DataType):
     """Sums per document over the words of a partition, packed in a row per
-    chunk, with the ids of its documents where the partition holds them. What
-    the model knows of a word comes before the word's uses."""
+    chunk, and the ids of the documents of some chunks. What the model knows of
+    a block comes before the uses of its words."""
     unknown = totals.parent(np.zeros((1, SAMPLES)), np.zeros((1, SAMPLES)))
+    names = ["chunk", "sums", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fallback, sums, ids = totals.fallback(), {}, {}
+        fallback, sums = totals.fallback(), {}
 
         def flushed() -> Iterator[pa.RecordBatch]:
             for chunk, found in sums.items():
                 docs = np.flatnonzero(found[:, 0])
                 packed = np.empty(len(docs), SUMS)
-                packed["doc"], packed["sums"] = docs, found[docs]
-                columns = [pa.array([chunk]), pa.array([packed.tobytes()]), pa.array([ids.get(chunk, [])], pa.list_(kind))]
-                yield pa.RecordBatch.from_arrays(columns, ["chunk", "sums", "ids"])
+                packed["doc"] = docs
+                for i, name in enumerate(SUMS.names[1:]):
+                    packed[name] = found[docs, i]
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([packed.tobytes()]), pa.array([[]], pa.list_(kind))], names)
             sums.clear()
-            ids.clear()
 
         model = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _small(batches):
+            named = batch.filter(pc.greater(pc.list_value_length(batch.column(7)), 0))
+            if named.num_rows:
+                yield pa.RecordBatch.from_arrays([named.column(1), pa.array([b""] * named.num_rows), pa.array(named.column(7).to_pylist(), pa.list_(kind))], names)
+            batch = batch.select(list(range(7)))
             if model is not None:
                 batch = pa.concat_batches([model, batch])
-            words, chunk = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            # What is known of the last word serves its uses in the next batch, too.
-            model = batch.filter(pa.array((words == words[-1]) & (chunk < 0)))
-            first = _runs(words)
-            row_word = np.repeat(np.arange(len(first)), np.diff(first, append=len(words)))
-            for row in np.flatnonzero(pc.list_value_length(batch.column(3)).to_numpy(zero_copy_only=False)):
-                ids[chunk[row]] = batch.column(3)[int(row)].as_py()
-
-            def data(kind: np.dtype, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                at = np.flatnonzero(where)
-                found, row = _unpacked(batch.column(2).take(pa.array(at)), kind)
-                return found, at[row]
-
-            uses, use_row = data(USE, chunk >= 0)
-            seen, seen_row = data(CHANCE, chunk == ENDINGS)
-            pairs, pair_row = data(BONUS, chunk == PAIRS)
-            word = row_word[use_row]
-            parent = np.repeat(unknown, len(first), axis=0)
-            known = np.flatnonzero(chunk == ENDINGS)
-            parent[row_word[known]] = _unpacked(batch.column(4).take(pa.array(known)), np.dtype("<f4"))[0].reshape(-1, SAMPLES)
-            p = np.einsum("ij,ij->i", fallback[uses["context"]], parent[word]) / SAMPLES
-            met, at = _found(row_word[seen_row] * CONTEXTS + seen["context"], word * CONTEXTS + uses["context"])
-            p[met] = seen["p"][at]
-            met, at = _found(_place(row_word[pair_row], pairs), _place(word, uses))
-            p[met] += pairs["bonus"][at]
-            counted, weight = np.zeros(len(first)), np.zeros(len(first))
-            own = np.flatnonzero(chunk == PAIRS)
-            counted[row_word[own]] = batch.column(5).take(pa.array(own)).to_numpy()
-            weight[row_word[own]] = batch.column(6).take(pa.array(own)).to_numpy()
-            n, c = uses["n"].astype(np.float64), counted[word]
+            block, chunk = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            # What is known of the last block serves its uses in the next batch, too.
+            model = batch.filter(pa.array((block == block[-1]) & (chunk < 0)))
+
+            def items(where: np.ndarray, *kinds: str | np.dtype) -> tuple[np.ndarray, ...]:
+                """The words of some rows, the row of each, and the other columns."""
+                rows = batch.filter(pa.array(where))
+                heads, row = _unpacked(rows.column(2), HEAD)
+                return heads, row, *(_unpacked(rows.column(3 + i), np.dtype(k))[0] for i, k in enumerate(kinds) if k)
+
+            heads, _, contexts, chance, other = items(chunk == ENDINGS, "u1", "", "<f4", "<f4")
+            order = np.argsort(heads["word"], kind="stable")
+            known = heads["word"][order]
+            parent = np.concatenate([other.reshape(-1, SAMPLES)[order], unknown])
+
+            def numbered(heads: np.ndarray) -> np.ndarray:
+                """The number of each item's word among those known; unknown ones share the last."""
+                met, at = _found(known, heads["word"])
+                number = np.full(len(heads), len(known))
+                number[met] = at
+                return np.repeat(number, heads["items"])
+
+            endings = numbered(heads) * CONTEXTS + contexts
+            ending_order = np.argsort(endings, kind="stable")
+            heads, _, contexts, befores, bonus, own = items(chunk == PAIRS, "u1", "<u4", "<f4", OWN)
+            pairs = _place(numbered(heads), contexts, befores)
+            pair_order = np.argsort(pairs, kind="stable")
+            counted, weight = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
+            at = np.searchsorted(known, own["word"])
+            counted[at], weight[at] = own["n"], own["weight"]
+
+            heads, row, contexts, befores, doc, n = items(chunk >= 0, "u1", "<u4", "<u2", "<u4")
+            word, of_use = numbered(heads), np.repeat(chunk[chunk >= 0][row], heads["items"])
+            p = np.einsum("ij,ij->i", fallback[contexts], parent[word]) / SAMPLES
+            met, at = _found(endings[ending_order], word * CONTEXTS + contexts)
+            p[met] = chance[ending_order][at]
+            met, at = _found(pairs[pair_order], _place(word, contexts, befores))
+            p[met] += bonus[pair_order][at]
+            c = counted[word]
             values = np.stack([n, n * (c > 0), n * np.log10((c + 1) / (totals.tokens + totals.words + 1)), n * (np.log10(p) + weight[word])], axis=1)
-            of_use = chunk[use_row]
             order = np.argsort(of_use, kind="stable")
-            cuts = np.flatnonzero(np.r_[True, np.diff(of_use[order]) != 0, True]) if len(order) else np.array([0])
+            cuts = np.r_[_runs(of_use[order]), len(order)]
             for a, b in zip(cuts, cuts[1:]):
                 rows = order[a:b]
-                doc = uses["doc"][rows]
                 found = sums.setdefault(int(of_use[rows[0]]), np.zeros((0, 4)))
-                if (more := int(doc.max()) + 1 - len(found)) > 0:
+                if (more := int(doc[rows].max()) + 1 - len(found)) > 0:
                     found = np.concatenate([found, np.zeros((more, 4))])
-                found += np.stack([np.bincount(doc, values[rows, i], len(found)) for i in range(4)], axis=1)
+                found += np.stack([np.bincount(doc[rows], values[rows, i], len(found)) for i in range(4)], axis=1)
                 sums[int(of_use[rows[0]])] = found
             if sum(map(len, sums.values())) > 1_000_000:
                 yield from flushed()
@@ -510,14 +568,14 @@ def _score(totals: Totals, kind: pa.DataType):
 
 
 def _scored(kind: pa.DataType):
-    """The documents of a chunk, whose words were scored in several parts."""
+    """The documents of a chunk, whose words were scored in several tasks."""
 
     def run(parts: pa.Table) -> pa.Table:
         found = np.frombuffer(b"".join(parts["sums"].to_pylist()), SUMS)
-        ids = [i for own in parts["ids"].to_pylist() for i in own]
-        tokens, known, base, score = (np.bincount(found["doc"], found["sums"][:, i], len(ids)) for i in range(4))
-        columns = [pa.array(ids, kind), pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)]
-        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        ids = pa.array([i for own in parts["ids"].to_pylist() for i in own], kind)
+        tokens, known, base, score = (np.bincount(found["doc"], found[name], len(ids)) for name in SUMS.names[1:])
+        columns = [*ids.flatten(), *(pa.array(c.astype(np.int64)) for c in (tokens, known)), *(pa.array(c.astype(np.float64)) for c in (base, score))]
+        return pa.table(columns, ["doc_id", "row", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
@@ -526,18 +584,29 @@ def score_texts(docs: DataFrame, words: DataFrame, seats: DataFrame, totals: Tot
     """doc_id, n_tokens, n_known, base_score (unigrams with one added to each
     count) and score (log10 of the model's probability) of every row of
     ``docs`` (doc_id, text). A word never seen counts as one more word."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    arrow = docs.select("doc_id").limit(0).toArrow().schema.field(0).type
-    split = docs.select("doc_id", "text").mapInArrow(_split(arrow), f"word long, chunk long, data binary, ids array<{kind}>")
-    endings = chances(seats, totals).select("word", F.lit(ENDINGS).cast("long").alias("chunk"), F.col("seen").alias("data"), "other")
-    pairs = words.select("word", F.lit(PAIRS).cast("long").alias("chunk"), F.col("pairs").alias("data"), "n", "weight")
-    rows = split.unionByName(endings, allowMissingColumns=True).unionByName(pairs, allowMissingColumns=True)
-    # Runs of null arrays are slow to hand to Python (each row passes over the run anew); empty ones are not.
-    ids = F.coalesce("ids", F.array().cast(f"array<{kind}>")).alias("ids")
-    met = rows.repartition("word").sortWithinPartitions("word", "chunk").select("word", "chunk", "data", ids, "other", "n", "weight")
-    parts = met.mapInArrow(_score(totals, arrow), f"chunk long, sums binary, ids array<{kind}>")
-    schema = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
-    return parts.groupBy("chunk").applyInArrow(_scored(arrow), schema)
+    spark = docs.sparkSession
+    docs = docs.select(F.struct("doc_id", row_key().alias("row")).alias("id"), "text")
+    kind = docs.schema["id"].dataType.simpleString()
+    arrow = docs.select("id").limit(0).toArrow().schema.field(0).type
+    tasks = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTS)
+    model = chances(seats, totals).withColumn("chunk", F.lit(ENDINGS).cast("long")).unionByName(
+        words.withColumnsRenamed({"bonus": "values", "own": "extra"}).withColumn("chunk", F.lit(PAIRS).cast("long")), allowMissingColumns=True
+    )
+    schema = f"doc_id {docs.schema['id'].dataType['doc_id'].dataType.simpleString()}, row long, n_tokens long, n_known long, base_score double, score double"
+    sums = []
+    for part in range(PARTS):
+        uses = docs.mapInArrow(_split(arrow, part), f"block int, chunk long, heads binary, contexts binary, befores binary, values binary, extra binary, ids array<{kind}>")
+        rows = uses.unionByName(model.where(F.pmod("block", F.lit(PARTS)) == part), allowMissingColumns=True)
+        # Runs of null arrays are slow to hand to Python (each row passes over the run anew); empty ones are not.
+        rows = rows.withColumn("ids", F.coalesce("ids", F.array().cast(f"array<{kind}>")))
+        met = rows.repartition(tasks, "block").sortWithinPartitions("block", "chunk")
+        found = met.mapInArrow(_score(totals, arrow), f"chunk long, sums binary, ids array<{kind}>")
+        sums.append(staged(found.groupBy("chunk").applyInArrow(_scored(arrow), schema), "part-scores", free_shuffles=True))
+    # Every copy of a row has its sums in each part, whatever order the rows were read in.
+    names = ["n_tokens", "n_known", "base_score", "score"]
+    whole = reduce(DataFrame.unionByName, sums).groupBy("doc_id", "row").agg((F.count("*") / PARTS).cast("int").alias("copies"), *(F.sum(c).alias(c) for c in names))
+    each = [(F.col(c) / F.col("copies")).cast(whole.schema[c].dataType).alias(c) for c in names]
+    return whole.select("doc_id", *each, F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("col")
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter, defaultdict
 from math import log10
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ import pytest
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from fixedcut.llm import credentials, decontamination, perplexity, quality, sharding, simhash, toxicity
+from fixedcut.llm.rows import staged
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -183,3 +185,25 @@ def test_chances_after_a_word_add_up_to_one():
     tables, bonus, weight = perplexity.restaurant(n, np.full(6, 0.1), of, 3, np.random.default_rng(1))
     assert (tables >= 1).all() and (tables <= n).all() and (bonus > 0).all()
     assert np.allclose(weight * (np.bincount(of, bonus) + 1), 1)
+
+
+def test_words_are_dealt_out_in_blocks():
+    """Far fewer rows than words, and every pair of words is in one of them."""
+    texts = pa.array([" ".join(f"w{i}" for i in range(40_000)), "w1 w2 w1 w2"])
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), texts], ["doc_id", "text"])
+    found = list(perplexity._follow(iter([batch])))
+    assert sum(b.num_rows for b in found) <= 10_000
+    seen = np.concatenate([perplexity._unpacked(b.column(3), perplexity.SEEN)[0] for b in found])
+    assert len(seen) == 40_004 and seen["n"].sum() == 40_006
+
+
+def test_shuffled_rows_leave_the_disk_once_staged(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: str(files.getAllFiles().mkString(" ")).count("shuffle_")
+    before = shuffled()
+    found = staged(spark.range(1000).repartition(4, "id"), "numbers", free_shuffles=True)
+    for _ in range(50):
+        if shuffled() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= before and found.count() == 1000
